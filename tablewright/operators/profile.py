@@ -97,12 +97,19 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> list[tuple[str, float]]:
-    """HyperLogLog estimates of distinct present values, one pass for all columns."""
+    """HyperLogLog estimates of distinct present values for every column.
+
+    Each present cell is reduced to a 64-bit hash of its typed value (with
+    -0.0 folded into 0.0), the columns are unpivoted, and one sketch per
+    column is merged across partitions.  One pass, and one sketch per column
+    and partition, whatever the number of columns.
+    """
     cols = list(cols or df.columns)
-    row = df.agg(*[
-        F.approx_count_distinct(present_value(df, c), rsd).alias(f"c{i}") for i, c in enumerate(cols)
-    ]).first()
-    return [(c, float(row[f"c{i}"])) for i, c in enumerate(cols)]
+    hashed = df.select(*[F.when(~is_missing(df, c), F.xxhash64(present_value(df, c))).alias(c) for c in cols])
+    long = hashed.unpivot([], cols, "column", "h").where(F.col("h").isNotNull())
+    got = {r["column"]: r["n"] for r in long.groupBy("column").agg(
+        F.approx_count_distinct("h", rsd).alias("n")).collect()}
+    return [(c, float(got.get(c, 0))) for c in cols]
 
 
 def classify_columns(df: DataFrame, threshold: int = 10) -> DataFrame:
