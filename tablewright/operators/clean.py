@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.missing import is_missing, present_value
 from tablewright.operators import ranks
+from tablewright.operators.partitioning import spread
 from tablewright.operators.profile import missing_counts
 
 
@@ -99,7 +100,7 @@ def fit_mode(df: DataFrame, cols: Sequence[str]) -> FillValues:
             if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)) else "long"
         by_type.setdefault(kind, []).append(c)
     for kind, group in by_type.items():
-        long = df.select(*[present_value(df, c).cast(kind).alias(c) for c in group]) \
+        long = spread(df).select(*[present_value(df, c).cast(kind).alias(c) for c in group]) \
             .unpivot([], group, "column", "value").where(F.col("value").isNotNull())
         counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
         # Largest count wins; among equal counts the smallest value wins.

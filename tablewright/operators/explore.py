@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tablewright.functions.missing import is_present, present_value, text_columns
 from tablewright.operators import binning, ranks
 from tablewright.operators.clean import fit_fences
+from tablewright.operators.partitioning import spread
 from tablewright.operators.profile import distinct_counts
 
 Z95 = 1.96
@@ -42,7 +43,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
             F.max(F.when(x <= F.lit(hi), x)).alias(f"wh{i}"),
             F.count_if((x < F.lit(lo)) | (x > F.lit(hi))).alias(f"f{i}"),
         ]
-    row = df.agg(*aggs).first()
+    row = spread(df).agg(*aggs).first()
     rows = [(c, *qs[c], row[f"wl{i}"], row[f"wh{i}"], row[f"f{i}"]) for i, c in enumerate(cols)]
     return df.sparkSession.createDataFrame(
         rows, "column string, q1 double, median double, q3 double, whisker_low double, "
@@ -106,7 +107,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], target_rows: int = ranks
                F.struct(F.lit(p).alias("pair"), vals[i].alias("a"), vals[j].alias("b")))
         for p, (i, j) in enumerate(pairs)
     ])
-    cells = (df.select(F.explode(recs).alias("r")).where(F.col("r").isNotNull())
+    cells = (spread(df).select(F.explode(recs).alias("r")).where(F.col("r").isNotNull())
              .select("r.pair", "r.a", "r.b")
              .groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("c")))
     cells = cells.persist()

@@ -1,0 +1,21 @@
+"""Spreading narrow inputs before heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    partitions than there are cores.
+
+    A table stored as one large file split yields a single scan task; the
+    wide unpivots and many-column aggregates downstream would then run on one
+    core.  Tables already split into at least as many partitions as there are
+    cores (the normal case for large data) are returned unchanged, so this
+    never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

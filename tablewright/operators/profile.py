@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.missing import is_missing, numeric_columns, present_value, text_columns
 from tablewright.operators import ranks
+from tablewright.operators.partitioning import spread
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -26,7 +27,7 @@ def _spark(df: DataFrame) -> SparkSession:
 def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[int, dict[str, int]]:
     """Row count and missing-cell count per column, in one pass."""
     cols = list(cols or df.columns)
-    row = df.agg(
+    row = spread(df).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)],
     ).first()
@@ -77,7 +78,7 @@ def _typed_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             v = F.struct(F.lit(None).cast("long").alias("l"), F.lit(None).cast("double").alias("d"),
                          F.col(c).cast("string").alias("s"))
         packed.append(F.when(~is_missing(df, c), v).alias(c))
-    long = df.select(*packed).unpivot([], list(cols), "column", "value")
+    long = spread(df).select(*packed).unpivot([], list(cols), "column", "value")
     return long.where(F.col("value").isNotNull())
 
 
@@ -105,7 +106,7 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd
     and partition, whatever the number of columns.
     """
     cols = list(cols or df.columns)
-    hashed = df.select(*[F.when(~is_missing(df, c), F.xxhash64(present_value(df, c))).alias(c) for c in cols])
+    hashed = spread(df).select(*[F.when(~is_missing(df, c), F.xxhash64(present_value(df, c))).alias(c) for c in cols])
     long = hashed.unpivot([], cols, "column", "h").where(F.col("h").isNotNull())
     got = {r["column"]: r["n"] for r in long.groupBy("column").agg(
         F.approx_count_distinct("h", rsd).alias("n")).collect()}
@@ -128,7 +129,7 @@ def value_frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     prefix sums, so a column with very many values is still spread over tasks.
     """
     cols = list(cols or text_columns(df))
-    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column", "value")
+    long = spread(df).select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column", "value")
     counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -137,20 +138,29 @@ def value_frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles, max per numeric column."""
+    """count, mean, sample std, min, exact quartiles, max per numeric column.
+
+    Everything comes from one table of counts per (column, value), built by
+    a single scan and a combining shuffle; moments and quartiles are small
+    passes over that table.
+    """
+    from pyspark import StorageLevel
+
     cols = list(cols or numeric_columns(df))
-    aggs = []
-    for i, c in enumerate(cols):
-        v = present_value(df, c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    qs = ranks.exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    counts = ranks.value_counts(ranks.long_numeric(df, cols), ["column"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        mom = ranks.moments_from_counts(counts)
+        totals = {c: m["n"] for c, m in mom.items()}
+        qs = ranks.quantiles_from_counts(counts, cols, [0.25, 0.5, 0.75], totals=totals)
+    finally:
+        counts.unpersist()
     rows = []
-    for i, c in enumerate(cols):
-        n = row[f"n{i}"]
-        std = row[f"s{i}"] if n >= 2 else None
-        rows.append((c, n, row[f"a{i}"], std, row[f"lo{i}"], *qs[c], row[f"hi{i}"]))
+    for c in cols:
+        m = mom.get(c)
+        if m is None:
+            rows.append((c, 0, None, None, None, None, None, None, None))
+        else:
+            rows.append((c, m["n"], m["mean"], m["std"], m["min"], *qs[c], m["max"]))
     return _spark(df).createDataFrame(
         rows,
         "column string, count bigint, mean double, std double, min double, q25 double, "

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.missing import present_value
+from tablewright.operators.partitioning import spread
 from tablewright.session import shared_root
 
 TARGET_ROWS = 500_000
@@ -36,7 +37,7 @@ def long_numeric(df: DataFrame, cols: Sequence[str], group_col: str = "column")
     """Unpivot numeric columns to (column, value DOUBLE), present values only."""
     if not cols:
         raise ValueError("no columns")
-    wide = df.select(*[present_value(df, c).cast("double").alias(c) for c in cols])
+    wide = spread(df).select(*[present_value(df, c).cast("double").alias(c) for c in cols])
     long = wide.unpivot([], list(cols), group_col, "value")
     return long.where(F.col("value").isNotNull())
 
@@ -152,12 +153,24 @@ def exact_quantiles(
     Matches numpy/pandas ``linear`` interpolation and SQL ``quantile_cont``.
     Only the values sitting at the needed ranks reach the driver.
     """
-    cols = list(cols)
     counts = value_counts(long_numeric(df, cols), ["column"])
+    return quantiles_from_counts(counts, cols, probs, target_rows)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    cols: Sequence[str],
+    probs: Sequence[float],
+    target_rows: int = TARGET_ROWS,
+    totals: dict[str, int] | None = None,
+) -> dict[str, list[float | None]]:
+    """Exact quantiles from a (column, value, w) count table."""
+    cols = list(cols)
     ranked = prefix_sums(counts, ["column"], [("value", True)], "w", "below", target_rows)
     ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        totals = {r["column"]: r["n"] for r in ranked.groupBy("column").agg(F.sum("w").alias("n")).collect()}
+        if totals is None:
+            totals = {r["column"]: r["n"] for r in ranked.groupBy("column").agg(F.sum("w").alias("n")).collect()}
         targets = []
         plan = {}
         for c in cols:
@@ -172,7 +185,7 @@ def exact_quantiles(
                 targets.extend([(c, lo), (c, hi)])
         found: dict[tuple[str, int], float] = {}
         if targets:
-            tdf = df.sparkSession.createDataFrame(sorted(set(targets)), "column string, r long")
+            tdf = counts.sparkSession.createDataFrame(sorted(set(targets)), "column string, r long")
             hits = ranked.join(F.broadcast(tdf), "column").where(
                 (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("w"))
             ).select("column", "r", "value").collect()
@@ -194,14 +207,38 @@ def exact_quantiles(
     return result
 
 
+def moments_from_counts(counts: DataFrame) -> dict[str, dict[str, float | None]]:
+    """count, mean, sample std, min and max per column from value counts.
+
+    The deviation is a second pass over the (much smaller) count table with
+    the exact mean, so no sum of squares of raw values is ever formed.
+    """
+    first = counts.groupBy("column").agg(
+        F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max")).collect()
+    out = {r["column"]: {"n": r["n"], "mean": r["mean"], "min": r["min"], "max": r["max"], "std": None}
+           for r in first}
+    if out:
+        means = counts.sparkSession.createDataFrame([(c, v["mean"]) for c, v in out.items()],
+                                                    "column string, _m double")
+        dev = counts.join(F.broadcast(means), "column").groupBy("column").agg(
+            F.sum(F.col("w") * (F.col("value") - F.col("_m")) * (F.col("value") - F.col("_m"))).alias("ss")
+        ).collect()
+        for r in dev:
+            n = out[r["column"]]["n"]
+            out[r["column"]]["std"] = math.sqrt(r["ss"] / (n - 1)) if n >= 2 else None
+    return out
+
+
 def approx_quantiles(
     df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 10_000
 ) -> dict[str, list[float | None]]:
-    """Sketch-based quantiles in one pass; rank error about n/accuracy."""
+    """Sketch-based quantiles in one pass; rank error about n/accuracy.
+
+    The columns are unpivoted so that one sketch per column is built and
+    merged, keeping the generated code small whatever the column count.
+    """
     cols = list(cols)
-    aggs = [
-        F.percentile_approx(present_value(df, c).cast("double"), list(probs), accuracy).alias(c)
-        for c in cols
-    ]
-    row = df.agg(*aggs).first()
-    return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in cols}
+    got = {r["column"]: list(r["q"]) for r in long_numeric(df, cols).groupBy("column").agg(
+        F.percentile_approx("value", list(probs), accuracy).alias("q")).collect()}
+    return {c: got.get(c, [None] * len(probs)) for c in cols}

@@ -88,18 +88,18 @@ def assign_split(
     base = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]))
     if not stratify:
         base = base.withColumn("_all", F.lit(0))
-    counts = base.groupBy(grp).agg(F.count(F.lit(1)).alias("n")).collect()
-    class_counts = {r[grp]: r["n"] for r in counts}
+    counts = base.groupBy(grp).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    class_counts = {r[grp]: r["_rows"] for r in counts}
     if stratify:
         sizes = stratified_sizes(class_counts, test, validate)
     else:
         sizes = {k: stage_sizes(v, test, validate) for k, v in class_counts.items()}
     bits = _bits_for(max(class_counts.values(), default=0))
     base = base.withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long"))
-    per_bucket = base.groupBy(grp, "_b").agg(F.count(F.lit(1)).alias("c")).collect()
+    per_bucket = base.groupBy(grp, "_b").agg(F.count(F.lit(1)).alias("_rows")).collect()
     by_group: dict = {}
     for r in per_bucket:
-        by_group.setdefault(r[grp], []).append((r["_b"], r["c"]))
+        by_group.setdefault(r[grp], []).append((r["_b"], r["_rows"]))
     whole, straddle = [], []
     for g, buckets in by_group.items():
         n_train, n_val, _ = sizes[g]

@@ -1,8 +1,8 @@
 """CSV exports: typed reads of saved-index files and round-trip-safe writes.
 
 Text is written and read without trimming, so leading and trailing spaces
-survive; null is written as an empty field and empty text as "" so the two
-stay distinct.  Writes go to a new version folder and replace the visible
+survive.  Folders written here mark null as \\N and empty text as "", so the
+two stay distinct; exports from elsewhere use an empty field for null.  Writes go to a new version folder and replace the visible
 copy only when complete.
 """
 
@@ -13,17 +13,19 @@ from pyspark.sql import types as T
 
 from tablewright.sources import versioned
 
+NULL_MARK = "\\N"
+
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARK,
     "emptyValue": '""',
     "quoteAll": "false",
     "escape": '"',
 }
 
-READ_OPTIONS = {
+EXPORT_READ_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -33,6 +35,8 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+READ_OPTIONS = dict(EXPORT_READ_OPTIONS, nullValue=NULL_MARK)
+
 INDEX_COLUMN = "_saved_index"
 
 
@@ -45,7 +49,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, saved_
     fields = list(schema.fields)
     if saved_index:
         fields = [T.StructField(INDEX_COLUMN, T.LongType(), True)] + fields
-    reader = spark.read.schema(T.StructType(fields)).options(**READ_OPTIONS)
+    reader = spark.read.schema(T.StructType(fields)).options(**EXPORT_READ_OPTIONS)
     df = reader.csv(path)
     return df.drop(INDEX_COLUMN) if saved_index else df
 
