@@ -32,6 +32,53 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.drop(*names)
 
 
+def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Named projection; naming an unknown column is an error."""
+    check_columns(df, names)
+    return df.select(*names)
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns; unknown sources and names colliding after the rename
+    (ignoring case) are errors."""
+    check_columns(df, mapping)
+    after = [mapping.get(c, c) for c in df.columns]
+    if len({a.lower() for a in after}) != len(after):
+        raise ValueError(f"renaming gives colliding names: {after}")
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to Spark SQL types (integers truncate; nulls stay null).
+
+    Text that does not parse becomes null instead of failing the job.
+    """
+    check_columns(df, types)
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], keys: Sequence[str] = (), ascending: bool = False) -> DataFrame:
+    """Sort by ``by`` (descending by default, nulls last), then by ``keys``
+    so the order is total."""
+    order = [F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last() for c in by]
+    return df.orderBy(*order, *[F.col(k).asc() for k in keys])
+
+
+def head_rows(df: DataFrame, keys: Sequence[str], n: int = 5, transpose: bool = False) -> DataFrame:
+    """The first ``n`` rows by ``keys``; with ``transpose`` one row per
+    (row number, column, value as text)."""
+    top = df.orderBy(*keys).limit(n)
+    if not transpose:
+        return top
+    from pyspark.sql import Window
+
+    numbered = top.withColumn("_row", F.row_number().over(Window.orderBy(*keys)))
+    cols = [c for c in df.columns]
+    long = numbered.select("_row", *[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+        ["_row"], cols, "column", "value")
+    return long.withColumnRenamed("_row", "row")
+
+
 def drop_id_columns(
     df: DataFrame, pattern: str = "id", keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -49,9 +96,17 @@ def select_numeric(df: DataFrame) -> DataFrame:
 
 
 def in_codes(col: str, codes: Sequence) -> Column:
-    """``col`` equal to one of ``codes``; a null code never matches."""
+    """``col`` equal to one of ``codes``; a null cell never matches.
+
+    Without a null among the codes this is a plain ``IN`` (pushed to the
+    Parquet scan); a null code is matched null-safely.
+    """
     c = F.col(col)
-    return reduce(lambda a, b: a | b, [c.eqNullSafe(F.lit(v)) for v in codes])
+    values = [v for v in codes if v is not None]
+    cond = c.isin(values) & c.isNotNull() if values else F.lit(False)
+    if len(values) < len(codes):
+        cond = cond | c.isNull()
+    return cond
 
 
 def keep_codes(df: DataFrame, col: str, codes: Sequence) -> DataFrame:

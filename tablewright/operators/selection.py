@@ -129,6 +129,13 @@ class LinearModel:
         b0, beta = ols_coefficients(m, features, target)
         return cls(tuple(features), float(b0), tuple(float(b) for b in beta))
 
+    def save(self, spark, path: str) -> str:
+        """Store the fitted intercept and slopes as a small table."""
+        from tablewright.sources import versioned
+
+        rows = [("(intercept)", self.intercept)] + list(zip(self.features, self.coefficients))
+        return versioned.write_version(spark.createDataFrame(rows, "term string, coefficient double"), path)
+
     def predict(self) -> Column:
         expr = F.lit(self.intercept)
         for f, b in zip(self.features, self.coefficients):

@@ -84,6 +84,18 @@ def upper_outlier_summary(spark: SparkSession, root: str, k: float = 1.5) -> Dat
                                        "q25 double, q50 double, q75 double, max double")
 
 
+def upper_outlier_histogram(spark: SparkSession, root: str, k: float = 1.5, bins: int = 10) -> DataFrame:
+    """Ten-bin histograms of how far parcels lie above each upper fence
+    (parcels above the fence only), the chart behind the outlier summary."""
+    from tablewright.operators import binning
+
+    parcels = read_table(spark, root, "parcels")
+    dist, _ = clean.upper_outlier_distances(parcels, UPPER_COLUMNS, k)
+    names = [f"{c}_outliers_upper" for c in UPPER_COLUMNS]
+    above = dist.select(*[F.when(F.col(n) > 0, F.col(n)).alias(c) for n, c in zip(names, UPPER_COLUMNS)])
+    return binning.histograms(above, UPPER_COLUMNS, bins, "left")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PRESENT_SUM = " + ".join(

@@ -74,29 +74,40 @@ def county_logerror_profile(spark: SparkSession, root: str) -> DataFrame:
 class LatestRecordStore:
     """The wide property table kept current as sale batches arrive.
 
-    Each merge writes a complete new version: rows of parcels untouched by
-    the batch are carried over, and each touched parcel keeps whichever of
-    its stored sale and the batch's sales is latest (date first, then sale
-    id), the same order the whole-table build uses.  Merging a batch twice
+    The parcel side of the table (parcels with a coordinate, their lookup
+    descriptions and the key-list flag) does not change between batches, so
+    it is built once and stored beside the table.  Each merge then reduces
+    the batch to its latest sale per parcel, joins that to the stored parcel
+    side, and writes a complete new version: rows of parcels untouched by the
+    batch are carried over, and each touched parcel keeps whichever of its
+    stored sale and the batch's sales is latest (date first, then sale id),
+    the same order the whole-table build uses.  Merging a batch twice
     therefore changes nothing, batches can arrive in any order, and a merge
     that stops part-way leaves no complete version behind, so it is simply
     run again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: PropertyTables):
         self.spark = spark
         self.root = root
+        self.tables = tables
 
     def current(self) -> DataFrame | None:
-        return versioned.read_latest(self.spark, self.root)
-
-    def merge(self, tables: PropertyTables, batch: DataFrame) -> str:
+        return versioned.read_latest(self.spark, f"{self.root}/table")
+
+    def parcel_side(self) -> DataFrame:
+        found = versioned.read_latest(self.spark, f"{self.root}/parcels")
+        if found is not None:
+            return found
+        t = self.tables
+        parcels = rel.require_present(t.parcels, ["latitude", "longitude"], how="any")
+        side = rel.membership_flag(enrich_with_lookups(parcels, t.lookups), t.parcel_list, "parcelid")
+        folder = versioned.write_version(side, f"{self.root}/parcels")
+        return self.spark.read.parquet(folder)
+
+    def merge(self, batch: DataFrame) -> str:
         latest = latest_sales(batch).withColumnRenamed("id", "sale_id")
-        parcels = rel.require_present(tables.parcels, ["latitude", "longitude"], how="any")
-        touched = parcels.join(latest.select("parcelid"), "parcelid", "left_semi")
-        candidates = rel.membership_flag(
-            enrich_with_lookups(touched, tables.lookups).join(latest, "parcelid", "inner"),
-            tables.parcel_list, "parcelid").select(*WIDE_COLUMNS)
+        candidates = self.parcel_side().join(latest, "parcelid", "inner").select(*WIDE_COLUMNS)
         stored = self.current()
         if stored is None:
             merged = candidates
@@ -109,7 +120,7 @@ class LatestRecordStore:
                 contenders, "parcelid",
                 order=[parse_calendar_date("transactiondate"), F.col("sale_id")], payload=payload)
             merged = untouched.unionByName(winners.select(*WIDE_COLUMNS))
-        return versioned.write_version(merged.select(*WIDE_COLUMNS), self.root)
+        return versioned.write_version(merged.select(*WIDE_COLUMNS), f"{self.root}/table")
 
 
 def sales_schema():

@@ -22,9 +22,9 @@ def test_upsert_is_order_free_and_idempotent(spark):
     whole = prop.build_latest_enriched_records(tables)
     b = F.pmod(F.xxhash64("id"), F.lit(3))
     batches = [tables.sales.where(b == i) for i in range(3)]
-    store = LatestRecordStore(spark, tempfile.mkdtemp(prefix="store-") + "/t")
+    store = LatestRecordStore(spark, tempfile.mkdtemp(prefix="store-") + "/t", tables)
     for batch in [batches[1], batches[2], batches[0], batches[2]]:
-        store.merge(tables, batch)
+        store.merge(batch)
     assert _same(store.current(), whole)
 
 

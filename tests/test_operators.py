@@ -203,3 +203,16 @@ def test_distinct_counts_fold_negative_zero(spark):
     df = spark.createDataFrame([(0.0, "a"), (-0.0, "A"), (float("nan"), "a "), (None, None)], "x double, s string")
     got = {r.column: r.n_distinct for r in distinct_counts(df).collect()}
     assert got == {"x": 1, "s": 3}
+
+
+def test_small_relational_helpers(spark):
+    df = spark.createDataFrame([(1, 2.7, "x"), (2, None, "y"), (3, 1.0, None)], "k long, v double, s string")
+    with pytest.raises(KeyError):
+        relational.select_columns(df, ["nope"])
+    with pytest.raises(ValueError):
+        relational.rename_columns(df, {"v": "K"})
+    assert relational.cast_columns(df, {"v": "int"}).orderBy("k").first().v == 2
+    assert [r.k for r in relational.sort_rows(df, ["v"], ["k"]).collect()] == [1, 3, 2]
+    t = relational.head_rows(df, ["k"], 2, transpose=True)
+    assert t.count() == 6 and t.columns == ["row", "column", "value"]
+    assert relational.keep_codes(df, "s", ["x", None]).count() == 2
