@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import present_value
-from tablewright.operators.partitioning import spread
 
 
 def value_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
-    row = spread(df).agg(*[
+    row = df.agg(*[
         agg(present_value(df, c).cast("double")).alias(f"{k}{i}")
         for i, c in enumerate(cols) for k, agg in (("lo", F.min), ("hi", F.max))
     ]).first()
@@ -75,7 +74,7 @@ def histograms(
         b = bin_index(x, edges[c], closed)
         for k in range(1, bins + 1):
             aggs.append(F.count_if(x.isNotNull() & (b == k)).alias(f"c{i}_{k}"))
-    row = spread(df).agg(*aggs).first() if aggs else None
+    row = df.agg(*aggs).first() if aggs else None
     rows = []
     for i, c in enumerate(cols):
         if c not in edges:

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from tablewright.functions.missing import is_missing, numeric_columns, present_value, text_columns
 from tablewright.operators import ranks
-from tablewright.operators.partitioning import spread
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -27,7 +26,7 @@ def _spark(df: DataFrame) -> SparkSession:
 def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[int, dict[str, int]]:
     """Row count and missing-cell count per column, in one pass."""
     cols = list(cols or df.columns)
-    row = spread(df).agg(
+    row = df.agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)],
     ).first()
@@ -63,32 +62,37 @@ def nulls_by_row(df: DataFrame, keys: Sequence[str], cols: Sequence[str] | None
     )
 
 
-def _typed_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Unpivot any columns into (column, value STRUCT<l, d, s>), present only."""
-    packed = []
+def _type_groups(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Columns grouped by the type their values are compared in."""
+    groups: dict[str, list[str]] = {}
     for c in cols:
         t = df.schema[c].dataType
         if isinstance(t, (T.FloatType, T.DoubleType, T.DecimalType)):
-            v = F.struct(F.lit(None).cast("long").alias("l"), present_value(df, c).cast("double").alias("d"),
-                         F.lit(None).cast("string").alias("s"))
-        elif isinstance(t, T.NumericType) or isinstance(t, T.BooleanType):
-            v = F.struct(F.col(c).cast("long").alias("l"), F.lit(None).cast("double").alias("d"),
-                         F.lit(None).cast("string").alias("s"))
+            kind = "double"
+        elif isinstance(t, (T.NumericType, T.BooleanType)):
+            kind = "long"
         else:
-            v = F.struct(F.lit(None).cast("long").alias("l"), F.lit(None).cast("double").alias("d"),
-                         F.col(c).cast("string").alias("s"))
-        packed.append(F.when(~is_missing(df, c), v).alias(c))
-    long = spread(df).select(*packed).unpivot([], list(cols), "column", "value")
-    return long.where(F.col("value").isNotNull())
+            kind = "string"
+        groups.setdefault(kind, []).append(c)
+    return groups
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Exact number of distinct present values per column (0 when none)."""
+    """Exact number of distinct present values per column (0 when none).
+
+    Columns are unpivoted per value type into (column, value) rows and
+    de-duplicated with a combining shuffle.  Each type group reads only its
+    own columns, so splitting by type costs no extra input.
+    """
     cols = list(cols or df.columns)
-    long = _typed_long(df, cols)
-    per = long.select("column", "value").distinct().groupBy("column").agg(
-        F.count(F.lit(1)).alias("n_distinct")
-    )
+    parts = []
+    for kind, group in _type_groups(df, cols).items():
+        wide = df.select(*[present_value(df, c).cast(kind).alias(c) for c in group])
+        long = wide.unpivot([], group, "column", "value").where(F.col("value").isNotNull())
+        parts.append(long.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct")))
+    per = parts[0]
+    for q in parts[1:]:
+        per = per.unionByName(q)
     names = _spark(df).createDataFrame([(i, c) for i, c in enumerate(cols)], "_i int, column string")
     return (
         names.join(per, "column", "left")
@@ -106,7 +110,7 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd
     and partition, whatever the number of columns.
     """
     cols = list(cols or df.columns)
-    hashed = spread(df).select(*[F.when(~is_missing(df, c), F.xxhash64(present_value(df, c))).alias(c) for c in cols])
+    hashed = df.select(*[F.when(~is_missing(df, c), F.xxhash64(present_value(df, c))).alias(c) for c in cols])
     long = hashed.unpivot([], cols, "column", "h").where(F.col("h").isNotNull())
     got = {r["column"]: r["n"] for r in long.groupBy("column").agg(
         F.approx_count_distinct("h", rsd).alias("n")).collect()}
@@ -129,7 +133,7 @@ def value_frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     prefix sums, so a column with very many values is still spread over tasks.
     """
     cols = list(cols or text_columns(df))
-    long = spread(df).select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column", "value")
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column", "value")
     counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -151,7 +155,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     try:
         mom = ranks.moments_from_counts(counts)
         totals = {c: m["n"] for c, m in mom.items()}
-        qs = ranks.quantiles_from_counts(counts, cols, [0.25, 0.5, 0.75], totals=totals)
+        distinct = {c: m["k"] for c, m in mom.items()}
+        qs = ranks.quantiles_from_counts(counts, cols, [0.25, 0.5, 0.75], totals=totals, distinct=distinct)
     finally:
         counts.unpersist()
     rows = []

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.missing import present_value
-from tablewright.operators.partitioning import spread
 from tablewright.session import shared_root
 
 TARGET_ROWS = 500_000
@@ -37,7 +36,7 @@ def long_numeric(df: DataFrame, cols: Sequence[str], group_col: str = "column")
     """Unpivot numeric columns to (column, value DOUBLE), present values only."""
     if not cols:
         raise ValueError("no columns")
-    wide = spread(df).select(*[present_value(df, c).cast("double").alias(c) for c in cols])
+    wide = df.select(*[present_value(df, c).cast("double").alias(c) for c in cols])
     long = wide.unpivot([], list(cols), group_col, "value")
     return long.where(F.col("value").isNotNull())
 
@@ -58,16 +57,22 @@ def prefix_sums(
     weight: str | None,
     out: str = "before",
     target_rows: int = TARGET_ROWS,
+    group_rows: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add ``out``: total ``weight`` (or row count) of rows ordered before.
 
     Rows must be unique on ``group`` plus the ``order`` columns, and order
     columns must not be null.  ``order`` lists (column, ascending) pairs.
+    ``group_rows``, when the caller already knows them, are the row counts of
+    the groups; otherwise one small job counts them.
     """
     group = list(group)
     wcol = F.col(weight) if weight else F.lit(1)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    stats = sizes.agg(F.max("n").alias("m"), F.sum("n").alias("t")).first()
+    if group_rows is None:
+        sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+        stats = sizes.agg(F.max("n").alias("m"), F.sum("n").alias("t")).first()
+    else:
+        stats = {"m": max(group_rows, default=None), "t": sum(group_rows)}
     if stats["m"] is None:
         return df.withColumn(out, F.lit(0).cast("long" if not weight else df.schema[weight].dataType))
     if stats["m"] <= target_rows:
@@ -153,8 +158,11 @@ def exact_quantiles(
     Matches numpy/pandas ``linear`` interpolation and SQL ``quantile_cont``.
     Only the values sitting at the needed ranks reach the driver.
     """
-    counts = value_counts(long_numeric(df, cols), ["column"])
-    return quantiles_from_counts(counts, cols, probs, target_rows)
+    counts = value_counts(long_numeric(df, cols), ["column"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return quantiles_from_counts(counts, cols, probs, target_rows)
+    finally:
+        counts.unpersist()
 
 
 def quantiles_from_counts(
@@ -163,35 +171,39 @@ def quantiles_from_counts(
     probs: Sequence[float],
     target_rows: int = TARGET_ROWS,
     totals: dict[str, int] | None = None,
+    distinct: dict[str, int] | None = None,
 ) -> dict[str, list[float | None]]:
-    """Exact quantiles from a (column, value, w) count table."""
+    """Exact quantiles from a (column, value, w) count table.
+
+    ``totals`` (rows per column) and ``distinct`` (values per column) are
+    taken in one small job when not given.
+    """
     cols = list(cols)
-    ranked = prefix_sums(counts, ["column"], [("value", True)], "w", "below", target_rows)
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if totals is None:
-            totals = {r["column"]: r["n"] for r in ranked.groupBy("column").agg(F.sum("w").alias("n")).collect()}
-        targets = []
-        plan = {}
-        for c in cols:
-            n = totals.get(c, 0)
-            for i, p in enumerate(probs):
-                if n == 0:
-                    plan[(c, i)] = None
-                    continue
-                pos = (n - 1) * p
-                lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-                plan[(c, i)] = (lo, hi, pos - lo)
-                targets.extend([(c, lo), (c, hi)])
-        found: dict[tuple[str, int], float] = {}
-        if targets:
-            tdf = counts.sparkSession.createDataFrame(sorted(set(targets)), "column string, r long")
-            hits = ranked.join(F.broadcast(tdf), "column").where(
-                (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("w"))
-            ).select("column", "r", "value").collect()
-            found = {(h["column"], h["r"]): h["value"] for h in hits}
-    finally:
-        ranked.unpersist()
+    if totals is None or distinct is None:
+        got = counts.groupBy("column").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("k")).collect()
+        totals = {r["column"]: r["n"] for r in got}
+        distinct = {r["column"]: r["k"] for r in got}
+    targets = []
+    plan = {}
+    for c in cols:
+        n = totals.get(c, 0)
+        for i, p in enumerate(probs):
+            if n == 0:
+                plan[(c, i)] = None
+                continue
+            pos = (n - 1) * p
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            plan[(c, i)] = (lo, hi, pos - lo)
+            targets.extend([(c, lo), (c, hi)])
+    found: dict[tuple[str, int], float] = {}
+    if targets:
+        ranked = prefix_sums(counts, ["column"], [("value", True)], "w", "below", target_rows,
+                             group_rows=list(distinct.values()))
+        tdf = counts.sparkSession.createDataFrame(sorted(set(targets)), "column string, r long")
+        hits = ranked.join(F.broadcast(tdf), "column").where(
+            (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("w"))
+        ).select("column", "r", "value").collect()
+        found = {(h["column"], h["r"]): h["value"] for h in hits}
     result: dict[str, list[float | None]] = {}
     for c in cols:
         vals = []
@@ -215,9 +227,9 @@ def moments_from_counts(counts: DataFrame) -> dict[str, dict[str, float | None]]
     """
     first = counts.groupBy("column").agg(
         F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max")).collect()
-    out = {r["column"]: {"n": r["n"], "mean": r["mean"], "min": r["min"], "max": r["max"], "std": None}
-           for r in first}
+        F.min("value").alias("min"), F.max("value").alias("max"), F.count(F.lit(1)).alias("k")).collect()
+    out = {r["column"]: {"n": r["n"], "mean": r["mean"], "min": r["min"], "max": r["max"], "std": None,
+                         "k": r["k"]} for r in first}
     if out:
         means = counts.sparkSession.createDataFrame([(c, v["mean"]) for c, v in out.items()],
                                                     "column string, _m double")
