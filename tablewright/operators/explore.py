@@ -100,14 +100,14 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], target_rows: int = ranks
     """
     cols = list(cols)
     pairs = list(combinations(range(len(cols)), 2))
-    vals = [present_value(df, c).cast("double") for c in cols]
+    present = df.select(*[present_value(df, c).cast("double").alias(f"_v{i}") for i, c in enumerate(cols)])
+    vals = [F.col(f"_v{i}") for i in range(len(cols))]
     recs = F.array(*[
         F.when(vals[i].isNotNull() & vals[j].isNotNull(),
                F.struct(F.lit(p).alias("pair"), vals[i].alias("a"), vals[j].alias("b")))
         for p, (i, j) in enumerate(pairs)
     ])
-    cells = (df.select(F.explode(recs).alias("r")).where(F.col("r").isNotNull())
-             .select("r.pair", "r.a", "r.b")
+    cells = (present.select(F.inline(F.filter(recs, lambda r: r.isNotNull())))
              .groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("c")))
     cells = cells.persist()
     try:

@@ -96,7 +96,7 @@ def upper_outlier_histogram(spark: SparkSession, root: str, k: float = 1.5, bins
     return binning.histograms(above, UPPER_COLUMNS, bins, "left")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _PRESENT_SUM = " + ".join(
     f"CAST({present(c, c in PARCEL_NUMERIC)} IS NOT NULL AS INTEGER)" for c, _ in PARCEL_COLUMNS

@@ -68,7 +68,7 @@ def explore_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 
 def _hist_sql(c: str) -> str:

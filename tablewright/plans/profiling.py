@@ -79,7 +79,7 @@ def binned_counts(spark: SparkSession, root: str) -> DataFrame:
     return binning.histograms(shoppers, CUSTOMER_NUMERIC, 10, closed="right", lower_shift=True)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 
 def _parcel_type(c: str) -> str:

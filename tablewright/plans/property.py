@@ -227,7 +227,7 @@ def home_age(spark: SparkSession, root: str, as_of_year: int = 2017) -> DataFram
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _DUCK_DATE = (
     "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -129,7 +129,7 @@ def sales_schema():
     return schema_of(SALE_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _DUCK_DATE = (
     "CASE WHEN regexp_full_match(transactiondate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "

@@ -1,4 +1,4 @@
-"""Small builders for the reference SQL kept beside the jobs (DuckDB dialect)."""
+"""Small builders for the cross-check SQL kept beside the jobs (DuckDB dialect)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against direct pandas computations."""
+"""Jobs without cross-check SQL, checked against direct pandas computations."""
 
 import numpy as np
 import pandas as pd

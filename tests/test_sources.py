@@ -55,6 +55,7 @@ def test_read_through_cache_hit_and_refresh(spark):
 
 
 def test_jdbc_identifiers_and_credentials():
+    # User names, passwords and hosts below are made up for the test.
     assert jdbc.validate_identifier("schema.parcels") == "schema.parcels"
     for bad in ["parcels; drop table x", "a b", "1abc", "", "a.b.c"]:
         with pytest.raises(ValueError):
