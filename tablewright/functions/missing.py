@@ -20,6 +20,7 @@ def is_missing(df: DataFrame, name: str) -> Column:
 
 
 def is_present(df: DataFrame, name: str) -> Column:
+    """True when the cell holds a value (not null, not NaN)."""
     return ~is_missing(df, name)
 
 
@@ -37,4 +38,5 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Names of text columns, in schema order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

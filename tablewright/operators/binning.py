@@ -16,6 +16,7 @@ from tablewright.functions.missing import present_value
 
 
 def value_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Minimum and maximum present value of each column, in one pass."""
     row = df.agg(*[
         agg(present_value(df, c).cast("double")).alias(f"{k}{i}")
         for i, c in enumerate(cols) for k, agg in (("lo", F.min), ("hi", F.max))

@@ -29,6 +29,7 @@ def python_round(x: float) -> int:
 
 
 def sparse_column_threshold(n_rows: int, prop_required: float) -> int:
+    """Present values a column needs: p * rows, rounded half to even."""
     return python_round(prop_required * n_rows)
 
 
@@ -75,11 +76,13 @@ class FillValues:
 
 
 def fit_mean(df: DataFrame, cols: Sequence[str]) -> FillValues:
+    """Mean of the present values of each column."""
     row = df.agg(*[F.avg(present_value(df, c)).alias(c) for c in cols]).first()
     return FillValues({c: row[c] for c in cols})
 
 
 def fit_median(df: DataFrame, cols: Sequence[str]) -> FillValues:
+    """Exact median of the present values of each column."""
     qs = ranks.exact_quantiles(df, cols, [0.5])
     return FillValues({c: qs[c][0] for c in cols})
 
@@ -137,6 +140,7 @@ class Fences:
 
 
 def fit_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> Fences:
+    """Tukey fences q1 - k*iqr and q3 + k*iqr per column, from exact quartiles."""
     qs = ranks.exact_quantiles(df, cols, [0.25, 0.75])
     out = {}
     for c in cols:
@@ -150,6 +154,7 @@ def fit_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> Fences:
 
 
 def iqr_fences_table(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Fences of every column as a table (column, q1, q3, lower, upper)."""
     f = fit_fences(df, cols, k)
     return df.sparkSession.createDataFrame(
         [(c, *f.bounds[c]) for c in cols],

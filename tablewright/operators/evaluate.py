@@ -60,6 +60,7 @@ def better_than_baseline(df: DataFrame, y: str = "y", yhat: str = "yhat") -> Dat
 
 
 def residuals(df: DataFrame, keys, y: str = "y", yhat: str = "yhat") -> DataFrame:
+    """Prediction and residual y - yhat per row, keyed by ``keys``."""
     return df.select(*keys, F.col(yhat), (F.col(y) - F.col(yhat)).alias("residual"))
 
 

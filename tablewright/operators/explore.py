@@ -142,6 +142,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], target_rows: int = ranks
 
 
 def column_roles(df: DataFrame, cols: Sequence[str], threshold: int = 10) -> dict[str, str]:
+    """Role per column: text or fewer than ``threshold`` distinct values is categorical."""
     text = set(text_columns(df))
     counts = {r["column"]: r["n_distinct"] for r in distinct_counts(df, cols).collect()}
     return {c: "categorical" if c in text or counts[c] < threshold else "numeric" for c in cols}

@@ -175,6 +175,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
 
 def quantile_table(df: DataFrame, cols: Sequence[str] | None = None,
                    probs: Sequence[float] = (0.25, 0.5, 0.75), approx: bool = False) -> DataFrame:
+    """Quantiles of each numeric column as a table, exact unless ``approx``."""
     cols = list(cols or numeric_columns(df))
     qs = ranks.approx_quantiles(df, cols, probs) if approx else ranks.exact_quantiles(df, cols, probs)
     names = [f"q{int(round(p * 100))}" for p in probs]

@@ -21,6 +21,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def check_columns(df: DataFrame, names: Iterable[str]) -> None:
+    """Raise if any name is not a column of ``df``."""
     missing = [n for n in names if n not in df.columns]
     if missing:
         raise KeyError(f"unknown columns: {missing}")
@@ -110,6 +111,7 @@ def in_codes(col: str, codes: Sequence) -> Column:
 
 
 def keep_codes(df: DataFrame, col: str, codes: Sequence) -> DataFrame:
+    """Keep rows whose ``col`` is one of ``codes``; null cells are dropped."""
     return df.where(in_codes(col, codes))
 
 

@@ -31,6 +31,7 @@ class Moments:
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows where every one of ``cols`` is present."""
     cond = None
     for c in cols:
         p = is_present(df, c)
@@ -144,6 +145,7 @@ class LinearModel:
 
 
 def select_kbest(df: DataFrame, features: Sequence[str], target: str, k: int) -> DataFrame:
+    """Univariate F test of each feature against the target; the k best are selected."""
     m = moments(df, list(features) + [target])
     scores = f_scores(m, features, target)
     mask = kbest_mask([s[1] for s in scores], k)
@@ -153,6 +155,7 @@ def select_kbest(df: DataFrame, features: Sequence[str], target: str, k: int) ->
 
 
 def rfe(df: DataFrame, features: Sequence[str], target: str, n_select: int) -> DataFrame:
+    """Recursive feature elimination ranks (1 for the survivors)."""
     m = moments(df, list(features) + [target])
     r = rfe_ranking(m, features, target, n_select)
     return df.sparkSession.createDataFrame(

@@ -19,25 +19,30 @@ PARCEL_NUMERIC = [n for n, t in PARCEL_COLUMNS if t.typeName() in ("long", "doub
 
 
 def drop_sparse_columns(spark: SparkSession, root: str, prop_required: float = 0.5) -> DataFrame:
+    """Parcel columns with at least half the rows present."""
     return clean.drop_sparse_columns(read_table(spark, root, "parcels"), prop_required)
 
 
 def drop_sparse_rows(spark: SparkSession, root: str, prop_required: float = 0.75) -> DataFrame:
+    """Parcel rows with at least 75% of their columns present."""
     return clean.drop_sparse_rows(read_table(spark, root, "parcels"), prop_required)
 
 
 def handle_missing_values(spark: SparkSession, root: str, prop_required_columns: float = 0.5,
                           prop_required_rows: float = 0.75) -> DataFrame:
+    """Sparse parcel columns dropped, then sparse rows judged on the remaining columns."""
     return clean.handle_missing_values(read_table(spark, root, "parcels"), prop_required_columns,
                                        prop_required_rows)
 
 
 def impute_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Shopper ages and incomes with missing values filled by the mean."""
     shoppers = read_table(spark, root, "shoppers")
     return clean.fit_mean(shoppers, ["age", "annual_income"]).transform(shoppers)
 
 
 def impute_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Quality grade, city and heating description filled with their most frequent value."""
     parcels = read_table(spark, root, "parcels")
     heating = read_table(spark, root, "heatingorsystemtype")
     df = rel.lookup_enrich(parcels.select("parcelid", "buildingqualitytypeid", "regionidcity",
@@ -48,11 +53,13 @@ def impute_mode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_outliers(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
+    """Parcels inside the Tukey fences of size, room counts, value and tax."""
     kept, _ = clean.remove_outliers(read_table(spark, root, "parcels"), OUTLIER_COLUMNS, k)
     return kept
 
 
 def remove_outliers_continuous(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
+    """Parcels inside the fences of every continuous, mostly present column."""
     parcels = read_table(spark, root, "parcels")
     cols = clean.continuous_columns(parcels, min_distinct=10, min_present=0.5, exclude=CONTINUOUS_EXCLUDE)
     kept, _ = clean.remove_outliers(parcels, cols, k)
@@ -60,6 +67,7 @@ def remove_outliers_continuous(spark: SparkSession, root: str, k: float = 1.5) -
 
 
 def upper_outlier_distance(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
+    """How far each parcel lies above the upper fence of size, value and lot."""
     parcels = read_table(spark, root, "parcels")
     out, _ = clean.upper_outlier_distances(parcels, UPPER_COLUMNS, k, keys=["parcelid"])
     return out

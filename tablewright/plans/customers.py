@@ -29,11 +29,13 @@ YES_NO_CODES = {"Yes": 1, "No": 0, "No phone service": 0, "No internet service":
 
 
 def random_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Shoppers assigned to train/validate/test, 56/24/20, repeatable for a seed."""
     shoppers = read_table(spark, root, "shoppers").select("customer_id")
     return split.assign_split(shoppers, ["customer_id"], seed=seed)
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Subscribers split 56/24/20 with each churn class in proportion."""
     subs = read_table(spark, root, "subscribers").select("customer_id", "churn")
     return split.assign_split(subs, ["customer_id"], seed=seed, stratify="churn")
 
@@ -65,6 +67,7 @@ def report_as_long(report: dict[str, DataFrame]) -> DataFrame:
 
 
 def shopper_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """The summary report of the shopper table as one long table."""
     return report_as_long(summary_report(read_table(spark, root, "shoppers"), ["customer_id"]))
 
 
@@ -124,6 +127,7 @@ def recode_encode_prep(df: DataFrame, drop: list[str], recode_cols: list[str], b
 
 
 def subscriber_recode_encode_prep(spark: SparkSession, root: str) -> DataFrame:
+    """The churn recipe applied to the subscriber table."""
     subs = read_table(spark, root, "subscribers")
     yes_no = ["partner", "dependents", "phone_service", "multiple_lines", "online_security", "online_backup",
               "device_protection", "tech_support", "streaming_tv", "streaming_movies", "paperless_billing", "churn"]

@@ -18,34 +18,42 @@ TARGET = "taxvaluedollarcnt"
 
 
 def histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-bin histograms of the main property columns."""
     return binning.histograms(read_table(spark, root, "parcels"), MAIN_COLUMNS, 10, "left")
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot numbers of the main property columns."""
     return explore.box_stats(read_table(spark, root, "parcels"), MAIN_COLUMNS)
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels per county code."""
     return explore.category_counts(read_table(spark, root, "parcels"), "fips")
 
 
 def target_mean_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean assessed value per bedroom count with a 95% interval."""
     return explore.target_mean_by_category(read_table(spark, root, "parcels"), "bedroomcnt", TARGET)
 
 
 def scatter_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Binned scatter of living area against assessed value."""
     return explore.scatter_bins(read_table(spark, root, "parcels"), "calculatedfinishedsquarefeet", TARGET)
 
 
 def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Rank correlation of each pair of the main numeric property columns."""
     return explore.spearman_matrix(read_table(spark, root, "parcels"), SPEARMAN_COLUMNS)
 
 
 def univariate_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Value counts or histograms of the profile columns, by role."""
     return explore.univariate_profile(read_table(spark, root, "parcels"), PROFILE_COLUMNS)
 
 
 def bivariate_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each profile column against assessed value, by role."""
     return explore.bivariate_profile(read_table(spark, root, "parcels"), PROFILE_COLUMNS, TARGET)
 
 

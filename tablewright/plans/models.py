@@ -18,12 +18,15 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_kbest(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """F scores of the property features against assessed value; best k selected."""
     return selection.select_kbest(feature_matrix(spark, root), FEATURES, TARGET, k)
 
 
 def rfe(spark: SparkSession, root: str, n_select: int = 2) -> DataFrame:
+    """Recursive-elimination ranks of the property features."""
     return selection.rfe(feature_matrix(spark, root), FEATURES, TARGET, n_select)
 
 
 def feature_selection_report(spark: SparkSession, root: str, k: int = 2, n_select: int = 2) -> DataFrame:
+    """F scores and elimination ranks side by side, on the same rows."""
     return selection.feature_selection_report(feature_matrix(spark, root), FEATURES, TARGET, k, n_select)

@@ -64,6 +64,7 @@ def data_prep(df: DataFrame, cols_to_remove: Sequence[str] = (), prop_required_c
 
 
 def data_prep_job(spark: SparkSession, root: str) -> DataFrame:
+    """The wide property table cleaned by ``data_prep`` with the redundant columns removed."""
     wide = build_latest_enriched_records(PropertyTables.load(spark, root))
     return data_prep(wide, WIDE_REDUNDANT_COLUMNS)
 

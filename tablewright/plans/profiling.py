@@ -18,43 +18,53 @@ CUSTOMER_NUMERIC = ["age", "annual_income", "spending_score"]
 
 
 def column_info(spark: SparkSession, root: str) -> DataFrame:
+    """Type and present-value count of every parcel column."""
     return profile.column_info(read_table(spark, root, "parcels"))
 
 
 def nulls_by_col(spark: SparkSession, root: str) -> DataFrame:
+    """Missing cells per parcel column and their share."""
     return profile.nulls_by_col(read_table(spark, root, "parcels"))
 
 
 def nulls_by_row(spark: SparkSession, root: str) -> DataFrame:
+    """Missing cells of every parcel row and their share."""
     return profile.nulls_by_row(read_table(spark, root, "parcels"), ["parcelid"])
 
 
 def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct present values per parcel column."""
     return profile.distinct_counts(read_table(spark, root, "parcels"))
 
 
 def classify_columns(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    """Categorical or numeric role of every parcel column."""
     return profile.classify_columns(read_table(spark, root, "parcels"), threshold)
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frequencies of the parcel text values, most frequent first."""
     return profile.value_frequencies(read_table(spark, root, "parcels"), PARCEL_TEXT)
 
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of the numeric parcel columns."""
     return profile.describe_numeric(read_table(spark, root, "parcels"))
 
 
 def quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles of the numeric parcel columns."""
     return profile.quantile_table(read_table(spark, root, "parcels"))
 
 
 def iqr_fences(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
+    """Tukey fences of the numeric parcel columns."""
     parcels = read_table(spark, root, "parcels")
     return iqr_fences_table(parcels, numeric_columns(parcels), k)
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimates of distinct values per column of parcels and sales."""
     rows = []
     for table in ("parcels", "parcel_sales"):
         df = read_table(spark, root, table)

@@ -121,6 +121,7 @@ def wide_table_cached(spark: SparkSession, root: str, refresh: bool = False) ->
 
 
 def read_through_cache_job(spark: SparkSession, root: str) -> DataFrame:
+    """The wide property table served from its cache when a complete copy exists."""
     return wide_table_cached(spark, root)
 
 
@@ -136,6 +137,7 @@ def filtered_extract(spark: SparkSession, root: str, refresh: bool = False) -> D
 
 
 def parcel_lookup_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Every parcel with its seven lookup descriptions."""
     t = PropertyTables.load(spark, root)
     return enrich_with_lookups(t.parcels, t.lookups)
 
@@ -150,31 +152,37 @@ def parcel_sales_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parcel_list_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Every parcel with 'unique' when it is in the key list."""
     parcels = read_table(spark, root, "parcels").select("parcelid")
     return rel.membership_flag(parcels, read_table(spark, root, "parcel_list"), "parcelid")
 
 
 def latest_sale_per_parcel(spark: SparkSession, root: str) -> DataFrame:
+    """The latest sale of every parcel that has sales."""
     latest = latest_sales(read_table(spark, root, "parcel_sales"))
     return latest.select("id", "parcelid", "logerror", "transactiondate")
 
 
 def require_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels with a latitude or a longitude."""
     parcels = read_table(spark, root, "parcels").select("parcelid", "latitude", "longitude")
     return rel.require_present(parcels, ["latitude", "longitude"], how="any")
 
 
 def drop_zero_bed_bath(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels except those with zero bedrooms and zero bathrooms."""
     parcels = read_table(spark, root, "parcels").select("parcelid", "bedroomcnt", "bathroomcnt")
     return rel.drop_all_zero(parcels, ["bedroomcnt", "bathroomcnt"], how="all")
 
 
 def single_family_codes_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels with a single-family land-use code."""
     parcels = read_table(spark, root, "parcels").select("parcelid", "propertylandusetypeid")
     return rel.keep_codes(parcels, "propertylandusetypeid", SINGLE_FAMILY_CODES)
 
 
 def exclude_multi_unit_land_uses(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels except multi-unit and mixed land uses; unlabelled parcels stay."""
     parcels = read_table(spark, root, "parcels").select("parcelid", "propertylandusetypeid")
     lookup = read_table(spark, root, "propertylandusetype")
     labelled = rel.lookup_enrich(parcels, [(lookup, "propertylandusetypeid", ["propertylandusedesc"])])
@@ -182,14 +190,17 @@ def exclude_multi_unit_land_uses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_id_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels without the columns whose name contains 'id'."""
     return rel.drop_id_columns(read_table(spark, root, "parcels"))
 
 
 def select_numeric_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Parcels with their numeric columns only."""
     return rel.select_numeric(read_table(spark, root, "parcels"))
 
 
 def with_sale_dates(sales: DataFrame) -> DataFrame:
+    """Sale rows with the parsed date and a validity flag."""
     d = parse_calendar_date("transactiondate")
     return sales.select("id", "parcelid", "transactiondate", d.alias("sale_date")).withColumn(
         "valid", F.col("sale_date").isNotNull()
@@ -213,6 +224,7 @@ def parse_sale_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fips_to_county(spark: SparkSession, root: str, mapping: dict | None = None) -> DataFrame:
+    """Parcels with a county name for their FIPS code."""
     parcels = read_table(spark, root, "parcels")
     return parcels.select(
         "parcelid", "fips",
@@ -221,6 +233,7 @@ def fips_to_county(spark: SparkSession, root: str, mapping: dict | None = None)
 
 
 def home_age(spark: SparkSession, root: str, as_of_year: int = 2017) -> DataFrame:
+    """Age of every home in years as of a given year."""
     parcels = read_table(spark, root, "parcels")
     return parcels.select(
         "parcelid", years_since(present_value(parcels, "yearbuilt"), as_of_year).alias("home_age")

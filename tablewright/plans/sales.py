@@ -124,6 +124,7 @@ class LatestRecordStore:
 
 
 def sales_schema():
+    """Declared schema of the sales table."""
     from tablewright.sources.tables import SALE_COLUMNS
 
     return schema_of(SALE_COLUMNS)

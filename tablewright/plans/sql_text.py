@@ -13,8 +13,10 @@ def present(col: str, numeric: bool = True) -> str:
 
 
 def union_all(parts: Sequence[str]) -> str:
+    """Join SQL statements with UNION ALL."""
     return "\nUNION ALL\n".join(parts)
 
 
 def quote(text: str) -> str:
+    """A SQL string literal."""
     return "'" + text.replace("'", "''") + "'"

@@ -23,6 +23,7 @@ def read_through_cache(
     refresh: bool = False,
     fmt: str = "parquet",
 ) -> DataFrame:
+    """The saved copy at ``path`` when complete, else build, save and re-read it."""
     if not refresh:
         hit = versioned.read_latest(spark, path, fmt=fmt)
         if hit is not None:

@@ -16,6 +16,7 @@ _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
 def validate_identifier(name: str) -> str:
+    """Return ``name`` if it is a plain or schema-qualified identifier, else raise."""
     if not isinstance(name, str) or not _IDENT.match(name):
         raise ValueError(f"not a valid table identifier: {name!r}")
     return name
@@ -29,6 +30,7 @@ def _check_url(url: str) -> None:
 
 def connection_properties(user: str | None, password: str | None, driver: str | None = None,
                           fetch_size: int = 10_000) -> dict[str, str]:
+    """JDBC connection properties carrying the credentials."""
     props = {"fetchsize": str(fetch_size)}
     if user is not None:
         props["user"] = user

@@ -69,6 +69,7 @@ SUBSCRIBER_COLUMNS = [
 
 
 def struct(columns: list[tuple[str, T.DataType]]) -> T.StructType:
+    """A nullable StructType from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in columns])
 
 

@@ -26,11 +26,13 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a version folder holds the commit marker."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
@@ -64,11 +66,13 @@ def latest_complete(
 
 
 def next_seq(spark: SparkSession, root: str) -> int:
+    """The sequence number for the next version under ``root``."""
     versions = list_versions(spark, root)
     return (versions[-1][0] + 1) if versions else 1
 
 
 def version_path(root: str, seq: int) -> str:
+    """A fresh, unique folder name for version ``seq``."""
     return f"{root.rstrip('/')}/v{seq:020d}-{uuid.uuid4().hex[:12]}"
 
 
@@ -102,6 +106,7 @@ def read_latest(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame | None:
+    """The newest complete version under ``root``, or None."""
     found = latest_complete(spark, root)
     if found is None:
         return None

@@ -64,7 +64,7 @@ def test_univariate_profile(spark, root, parcels_pdf):
 
 
 def test_scale_compare_counts_match_across_stages(spark, root):
-    from tests._checks_free import scale_compare_rows
+    from tests.split_inputs import scale_compare_rows
     rows = scale_compare_rows(spark, root)
     before = {(r.column, r.bin): r["count"] for r in rows if r.stage == "before"}
     after = {(r.column, r.bin): r["count"] for r in rows if r.stage == "after"}
