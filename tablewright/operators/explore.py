@@ -20,6 +20,7 @@ from tablewright.functions.missing import is_present, present_value, text_column
 from tablewright.operators import binning, ranks
 from tablewright.operators.clean import fit_fences
 from tablewright.operators.profile import distinct_counts
+from tablewright.operators.relational import bounded_broadcast
 
 Z95 = 1.96
 
@@ -116,6 +117,9 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], target_rows: int = ranks
         rb = ranks.midranks(cells.groupBy("pair", "b").agg(F.sum("c").alias("w")), ["pair"], "b", "w",
                             "rb", target_rows).select("pair", "b", "rb")
         n = cells.groupBy("pair").agg(F.sum("c").alias("n"))
+        # Rank tables of low-cardinality columns are small and broadcast, which
+        # keeps a value shared by many rows from landing in one join task.
+        ra, rb = bounded_broadcast([ra, rb])
         joined = cells.join(ra, ["pair", "a"]).join(rb, ["pair", "b"]).join(F.broadcast(n), "pair")
         m = (F.col("n") + F.lit(1)) / F.lit(2.0)
         da, db = F.col("ra") - m, F.col("rb") - m

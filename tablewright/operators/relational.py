@@ -207,3 +207,40 @@ def latest_per_key(
                       *[F.col(p) for p in payload])
     best = df.groupBy(key).agg(F.max(packed).alias("_best"))
     return best.select(key, *[F.col(f"_best.{p}").alias(p) for p in payload])
+
+
+# A key with more fact rows than this is joined on its own, without a shuffle.
+HOT_KEY_ROWS = 2_000_000
+# At most this many hot keys are isolated (each holds >= HOT_KEY_ROWS rows).
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """Keys holding at least ``min_rows`` fact rows (one combining aggregate)."""
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[key] for r in counts.where(F.col("_n") >= min_rows).limit(limit).collect()]
+
+
+def fact_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    min_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Join a large fact table to a dimension with unique keys, safe for hot keys.
+
+    Fact rows of hot keys are joined to their few dimension rows through a
+    broadcast, so the rows of a key holding a large share of the table are
+    spread over all map tasks instead of one reducer.  All other rows take
+    the ordinary shuffle join.  Output columns are the fact columns, then the
+    dimension's non-key columns, as with ``fact.join(dim, key, how)``.
+    """
+    hot = hot_keys(fact, key, min_rows)
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_fact = fact.where(~is_hot | F.col(key).isNull())
+    cold_part = cold_fact.join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

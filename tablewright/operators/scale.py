@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.missing import present_value
 from tablewright.operators import ranks
-from tablewright.operators.relational import bounded_broadcast
+from tablewright.operators.relational import bounded_broadcast, fact_join
 
 
 def _affine(df: DataFrame, params: dict[str, tuple[float, float]]) -> DataFrame:
@@ -110,8 +110,14 @@ class QuantileScaler:
         out = df
         for i, c in enumerate(cols):
             out = out.withColumn(f"_v{i}", present_value(out, c).cast("double"))
-        for i, (c, t) in enumerate(zip(cols, bounded_broadcast(tables))):
-            out = out.join(t, f"_v{i}", "left").withColumn(c, F.col(f"_u{i}")).drop(f"_v{i}", f"_u{i}")
+        for i, (c, t, plain) in enumerate(zip(cols, bounded_broadcast(tables), tables)):
+            if t is plain:
+                # Too many distinct values to broadcast: a shuffle join that
+                # isolates values shared by very many rows.
+                joined = fact_join(out, t, f"_v{i}", "left")
+            else:
+                joined = out.join(t, f"_v{i}", "left")
+            out = joined.withColumn(c, F.col(f"_u{i}")).drop(f"_v{i}", f"_u{i}")
         return out.select(*df.columns)
 
 

@@ -97,7 +97,7 @@ def narrow_extract_with_keys(parcels: DataFrame, sales: DataFrame) -> DataFrame:
     repeated sale rows each get a unique key."""
     sf = rel.keep_codes(parcels, "propertylandusetypeid", SINGLE_FAMILY_CODES)
     sf = sf.select(*NARROW_COLUMNS, F.col("propertylandusetypeid").cast("double"))
-    rows = sf.join(sales.select("parcelid", F.col("id").alias("sale_id"), "transactiondate"), "parcelid")
+    rows = rel.fact_join(sales.select("parcelid", F.col("id").alias("sale_id"), "transactiondate"), sf, "parcelid")
     copy = F.row_number().over(Window.partitionBy("sale_id").orderBy("transactiondate"))
     return rows.withColumn("copy", copy)
 

@@ -97,7 +97,7 @@ def single_family_extract(parcels: DataFrame, sales: DataFrame) -> DataFrame:
     """Single-family parcels joined to every sale row, ten columns."""
     sf = rel.keep_codes(parcels, "propertylandusetypeid", SINGLE_FAMILY_CODES)
     sf = sf.select(*NARROW_COLUMNS, F.col("propertylandusetypeid").cast("double"))
-    return sf.join(sales.select("parcelid", "transactiondate"), "parcelid", "inner").select(
+    return rel.fact_join(sales.select("parcelid", "transactiondate"), sf, "parcelid", "inner").select(
         *NARROW_COLUMNS, "propertylandusetypeid", "transactiondate"
     )
 
@@ -146,7 +146,7 @@ def parcel_sales_join(spark: SparkSession, root: str) -> DataFrame:
     """Every sale row with its parcel's attributes (sale id as ``sale_id``)."""
     parcels = read_table(spark, root, "parcels")
     sales = read_table(spark, root, "parcel_sales").withColumnRenamed("id", "sale_id")
-    return parcels.join(sales, "parcelid", "inner").select(
+    return rel.fact_join(sales, parcels, "parcelid", "inner").select(
         *PARCEL_NAMES, "sale_id", "logerror", "transactiondate"
     )
 

@@ -22,10 +22,11 @@ SALE_FIELDS = ["id", "parcelid", "logerror", "transactiondate"]
 
 
 def known_parcel_flag(rows: DataFrame, parcels: DataFrame, out: str = "known") -> DataFrame:
-    """Flag rows whose parcelid is a parcels key (one shuffle join on parcelid;
-    adaptive execution splits the partition of a hot parcel)."""
+    """Flag rows whose parcelid is a parcels key; hot parcels are joined
+    through a broadcast of their keys."""
     keys = parcels.select("parcelid").distinct().withColumn(out, F.lit(True))
-    return rows.join(keys, "parcelid", "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
+    joined = rel.fact_join(rows, keys, "parcelid", "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
 
 def validate_sales(sales: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def county_logerror_profile(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("logerror").isNotNull()).dropDuplicates(["id"])
     parcels = read_table(spark, root, "parcels")
     fips = parcels.select("parcelid", present_value(parcels, "fips").alias("fips"))
-    joined = distinct.join(fips, "parcelid", "inner")
+    joined = rel.fact_join(distinct, fips, "parcelid", "inner")
     county = F.coalesce(code_to_label(F.col("fips"), FIPS_COUNTIES), F.lit("unknown"))
     g = joined.groupBy(county.alias("county")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean"), F.stddev_samp("logerror").alias("std"))

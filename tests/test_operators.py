@@ -216,3 +216,15 @@ def test_small_relational_helpers(spark):
     t = relational.head_rows(df, ["k"], 2, transpose=True)
     assert t.count() == 6 and t.columns == ["row", "column", "value"]
     assert relational.keep_codes(df, "s", ["x", None]).count() == 2
+
+
+def test_fact_join_isolates_hot_keys(spark):
+    # One key holds most fact rows; a null key and an unmatched key are included.
+    fact = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (None, 2), (9, 3)], "k long, v long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, d string")
+    for how in ("inner", "left"):
+        want = fact.join(dim, "k", how)
+        got = relational.fact_join(fact, dim, "k", how, min_rows=100)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert relational.hot_keys(fact, "k", 100) == [1]
