@@ -183,28 +183,59 @@ def bivariate_profile(df: DataFrame, cols: Sequence[str], target: str, threshold
     """Each feature against the target, long form.
 
     Categorical features give mean target per level with a 95% interval;
-    numeric features give 2-D bin counts with both means.
+    numeric features give 2-D bin counts with both means.  All categorical
+    features share one grouped aggregate and all numeric features share one
+    range pass and one grouped count, so the number of jobs does not grow
+    with the number of features.
     """
     feats = [c for c in cols if c != target]
     roles = column_roles(df, feats, threshold)
+    cat = [c for c in feats if roles[c] == "categorical"]
+    num = [c for c in feats if roles[c] == "numeric"]
+    y = present_value(df, target).cast("double")
+    null_d, null_i, null_s = F.lit(None).cast("double"), F.lit(None).cast("int"), F.lit(None).cast("string")
     parts = []
-    for c in feats:
-        if roles[c] == "categorical":
-            t = target_mean_by_category(df, c, target)
-            parts.append(t.select(
-                F.lit(c).alias("feature"), F.lit("categorical").alias("role"),
-                F.col(c).cast("string").alias("level"), F.lit(None).cast("int").alias("x_bin"),
-                F.lit(None).cast("int").alias("y_bin"), F.col("n").alias("count"),
-                "mean", "std", "ci_low", "ci_high",
-                F.lit(None).cast("double").alias("x_mean"), F.lit(None).cast("double").alias("y_mean")))
-        else:
-            s = scatter_bins(df, c, target, bins)
-            parts.append(s.select(
-                F.lit(c).alias("feature"), F.lit("numeric").alias("role"),
-                F.lit(None).cast("string").alias("level"), "x_bin", "y_bin", "count",
-                F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("std"),
-                F.lit(None).cast("double").alias("ci_low"), F.lit(None).cast("double").alias("ci_high"),
-                "x_mean", "y_mean"))
+    if cat:
+        recs = F.array(*[F.when(is_present(df, c) & y.isNotNull(), F.struct(
+            F.lit(c).alias("feature"), present_value(df, c).cast("string").alias("level"), y.alias("y")))
+            for c in cat])
+        long = df.select(F.inline(F.filter(recs, lambda r: r.isNotNull())))
+        g = long.groupBy("feature", "level").agg(F.count(F.lit(1)).alias("count"), F.avg("y").alias("mean"),
+                                                 F.stddev_samp("y").alias("std"))
+        half = F.lit(Z95) * F.col("std") / F.sqrt(F.col("count"))
+        parts.append(g.select("feature", F.lit("categorical").alias("role"), "level",
+                              null_i.alias("x_bin"), null_i.alias("y_bin"), "count", "mean", "std",
+                              (F.col("mean") - half).alias("ci_low"), (F.col("mean") + half).alias("ci_high"),
+                              null_d.alias("x_mean"), null_d.alias("y_mean")))
+    if num:
+        xs = {c: present_value(df, c).cast("double") for c in num}
+        both = {c: xs[c].isNotNull() & y.isNotNull() for c in num}
+        aggs = []
+        for i, c in enumerate(num):
+            aggs += [F.min(F.when(both[c], xs[c])).alias(f"xl{i}"), F.max(F.when(both[c], xs[c])).alias(f"xh{i}"),
+                     F.min(F.when(both[c], y)).alias(f"yl{i}"), F.max(F.when(both[c], y)).alias(f"yh{i}"),
+                     F.avg(F.when(both[c], xs[c])).alias(f"xm{i}"), F.avg(F.when(both[c], y)).alias(f"ym{i}")]
+        st = df.agg(*aggs).first()
+        recs = []
+        for i, c in enumerate(num):
+            if st[f"xl{i}"] is None:
+                continue
+            ex = binning.equal_width_edges(st[f"xl{i}"], st[f"xh{i}"], bins, "left")
+            ey = binning.equal_width_edges(st[f"yl{i}"], st[f"yh{i}"], bins, "left")
+            recs.append(F.when(both[c], F.struct(
+                F.lit(c).alias("feature"), binning.bin_index(xs[c], ex, "left").cast("int").alias("x_bin"),
+                binning.bin_index(y, ey, "left").cast("int").alias("y_bin"),
+                F.lit(st[f"xm{i}"]).alias("x_mean"), F.lit(st[f"ym{i}"]).alias("y_mean"))))
+        if recs:
+            cells = df.select(F.inline(F.filter(F.array(*recs), lambda r: r.isNotNull()))) \
+                .groupBy("feature", "x_bin", "y_bin", "x_mean", "y_mean").agg(F.count(F.lit(1)).alias("count"))
+            parts.append(cells.select("feature", F.lit("numeric").alias("role"), null_s.alias("level"),
+                                      "x_bin", "y_bin", "count", null_d.alias("mean"), null_d.alias("std"),
+                                      null_d.alias("ci_low"), null_d.alias("ci_high"), "x_mean", "y_mean"))
+    if not parts:
+        return df.sparkSession.createDataFrame(
+            [], "feature string, role string, level string, x_bin int, y_bin int, count bigint, mean double, "
+                "std double, ci_low double, ci_high double, x_mean double, y_mean double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

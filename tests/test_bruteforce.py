@@ -82,3 +82,21 @@ def test_customer_prep_sets(spark, root):
     for c in ("age", "annual_income", "spending_score"):
         vals = [getattr(r, c) for r in train]
         assert min(vals) == 0.0 and max(vals) == 1.0
+
+
+def test_bivariate_profile_matches_per_feature_tables(spark, root):
+    from tablewright.operators import explore
+    from tablewright.sources.tables import read_table
+
+    p = read_table(spark, root, "parcels")
+    out = explore.bivariate_profile(p, exploration.PROFILE_COLUMNS, exploration.TARGET)
+    cat = out.where("role = 'categorical' AND feature = 'fips'").select(
+        "level", "count", "mean").collect()
+    want = explore.target_mean_by_category(p, "fips", exploration.TARGET).collect()
+    assert len(cat) == 3 and sorted((float(r.level), r["count"], round(r.mean, 6)) for r in cat) == sorted(
+        (r.fips, r.n, round(r.mean, 6)) for r in want)
+    num = out.where("role = 'numeric' AND feature = 'calculatedfinishedsquarefeet'").select(
+        "x_bin", "y_bin", "count").collect()
+    want = explore.scatter_bins(p, "calculatedfinishedsquarefeet", exploration.TARGET).select(
+        "x_bin", "y_bin", "count").collect()
+    assert sorted(map(tuple, num)) == sorted(map(tuple, want))
