@@ -134,3 +134,14 @@ def subscriber_recode_encode_prep(spark: SparkSession, root: str) -> DataFrame:
     return recode_encode_prep(subs, ["payment_type_id", "internet_service_type_id", "contract_type_id"],
                               yes_no, ["total_charges"],
                               ["gender", "contract_type", "internet_service_type", "payment_type"])
+
+
+def scaled_split_report(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Per set and scaled shopper column: rows, min, max and mean after
+    min-max scaling fitted on train only.  Train values span exactly [0, 1];
+    holdout sets may fall outside, which shows that they never entered the fit."""
+    prep = prepare_customers(read_table(spark, root, "shoppers"), seed)
+    long = prep.rows.unpivot(["split"], CUSTOMER_NUMERIC, "column", "value")
+    return long.groupBy("split", "column").agg(
+        F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.avg("value").alias("mean"))

@@ -161,3 +161,40 @@ def subscriber_rename_encode_prep(spark: SparkSession, root: str) -> DataFrame:
     customer key kept), contract_type renamed to contract and encoded."""
     subs = read_table(spark, root, "subscribers")
     return rename_encode_prep(subs, {"contract_type": "contract"}, ["contract"], keep=["customer_id"])
+
+
+def wide_table_cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values of the wide property table after each cleaning step.
+
+    Long form (step_no, step, column, num_rows_missing, n_rows): the table
+    as built, after the land-use, id and named-column drops, after the
+    sparse-column and sparse-row rules, after the continuous-column fences
+    and after the mode fills.  Each step is stored before it is profiled, so
+    every profile reads a stored table.
+    """
+    from tablewright.operators import profile
+
+    out = work_dir(spark, f"wide_table_cleaning/{_root_tag(root)}", fresh=True)
+    steps = []
+    wide = save_table(build_latest_enriched_records(PropertyTables.load(spark, root)), f"{out}/0")
+    steps.append(("built", wide))
+    trimmed = rel.exclude_values(wide, "propertylandusedesc", MULTI_UNIT_LAND_USES)
+    trimmed = rel.drop_columns(rel.drop_id_columns(trimmed, keep=["parcelid"]), WIDE_REDUNDANT_COLUMNS)
+    trimmed = save_table(trimmed, f"{out}/1")
+    steps.append(("land use, ids and named columns dropped", trimmed))
+    cols = save_table(clean.drop_sparse_columns(trimmed, 0.5), f"{out}/2")
+    steps.append(("sparse columns dropped", cols))
+    kept = [c for c in cols.columns if c != "parcelid"]
+    rows = save_table(clean.drop_sparse_rows(cols, 0.75, kept), f"{out}/3")
+    steps.append(("sparse rows dropped", rows))
+    fenced_cols = clean.continuous_columns(rows, min_distinct=10, min_present=0.5, exclude=FENCE_EXCLUDE)
+    fenced = save_table(clean.remove_outliers(rows, fenced_cols)[0], f"{out}/4")
+    steps.append(("continuous columns fenced", fenced))
+    modes = [c for c in WIDE_MODE_COLUMNS if c in fenced.columns]
+    steps.append(("modes filled", clean.fit_mode(fenced, modes).transform(fenced)))
+    records = []
+    for i, (name, df) in enumerate(steps):
+        n, miss = profile.missing_counts(df)
+        records += [(i, name, c, miss[c], n) for c in df.columns]
+    return spark.createDataFrame(
+        records, "step_no int, step string, column string, num_rows_missing bigint, n_rows bigint")

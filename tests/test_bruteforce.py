@@ -100,3 +100,21 @@ def test_bivariate_profile_matches_per_feature_tables(spark, root):
     want = explore.scatter_bins(p, "calculatedfinishedsquarefeet", exploration.TARGET).select(
         "x_bin", "y_bin", "count").collect()
     assert sorted(map(tuple, num)) == sorted(map(tuple, want))
+
+
+def test_scaled_split_report(spark, root):
+    rows = customers.scaled_split_report(spark, root).collect()
+    train = [r for r in rows if r.split == "train"]
+    assert len(train) == 3 and all(r.min == 0.0 and r.max == 1.0 for r in train)
+    assert {r.split for r in rows} == {"train", "validate", "test"}
+
+
+def test_wide_table_cleaning_report_first_step(spark, root):
+    from tablewright.operators.profile import nulls_by_col
+    from tablewright.plans import pipelines, property as prop
+
+    rep = pipelines.wide_table_cleaning_report(spark, root)
+    first = {r.column: r.num_rows_missing for r in rep.where("step_no = 0").collect()}
+    want = {r.column: r.num_rows_missing for r in nulls_by_col(prop.latest_enriched_records(spark, root)).collect()}
+    assert first == want
+    assert rep.select("step_no").distinct().count() == 6
