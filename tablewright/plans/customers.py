@@ -94,6 +94,10 @@ def prepare_customers(shoppers: DataFrame, seed: int = SEED, out_dir: str | None
     if out_dir:
         for s in ("train", "validate", "test"):
             tables[s] = versioned.write_version(scaled.where(F.col("split") == s), f"{out_dir}/{s}")
+        fitted = [(c, *fences.bounds[c], *scaler.ranges[c]) for c in CUSTOMER_NUMERIC]
+        versioned.write_version(shoppers.sparkSession.createDataFrame(
+            fitted, "column string, q1 double, q3 double, lower_fence double, upper_fence double, "
+                    "train_min double, train_max double"), f"{out_dir}/fitted")
     return CustomerPrep(scaled, fences, scaler, tables)
 
 
