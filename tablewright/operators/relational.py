@@ -13,11 +13,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.missing import is_missing, numeric_columns
 
-# Largest lookup, in rows, that is shipped whole to every task.
+# Largest lookup, in rows and in measured bytes, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def check_columns(df: DataFrame, names: Iterable[str]) -> None:
@@ -135,19 +137,30 @@ def drop_all_zero(df: DataFrame, cols: Sequence[str], how: str = "all") -> DataF
     return df.where(~reduce(op, zero))
 
 
-def bounded_broadcast(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """Mark each frame for broadcast when its row count is within ``max_rows``.
-
-    The counts of all frames are taken in one job.  Frames above the bound are
-    returned unchanged and joined by shuffle.
+def bounded_broadcast(
+    dfs: Sequence[DataFrame],
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+) -> list[DataFrame]:
+    """Mark each frame for broadcast when its size is proven small.
+
+    One job measures every frame: its row count and an upper estimate of
+    its bytes (8 bytes per non-text cell plus the UTF-8 length of every text
+    cell).  Frames within both bounds are broadcast; the others are returned
+    unchanged and joined by shuffle.
     """
     if not dfs:
         return []
-    counts = [
-        df.select(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n")) for i, df in enumerate(dfs)
-    ]
-    sizes = {r["i"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
-    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(dfs)]
+    measures = []
+    for i, df in enumerate(dfs):
+        text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        fixed = len(df.columns) - len(text)
+        width = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in text), F.lit(fixed * 8))
+        measures.append(df.select(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"),
+                                  F.coalesce(F.sum(width), F.lit(0)).cast("long").alias("b")))
+    sizes = {r["i"]: (r["n"], r["b"]) for r in reduce(DataFrame.unionByName, measures).collect()}
+    return [F.broadcast(df) if sizes[i][0] <= max_rows and sizes[i][1] <= max_bytes else df
+            for i, df in enumerate(dfs)]
 
 
 def lookup_enrich(

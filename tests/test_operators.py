@@ -228,3 +228,11 @@ def test_fact_join_isolates_hot_keys(spark):
         assert got.columns == want.columns
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert relational.hot_keys(fact, "k", 100) == [1]
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    small = spark.createDataFrame([(1, "a"), (2, "b")], "k long, d string")
+    wide_text = spark.createDataFrame([(1, "x" * 1000), (2, "y" * 1000)], "k long, d string")
+    out = relational.bounded_broadcast([small, wide_text], max_rows=10, max_bytes=500)
+    assert out[0] is not small and out[1] is wide_text
+    assert relational.bounded_broadcast([small], max_rows=1)[0] is small
