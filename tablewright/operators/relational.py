@@ -234,21 +234,37 @@ def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int
     return [r[key] for r in counts.where(F.col("_n") >= min_rows).limit(limit).collect()]
 
 
+def adaptive_skew_join_on(spark) -> bool:
+    """Whether the session splits skewed join partitions at run time."""
+    def on(name: str, default: str) -> bool:
+        return str(spark.conf.get(name, default)).lower() == "true"
+
+    return on("spark.sql.adaptive.enabled", "true") and on("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
 def fact_join(
     fact: DataFrame,
     dim: DataFrame,
     key: str,
     how: str = "inner",
     min_rows: int = HOT_KEY_ROWS,
+    isolate: bool | None = None,
 ) -> DataFrame:
     """Join a large fact table to a dimension with unique keys, safe for hot keys.
 
-    Fact rows of hot keys are joined to their few dimension rows through a
-    broadcast, so the rows of a key holding a large share of the table are
-    spread over all map tasks instead of one reducer.  All other rows take
-    the ordinary shuffle join.  Output columns are the fact columns, then the
-    dimension's non-key columns, as with ``fact.join(dim, key, how)``.
+    When the session's adaptive execution splits skewed partitions, the
+    ordinary shuffle join is used and hot keys are split at run time.
+    Otherwise (or with ``isolate=True``) keys holding at least ``min_rows``
+    fact rows are found with one combining aggregate and their rows are
+    joined to their few dimension rows through a broadcast, so a key holding
+    a large share of the table is spread over all map tasks instead of one
+    reducer; all other rows take the ordinary shuffle join.  Output columns
+    are those of ``fact.join(dim, key, how)``.
     """
+    if isolate is None:
+        isolate = not adaptive_skew_join_on(fact.sparkSession)
+    if not isolate:
+        return fact.join(dim, key, how)
     hot = hot_keys(fact, key, min_rows)
     if not hot:
         return fact.join(dim, key, how)

@@ -224,7 +224,7 @@ def test_fact_join_isolates_hot_keys(spark):
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, d string")
     for how in ("inner", "left"):
         want = fact.join(dim, "k", how)
-        got = relational.fact_join(fact, dim, "k", how, min_rows=100)
+        got = relational.fact_join(fact, dim, "k", how, min_rows=100, isolate=True)
         assert got.columns == want.columns
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert relational.hot_keys(fact, "k", 100) == [1]
