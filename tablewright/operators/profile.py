@@ -144,28 +144,22 @@ def value_frequencies(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles, max per numeric column.
 
-    Everything comes from one table of counts per (column, value), built by
-    a single scan and a combining shuffle; moments and quartiles are small
-    passes over that table.
+    Moments come from one grouped aggregate over the unpivoted columns (only
+    partial aggregates are shuffled); quartiles from the exact bracket search.
     """
-    from pyspark import StorageLevel
-
     cols = list(cols or numeric_columns(df))
-    counts = ranks.value_counts(ranks.long_numeric(df, cols), ["column"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        mom = ranks.moments_from_counts(counts)
-        totals = {c: m["n"] for c, m in mom.items()}
-        distinct = {c: m["k"] for c, m in mom.items()}
-        qs = ranks.quantiles_from_counts(counts, cols, [0.25, 0.5, 0.75], totals=totals, distinct=distinct)
-    finally:
-        counts.unpersist()
+    mom = {r["column"]: r for r in ranks.long_numeric(df, cols).groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max")).collect()}
+    qs = ranks.exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     rows = []
     for c in cols:
         m = mom.get(c)
         if m is None:
             rows.append((c, 0, None, None, None, None, None, None, None))
         else:
-            rows.append((c, m["n"], m["mean"], m["std"], m["min"], *qs[c], m["max"]))
+            std = m["std"] if m["n"] >= 2 else None
+            rows.append((c, m["n"], m["mean"], std, m["min"], *qs[c], m["max"]))
     return _spark(df).createDataFrame(
         rows,
         "column string, count bigint, mean double, std double, min double, q25 double, "

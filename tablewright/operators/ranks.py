@@ -147,6 +147,30 @@ def midranks(counts: DataFrame, group: Sequence[str], value: str = "value", weig
     return below.withColumn(out, F.col("_below") + (F.col(weight) + F.lit(1)) / F.lit(2.0)).drop("_below")
 
 
+# Grid of sketch points per bracket round, sketch accuracy, and the number of
+# rows a bracket may hold before its values are gathered for exact selection.
+GRID = 1000
+SKETCH_ACCURACY = 10_000
+GATHER_ROWS = 50_000
+
+
+def _grid_probs() -> list[float]:
+    return [j / GRID for j in range(GRID + 1)]
+
+
+def _bracket(grid: list, q: int, m: int) -> tuple[float | None, float | None, int]:
+    """Values around local rank ``q`` of ``m`` values, from a sketch grid,
+    with the number of rows the bracket is expected to hold."""
+    slack = 2.0 / SKETCH_ACCURACY + 1.0 / GRID
+    f = (q + 0.5) / m
+    lo_j = math.floor((f - slack) * GRID)
+    hi_j = math.ceil((f + slack) * GRID)
+    lo = grid[lo_j] if lo_j >= 0 else None
+    hi = grid[hi_j] if hi_j <= GRID else None
+    expected = int(m * (min(hi_j, GRID) - max(lo_j, 0)) / GRID) + 1
+    return lo, hi, expected
+
+
 def exact_quantiles(
     df: DataFrame,
     cols: Sequence[str],
@@ -156,90 +180,123 @@ def exact_quantiles(
     """Quantiles by linear interpolation at rank (n-1)p over present values.
 
     Matches numpy/pandas ``linear`` interpolation and SQL ``quantile_cont``.
-    Only the values sitting at the needed ranks reach the driver.
-    """
-    counts = value_counts(long_numeric(df, cols), ["column"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return quantiles_from_counts(counts, cols, probs, target_rows)
-    finally:
-        counts.unpersist()
 
-
-def quantiles_from_counts(
-    counts: DataFrame,
-    cols: Sequence[str],
-    probs: Sequence[float],
-    target_rows: int = TARGET_ROWS,
-    totals: dict[str, int] | None = None,
-    distinct: dict[str, int] | None = None,
-) -> dict[str, list[float | None]]:
-    """Exact quantiles from a (column, value, w) count table.
-
-    ``totals`` (rows per column) and ``distinct`` (values per column) are
-    taken in one small job when not given.
+    Each needed rank is located by narrowing a value bracket.  The first
+    pass counts and sketches every column; every later pass scans the data
+    once, counting the values below each bracket and sketching those inside
+    it, so only fixed-size sketches are shuffled, never the values.  A pass
+    shrinks a bracket about a thousandfold; once a bracket holds at most
+    ``GATHER_ROWS`` distinct values, they are counted and the exact value at
+    the rank is chosen.  Brackets are always checked against true counts, so
+    a sketch that misses costs another pass, never a wrong result.
     """
     cols = list(cols)
-    if totals is None or distinct is None:
-        got = counts.groupBy("column").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("k")).collect()
-        totals = {r["column"]: r["n"] for r in got}
-        distinct = {r["column"]: r["k"] for r in got}
-    targets = []
-    plan = {}
+    long = long_numeric(df, cols)
+    first = {r["column"]: r for r in long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("value", _grid_probs(), SKETCH_ACCURACY).alias("g")).collect()}
+    totals = {c: (first[c]["n"] if c in first else 0) for c in cols}
+    targets: dict[tuple[str, int], tuple] = {}
     for c in cols:
-        n = totals.get(c, 0)
-        for i, p in enumerate(probs):
+        n = totals[c]
+        for p in probs:
             if n == 0:
-                plan[(c, i)] = None
                 continue
             pos = (n - 1) * p
-            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-            plan[(c, i)] = (lo, hi, pos - lo)
-            targets.extend([(c, lo), (c, hi)])
-    found: dict[tuple[str, int], float] = {}
-    if targets:
-        ranked = prefix_sums(counts, ["column"], [("value", True)], "w", "below", target_rows,
-                             group_rows=list(distinct.values()))
-        tdf = counts.sparkSession.createDataFrame(sorted(set(targets)), "column string, r long")
-        hits = ranked.join(F.broadcast(tdf), "column").where(
-            (F.col("below") <= F.col("r")) & (F.col("r") < F.col("below") + F.col("w"))
-        ).select("column", "r", "value").collect()
-        found = {(h["column"], h["r"]): h["value"] for h in hits}
+            for r in {int(math.floor(pos)), int(math.ceil(pos))}:
+                targets[(c, r)] = _bracket(list(first[c]["g"]), r, n)
+    values = _locate(df.sparkSession, long, targets, totals)
     result: dict[str, list[float | None]] = {}
     for c in cols:
+        n = totals[c]
         vals = []
-        for i, _ in enumerate(probs):
-            spec = plan[(c, i)]
-            if spec is None:
+        for p in probs:
+            if n == 0:
                 vals.append(None)
                 continue
-            lo, hi, frac = spec
-            a, b = found[(c, lo)], found[(c, hi)]
+            pos = (n - 1) * p
+            lo_r, hi_r = int(math.floor(pos)), int(math.ceil(pos))
+            a, b = values[(c, lo_r)], values[(c, hi_r)]
+            frac = pos - lo_r
             vals.append(a + (b - a) * frac if frac else a)
         result[c] = vals
     return result
 
 
-def moments_from_counts(counts: DataFrame) -> dict[str, dict[str, float | None]]:
-    """count, mean, sample std, min and max per column from value counts.
+def _locate(spark, long: DataFrame, targets: dict, totals: dict) -> dict[tuple[str, int], float]:
+    """Value at each (column, rank) target, narrowing brackets until small.
 
-    The deviation is a second pass over the (much smaller) count table with
-    the exact mean, so no sum of squares of raw values is ever formed.
+    A target is (lo, hi, expected rows).  Brackets expected to be small are
+    gathered at once: values below the bracket are counted and values inside
+    are counted per value, which both verifies the bracket and selects the
+    exact value.  Larger brackets are first counted with plain (code
+    generated) aggregates; only the rows inside them are then sketched.
     """
-    first = counts.groupBy("column").agg(
-        F.sum("w").alias("n"), (F.sum(F.col("w") * F.col("value")) / F.sum("w")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"), F.count(F.lit(1)).alias("k")).collect()
-    out = {r["column"]: {"n": r["n"], "mean": r["mean"], "min": r["min"], "max": r["max"], "std": None,
-                         "k": r["k"]} for r in first}
-    if out:
-        means = counts.sparkSession.createDataFrame([(c, v["mean"]) for c, v in out.items()],
-                                                    "column string, _m double")
-        dev = counts.join(F.broadcast(means), "column").groupBy("column").agg(
-            F.sum(F.col("w") * (F.col("value") - F.col("_m")) * (F.col("value") - F.col("_m"))).alias("ss")
-        ).collect()
-        for r in dev:
-            n = out[r["column"]]["n"]
-            out[r["column"]]["std"] = math.sqrt(r["ss"] / (n - 1)) if n >= 2 else None
-    return out
+    found: dict[tuple[str, int], float] = {}
+    active = dict(targets)
+    while active:
+        keys = list(active)
+        rows = [(i, c, r, active[(c, r)][0], active[(c, r)][1]) for i, (c, r) in enumerate(keys)]
+        bounds = spark.createDataFrame(rows, "tid int, column string, r long, lo double, hi double")
+        scanned = long.join(F.broadcast(bounds), "column")
+        v = F.col("value")
+        below_lo = F.col("lo").isNotNull() & (v < F.col("lo"))
+        inside = (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
+        nxt: dict = {}
+        small = [i for i, k in enumerate(keys) if active[k][2] <= GATHER_ROWS]
+        large = [i for i, k in enumerate(keys) if active[k][2] > GATHER_ROWS]
+        if small:
+            counts: dict[int, list] = {}
+            picked = scanned.where(F.col("tid").isin(small) & (inside | below_lo))
+            for r in picked.groupBy("tid", F.when(inside, v).alias("v")).agg(
+                    F.count(F.lit(1)).alias("w")).collect():
+                counts.setdefault(r["tid"], []).append((r["v"], r["w"]))
+            for i in small:
+                key = keys[i]
+                pairs = counts.get(i, [])
+                seen = sum(w for val, w in pairs if val is None)
+                for val, w in sorted((p for p in pairs if p[0] is not None), key=lambda t: t[0]):
+                    if seen + w > key[1]:
+                        found[key] = val
+                        break
+                    seen += w
+                else:
+                    # The bracket missed the rank: widen to the whole column.
+                    nxt[key] = (None, None, totals[key[0]])
+        if large:
+            sized = {r["tid"]: r for r in scanned.where(F.col("tid").isin(large)).groupBy("tid").agg(
+                F.count_if(below_lo).alias("below"), F.count_if(inside).alias("inside")).collect()}
+            refine = []
+            for i in large:
+                key = keys[i]
+                lo, hi, _ = active[key]
+                st = sized.get(i)
+                below, inside_n = (st["below"], st["inside"]) if st else (0, 0)
+                if not (below <= key[1] < below + inside_n):
+                    nxt[key] = (None, None, totals[key[0]])
+                elif lo is not None and lo == hi:
+                    found[key] = lo
+                elif inside_n <= GATHER_ROWS:
+                    nxt[key] = (lo, hi, inside_n)
+                else:
+                    refine.append((i, below, inside_n))
+            if refine:
+                ids = [i for i, _, _ in refine]
+                sketches = {r["tid"]: r for r in scanned.where(F.col("tid").isin(ids) & inside).groupBy("tid").agg(
+                    F.approx_count_distinct(v, 0.05).alias("k"),
+                    F.percentile_approx(v, _grid_probs(), SKETCH_ACCURACY).alias("g")).collect()}
+                for i, below, inside_n in refine:
+                    key = keys[i]
+                    lo, hi, _ = active[key]
+                    sk = sketches[i]
+                    if sk["k"] <= GATHER_ROWS:
+                        nxt[key] = (lo, hi, 0)
+                        continue
+                    nlo, nhi, expected = _bracket(list(sk["g"]), key[1] - below, inside_n)
+                    new = (nlo if nlo is not None else lo, nhi if nhi is not None else hi)
+                    nxt[key] = (*new, expected) if new != (lo, hi) else (lo, hi, 0)
+        active = nxt
+    return found
 
 
 def approx_quantiles(

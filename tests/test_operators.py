@@ -236,3 +236,34 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark):
     out = relational.bounded_broadcast([small, wide_text], max_rows=10, max_bytes=500)
     assert out[0] is not small and out[1] is wide_text
     assert relational.bounded_broadcast([small], max_rows=1)[0] is small
+
+
+def test_bracket_search_over_several_rounds(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "GATHER_ROWS", 20)
+    rng = np.random.default_rng(5)
+    n = 20000
+    x = rng.normal(size=n)
+    x[rng.random(n) < 0.3] = 0.25          # a value shared by a third of the rows
+    y = np.round(rng.exponential(size=n), 1)  # heavy ties everywhere
+    y[::97] = np.nan
+    pdf = pd.DataFrame({"x": x, "y": y})
+    pdf.loc[::53, "x"] = None
+    df = spark.createDataFrame(pdf)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.999, 1.0]
+    got = ranks.exact_quantiles(df, ["x", "y"], probs)
+    for c in ("x", "y"):
+        want = list(np.quantile(pdf[c].dropna(), probs))
+        assert got[c] == pytest.approx(want, rel=0, abs=0)
+
+
+def test_bracket_search_recovers_from_a_missed_sketch(spark, monkeypatch):
+    real = ranks._bracket
+    calls = []
+
+    def wrong_first(grid, q, m):
+        calls.append(1)
+        return (1e9, 2e9, 5) if len(calls) == 1 else real(grid, q, m)
+
+    monkeypatch.setattr(ranks, "_bracket", wrong_first)
+    df = spark.createDataFrame([(float(v),) for v in range(101)], "x double")
+    assert ranks.exact_quantiles(df, ["x"], [0.5])["x"] == [50.0]
