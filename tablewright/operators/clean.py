@@ -181,14 +181,15 @@ def continuous_columns(
     """Numeric columns worth fencing: no 'id' in the name, mostly present,
     at least ``min_distinct`` distinct values, not excluded by name."""
     from tablewright.functions.missing import numeric_columns
-    from tablewright.operators.profile import distinct_counts
+    from tablewright.operators.profile import distinct_at_least
 
     cands = [c for c in numeric_columns(df) if id_pattern not in c and c not in exclude]
     if not cands:
         return []
     n, miss = missing_counts(df, cands)
-    distinct = {r["column"]: r["n_distinct"] for r in distinct_counts(df, cands).collect()}
-    return [c for c in cands if n and (n - miss[c]) >= min_present * n and distinct[c] >= min_distinct]
+    present = [c for c in cands if n and (n - miss[c]) >= min_present * n]
+    enough = distinct_at_least(df, present, min_distinct)
+    return [c for c in present if enough[c]]
 
 
 def upper_outlier_distances(df: DataFrame, cols: Sequence[str], k: float = 1.5,

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tablewright.functions.missing import is_present, present_value, text_columns
 from tablewright.operators import binning, ranks
 from tablewright.operators.clean import fit_fences
-from tablewright.operators.profile import distinct_counts
+from tablewright.operators.profile import distinct_at_least
 from tablewright.operators.relational import bounded_broadcast
 
 Z95 = 1.96
@@ -148,8 +148,8 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], target_rows: int = ranks
 def column_roles(df: DataFrame, cols: Sequence[str], threshold: int = 10) -> dict[str, str]:
     """Role per column: text or fewer than ``threshold`` distinct values is categorical."""
     text = set(text_columns(df))
-    counts = {r["column"]: r["n_distinct"] for r in distinct_counts(df, cols).collect()}
-    return {c: "categorical" if c in text or counts[c] < threshold else "numeric" for c in cols}
+    enough = distinct_at_least(df, [c for c in cols if c not in text], threshold)
+    return {c: "categorical" if c in text or not enough[c] else "numeric" for c in cols}
 
 
 def univariate_profile(df: DataFrame, cols: Sequence[str], threshold: int = 10, bins: int = 10) -> DataFrame:

@@ -117,6 +117,23 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd
     return [(c, float(got.get(c, 0))) for c in cols]
 
 
+def distinct_at_least(df: DataFrame, cols: Sequence[str], threshold: int, margin: int = 10) -> dict[str, bool]:
+    """Whether each column has at least ``threshold`` distinct present values.
+
+    A sketch pass estimates every column; only columns whose estimate is
+    below ``margin`` times the threshold (so low-cardinality ones, cheap to
+    count) are counted exactly.  High-cardinality columns are thus decided
+    without shuffling their values.
+    """
+    cols = list(cols)
+    if not cols:
+        return {}
+    est = dict(approx_distinct_counts(df, cols, rsd=0.05))
+    unsure = [c for c in cols if est[c] < threshold * margin]
+    exact = {r["column"]: r["n_distinct"] for r in distinct_counts(df, unsure).collect()} if unsure else {}
+    return {c: (exact[c] >= threshold if c in exact else True) for c in cols}
+
+
 def classify_columns(df: DataFrame, threshold: int = 10) -> DataFrame:
     """Role per column: text, or fewer than ``threshold`` distinct values, is categorical."""
     text = set(text_columns(df))

@@ -267,3 +267,10 @@ def test_bracket_search_recovers_from_a_missed_sketch(spark, monkeypatch):
     monkeypatch.setattr(ranks, "_bracket", wrong_first)
     df = spark.createDataFrame([(float(v),) for v in range(101)], "x double")
     assert ranks.exact_quantiles(df, ["x"], [0.5])["x"] == [50.0]
+
+
+def test_distinct_at_least_is_exact_near_threshold(spark):
+    from tablewright.operators.profile import distinct_at_least
+    rows = [(float(i % 9), float(i % 10), float(i), None) for i in range(500)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    assert distinct_at_least(df, ["a", "b", "c", "d"], 10) == {"a": False, "b": True, "c": True, "d": False}
