@@ -14,11 +14,9 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablewright.functions.missing import is_present, present_value, text_columns
 from tablewright.operators import binning, ranks
-from tablewright.operators.clean import fit_fences
 from tablewright.operators.profile import distinct_at_least
 from tablewright.operators.relational import bounded_broadcast
 

@@ -1,17 +1,19 @@
 """Exact ranks, cumulative counts and quantiles without a single-task sort.
 
-Everything here starts from *value counts*: one row per (group, value) with a
-weight, built by a grouped count whose map-side partial aggregation collapses
-repeated values before the shuffle.  ``prefix_sums`` then gives every value the
-total weight of the values ordered before it.  When no group holds more than
-``target_rows`` values a window per group does this; otherwise the counts are
-range-partitioned into ordered chunks, each chunk is scanned locally, and a
-small table of per-chunk offsets (one row per chunk and group) finishes the
-sums.  No task ever holds more than about ``target_rows`` values, whatever the
-skew of the data.
-
-Exact quantiles, mid-ranks (for rank correlation) and empirical CDFs (for the
-quantile scaler) are all built on these sums.
+Ranks start from *value counts*: one row per (group, value) with a weight,
+built by a grouped count whose map-side partial aggregation collapses
+repeated values before the shuffle.  ``prefix_sums`` then gives every value
+the total weight of the values ordered before it.  When no group holds more
+than ``target_rows`` values a window per group does this; otherwise the
+counts are range-partitioned into ordered chunks, each chunk is scanned
+locally, and a small table of per-chunk offsets (one row per chunk and
+group) finishes the sums.  No task ever holds more than about
+``target_rows`` values, whatever the skew of the data.  Mid-ranks (for rank
+correlation) and empirical CDFs (for the quantile scaler) use these sums.
+
+Exact quantiles need only a few ranks per column, so they avoid shuffling
+values at all: verified value brackets are narrowed with sketches until the
+few values left can be counted (``exact_quantiles``).
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.functions.missing import numeric_columns
 from tablewright.operators import binning, profile, ranks
 from tablewright.operators.clean import iqr_fences_table
 from tablewright.plans.sql_text import present, quote, union_all
-from tablewright.sources.tables import PARCEL_COLUMNS, SALE_COLUMNS, read_table
+from tablewright.sources.tables import PARCEL_COLUMNS, read_table
 
 PARCEL_NUMERIC = [n for n, t in PARCEL_COLUMNS if t.typeName() in ("long", "double")]
 PARCEL_TEXT = [n for n, t in PARCEL_COLUMNS if t.typeName() == "string"]
