@@ -274,3 +274,20 @@ def test_distinct_at_least_is_exact_near_threshold(spark):
     rows = [(float(i % 9), float(i % 10), float(i), None) for i in range(500)]
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     assert distinct_at_least(df, ["a", "b", "c", "d"], 10) == {"a": False, "b": True, "c": True, "d": False}
+
+
+def test_spearman_groups_by_missing_pattern(spark):
+    rng = np.random.default_rng(9)
+    n = 600
+    pdf = pd.DataFrame({"a": rng.integers(0, 6, n).astype(float), "b": rng.normal(size=n),
+                        "c": rng.integers(0, 40, n).astype(float), "d": rng.normal(size=n)})
+    pdf.loc[::5, ["c", "d"]] = np.nan      # c and d share their missing rows
+    pdf.loc[::7, "b"] = np.nan
+    df = spark.createDataFrame(pdf)
+    got = {(r.col_a, r.col_b): (r.n, r.rho) for r in explore.spearman_matrix(df, list(pdf.columns), 50).collect()}
+    want = pdf.corr(method="spearman")
+    for (x, y), (cnt, rho) in got.items():
+        assert rho == pytest.approx(want.loc[x, y], abs=1e-9)
+        assert cnt == int((pdf[x].notna() & pdf[y].notna()).sum())
+    const = spark.createDataFrame([(1.0, float(i)) for i in range(5)], "k double, v double")
+    assert explore.spearman_matrix(const, ["k", "v"]).first().rho is None
