@@ -118,3 +118,20 @@ def test_wide_table_cleaning_report_first_step(spark, root):
     want = {r.column: r.num_rows_missing for r in nulls_by_col(prop.latest_enriched_records(spark, root)).collect()}
     assert first == want
     assert rep.select("step_no").distinct().count() == 6
+
+
+def test_approximate_jobs_within_tolerance(spark, root):
+    from tablewright.plans import profiling
+
+    tables = {t: pd.read_parquet(f"{root}/{t}.parquet") for t in ("parcels", "parcel_sales")}
+    for r in profiling.approx_distinct_counts(spark, root).collect():
+        s = tables[r.table][r.column]
+        exact = (s.dropna() + 0.0).nunique() if s.dtype.kind == "f" else s.dropna().nunique()
+        assert (exact == 0 and r.n_distinct_est == 0) or abs(r.n_distinct_est - exact) <= 0.05 * exact
+    for r in profiling.approx_quartiles(spark, root).collect():
+        s = tables[r.table][r.column].dropna().astype(float).to_numpy()
+        if len(s) == 0:
+            assert r.q25 is None
+            continue
+        for p, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            assert (s < v).mean() <= p + 0.01 and (s <= v).mean() >= p - 0.01
