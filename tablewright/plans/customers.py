@@ -92,8 +92,9 @@ def prepare_customers(shoppers: DataFrame, seed: int = SEED, out_dir: str | None
     scaled = scaler.transform(labelled).select("customer_id", "split", *CUSTOMER_NUMERIC, "gender_Male")
     tables = {}
     if out_dir:
-        for s in ("train", "validate", "test"):
-            tables[s] = versioned.write_version(scaled.where(F.col("split") == s), f"{out_dir}/{s}")
+        # One write, one folder per set (split=train, split=validate, split=test).
+        sets = versioned.write_version(scaled, f"{out_dir}/sets", partition_by=["split"])
+        tables = {s: f"{sets}/split={s}" for s in ("train", "validate", "test")}
         fitted = [(c, *fences.bounds[c], *scaler.ranges[c]) for c in CUSTOMER_NUMERIC]
         versioned.write_version(shoppers.sparkSession.createDataFrame(
             fitted, "column string, q1 double, q3 double, lower_fence double, upper_fence double, "
@@ -107,8 +108,8 @@ def customer_prep(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame
     out = work_dir(spark, f"customer_prep/{_root_tag(root)}", fresh=True)
     save_table(report_as_long(summary_report(shoppers, ["customer_id"])), f"{out}/profile")
     prep = prepare_customers(shoppers, seed, out)
-    parts = [spark.read.parquet(p) for p in prep.tables.values()]
-    return reduce(DataFrame.unionByName, parts)
+    sets = prep.tables["train"].rsplit("/", 1)[0]
+    return spark.read.parquet(sets).select("customer_id", "split", *CUSTOMER_NUMERIC, "gender_Male")
 
 
 # ---------------------------------------------------------------- recipes

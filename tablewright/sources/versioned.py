@@ -82,6 +82,7 @@ def write_version(
     seq: int | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    partition_by: list[str] | None = None,
 ) -> str:
     """Write ``df`` as a new version folder and return its path.
 
@@ -93,6 +94,8 @@ def write_version(
         seq = next_seq(spark, root)
     folder = version_path(root, seq)
     writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(folder)
