@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.missing import present_value
 from tablewright.operators import ranks
@@ -131,24 +132,35 @@ def one_hot(
     """Indicator columns ``<col>_<level>`` (INT 0/1) for sorted present levels.
 
     The first level is dropped when ``drop_first``; a null gives all zeros.
-    Levels are fitted with one distinct pass and capped at ``max_levels``.
+    Levels of all columns are fitted in one distinct pass whose collected
+    size is bounded: more than ``max_levels`` levels in a column is an error.
     """
+    cols = list(cols)
+    if not cols:
+        return df
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column", "level")
+    found = long.where(F.col("level").isNotNull()).distinct().limit(max_levels * len(cols) + 1).collect()
+    if len(found) > max_levels * len(cols):
+        raise ValueError(f"more than {max_levels} levels in a column of {cols}")
+    levels: dict[str, list] = {c: [] for c in cols}
+    for r in found:
+        levels[r["column"]].append(r["level"])
     out = df
-    new_cols: list[str] = []
+    lower = {n.lower() for n in df.columns}
     for c in cols:
-        levels = [r[0] for r in df.select(c).where(F.col(c).isNotNull()).distinct().limit(max_levels + 1).collect()]
-        if len(levels) > max_levels:
+        numeric = isinstance(df.schema[c].dataType, T.NumericType)
+        lv = sorted(levels[c], key=float if numeric else None)
+        if len(lv) > max_levels:
             raise ValueError(f"{c} has more than {max_levels} levels")
-        levels.sort()
         if drop_first:
-            levels = levels[1:]
-        names = [f"{c}_{lv}" for lv in levels]
-        lower = {n.lower() for n in out.columns}
-        for lv, name in zip(levels, names):
+            lv = lv[1:]
+        names = [f"{c}_{v}" for v in lv]
+        for name in names:
             if name.lower() in lower:
                 raise ValueError(f"indicator name {name!r} collides with an existing column")
-        out = out.withColumns({name: F.col(c).eqNullSafe(F.lit(lv)).cast("int") for lv, name in zip(levels, names)})
-        new_cols.extend(names)
+            lower.add(name.lower())
+        out = out.withColumns({name: F.col(c).cast("string").eqNullSafe(F.lit(v)).cast("int")
+                               for v, name in zip(lv, names)})
     if not keep_source:
         out = out.drop(*cols)
     return out

@@ -291,3 +291,8 @@ def test_spearman_groups_by_missing_pattern(spark):
         assert cnt == int((pdf[x].notna() & pdf[y].notna()).sum())
     const = spark.createDataFrame([(1.0, float(i)) for i in range(5)], "k double, v double")
     assert explore.spearman_matrix(const, ["k", "v"]).first().rho is None
+
+
+def test_one_hot_orders_numeric_levels_by_value(spark):
+    df = spark.createDataFrame([(10,), (2,), (3,), (None,)], "c long")
+    assert scale.one_hot(df, ["c"]).columns == ["c_3", "c_10"]
