@@ -41,14 +41,26 @@ def validate_sales(sales: DataFrame, parcels: DataFrame) -> DataFrame:
 
 
 def sale_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Validate every sale; ok rows go to a clean table, the rest to quarantine."""
+    """Validate every sale; ok rows go to a clean table, the rest to quarantine.
+
+    One write partitioned by status: ``status=ok`` is the clean table and the
+    other status folders form the quarantine table, each row keeping its
+    status.  Readers of either table prune to their folders.
+    """
     checked = validate_sales(read_table(spark, root, "parcel_sales"), read_table(spark, root, "parcels"))
     out = work_dir(spark, f"sale_validation/{_root_tag(root)}", fresh=True)
-    stored = versioned.write_version(checked, f"{out}/checked")
-    checked = spark.read.parquet(stored)
-    versioned.write_version(checked.where(F.col("status") == "ok").drop("status"), f"{out}/clean")
-    versioned.write_version(checked.where(F.col("status") != "ok"), f"{out}/quarantine")
-    return checked
+    stored = versioned.write_version(checked, f"{out}/checked", partition_by=["status"])
+    return spark.read.parquet(stored).select(*SALE_FIELDS, "status", "n_copies")
+
+
+def clean_sales(spark: SparkSession, checked_folder: str) -> DataFrame:
+    """The clean table of a stored validation run."""
+    return spark.read.parquet(checked_folder).where(F.col("status") == "ok").drop("status")
+
+
+def quarantined_sales(spark: SparkSession, checked_folder: str) -> DataFrame:
+    """The quarantine table of a stored validation run, with each row's status."""
+    return spark.read.parquet(checked_folder).where(F.col("status") != "ok")
 
 
 def county_logerror_profile(spark: SparkSession, root: str) -> DataFrame:
