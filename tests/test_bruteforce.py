@@ -135,3 +135,32 @@ def test_approximate_jobs_within_tolerance(spark, root):
             continue
         for p, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
             assert (s < v).mean() <= p + 0.01 and (s <= v).mean() >= p - 0.01
+
+
+def test_bin_counts_sum_to_present_count(spark, root, parcels_pdf):
+    from tablewright.plans import profiling
+
+    hist = exploration.histogram(spark, root).collect()
+    for c in exploration.MAIN_COLUMNS:
+        assert sum(r["count"] for r in hist if r.column == c) == parcels_pdf[c].notna().sum()
+    shoppers = pd.read_parquet(f"{root}/shoppers.parquet")
+    binned = profiling.binned_counts(spark, root).collect()
+    for c in ("age", "annual_income", "spending_score"):
+        rows = [r for r in binned if r.column == c]
+        assert len(rows) == 10 and sum(r["count"] for r in rows) == shoppers[c].notna().sum()
+
+
+def test_holdout_rows_never_change_the_train_fit(spark, root):
+    from pyspark.sql import functions as F
+
+    from tablewright.operators import scale
+    from tablewright.sources.tables import read_table
+
+    df = read_table(spark, root, "shoppers").withColumn(
+        "split", F.when(F.pmod("customer_id", F.lit(10)) < 6, "train").otherwise("test"))
+    # Holdout values replaced by extreme made-up numbers.
+    altered = df.withColumn("age", F.when(F.col("split") == "test", F.lit(10_000)).otherwise(F.col("age")))
+    for cls in (scale.MinMaxScaler, scale.StandardScaler, scale.RobustScaler):
+        _, a = scale.fit_on_train(df, ["age"], cls)
+        _, b = scale.fit_on_train(altered, ["age"], cls)
+        assert a == b
