@@ -1,9 +1,10 @@
 """Projections, predicates and joins over wide tables.
 
 All joins here are equi-joins.  Small code lookups are broadcast only after
-their row count has been checked; everything else is left to the planner,
-whose sort-merge joins are split at run time by adaptive execution when one
-key holds a large share of the rows.
+their rows and bytes have been measured; larger sides are shuffle joins.
+Fact-to-dimension joins (``fact_join``) rely on adaptive execution to split
+the partition of a key holding a large share of the rows, and isolate such
+keys themselves when the session has that off.
 """
 
 from __future__ import annotations
