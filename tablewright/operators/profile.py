@@ -33,18 +33,21 @@ def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> tuple[in
     return row["_n"], {c: row[f"m{i}"] for i, c in enumerate(cols)}
 
 
-def column_info(df: DataFrame) -> DataFrame:
-    """One row per column: name, Spark SQL type, present values, table rows."""
-    n, miss = missing_counts(df)
+def column_info(df: DataFrame, counted: tuple[int, dict[str, int]] | None = None) -> DataFrame:
+    """One row per column: name, Spark SQL type, present values, table rows.
+
+    ``counted`` reuses the result of ``missing_counts`` when already taken.
+    """
+    n, miss = counted or missing_counts(df)
     rows = [(f.name, f.dataType.simpleString(), n - miss[f.name], n) for f in df.schema.fields]
     return _spark(df).createDataFrame(
         rows, "column string, data_type string, non_missing bigint, n_rows bigint"
     )
 
 
-def nulls_by_col(df: DataFrame) -> DataFrame:
+def nulls_by_col(df: DataFrame, counted: tuple[int, dict[str, int]] | None = None) -> DataFrame:
     """Missing cells per column and their share of the rows (0-100)."""
-    n, miss = missing_counts(df)
+    n, miss = counted or missing_counts(df)
     rows = [(c, miss[c], (100.0 * miss[c] / n) if n else None) for c in df.columns]
     return _spark(df).createDataFrame(
         rows, "column string, num_rows_missing bigint, percent_rows_missing double"

@@ -48,13 +48,14 @@ def summary_report(df: DataFrame, keys: list[str], head: int = 3, bins: int = 10
 
     num = [c for c in numeric_columns(df) if c not in keys]
     text = text_columns(df)
+    counted = profile.missing_counts(df)
     return {
         "head": df.orderBy(*keys).limit(head),
-        "column_info": profile.column_info(df),
+        "column_info": profile.column_info(df, counted),
         "describe": profile.describe_numeric(df, num),
         "value_counts": profile.value_frequencies(df, text) if text else None,
         "binned_counts": binning.histograms(df, num, bins, "right", lower_shift=True),
-        "nulls_by_col": profile.nulls_by_col(df),
+        "nulls_by_col": profile.nulls_by_col(df, counted),
         "nulls_by_row": profile.nulls_by_row(df, keys),
     }
 
