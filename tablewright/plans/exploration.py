@@ -161,3 +161,23 @@ FROM (SELECT rank() OVER (ORDER BY a) + (count(*) OVER (PARTITION BY a) - 1) / 2
 SPEARMAN_MATRIX_SQL = union_all([
     _spearman_sql(a, b) for i, a in enumerate(SPEARMAN_COLUMNS) for b in SPEARMAN_COLUMNS[i + 1:]
 ])
+
+
+def _univariate_sql(c: str, text: bool) -> str:
+    if text:
+        return (f"SELECT {quote(c)} AS \"column\", 'categorical' AS role, {c} AS item, "
+                f"CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper, count(*) AS count "
+                f"FROM parcels WHERE {c} IS NOT NULL GROUP BY {c}")
+    x = present(c)
+    is_cat = f"((SELECT count(DISTINCT {x}) FROM parcels) < 10)"
+    cat = (f"SELECT {quote(c)} AS \"column\", 'categorical' AS role, CAST(x AS VARCHAR) AS item, "
+           f"CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper, count(*) AS count "
+           f"FROM (SELECT {x} AS x FROM parcels) WHERE x IS NOT NULL AND {is_cat} GROUP BY x")
+    num = (f"SELECT \"column\", 'numeric' AS role, CAST(bin AS VARCHAR) AS item, lower, upper, count "
+           f"FROM ({_hist_sql(c)}) WHERE NOT {is_cat}")
+    return union_all([cat, num])
+
+
+UNIVARIATE_PROFILE_SQL = union_all([
+    _univariate_sql(c, c == "propertycountylandusecode") for c in PROFILE_COLUMNS
+])

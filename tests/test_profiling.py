@@ -28,6 +28,7 @@ CASES = [
     (E.target_mean_by_category, E.TARGET_MEAN_BY_CATEGORY_SQL),
     (E.scatter_summary, E.SCATTER_SUMMARY_SQL),
     (E.spearman_matrix, E.SPEARMAN_MATRIX_SQL),
+    (E.univariate_profile, E.UNIVARIATE_PROFILE_SQL),
 ]
 
 
