@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -26,7 +28,6 @@ PIECES = "doc_id {id}, piece int, start long, length long, tokens binary"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 _SPECIAL = re.compile("[\x1c-\x1fΣ]|<\\|")
-_TAIL = re.compile(r"(?<=[^\W_])([.,]+)(?=[ \n\t]|$)")
 
 
 class OpenBins:
@@ -85,48 +86,63 @@ def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndar
     return sequence, offset
 
 
+class ByteLetters(dict):
+    """Characters as a byte-level tokenizer's model spells their UTF-8 bytes, for ``str.translate``."""
+
+    def __init__(self) -> None:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.spell(chr(code))[0][0]
+        return self[code]
+
+
+class WordIds(dict):
+    """Token ids of words in lower case, worked out when first asked for."""
+
+    def __init__(self, tokenizer) -> None:
+        self.model, self.encode, self.letters = tokenizer.model.tokenize, tokenizer.encode, ByteLetters()
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in ",." and word[:-1].isalpha():
+            self[word] = found = self[word[:-1]] + self[word[-1]]
+            return found
+        if word.isalpha():
+            ids = [x.id for x in self.model(word if word.isascii() else word.translate(self.letters))]
+        else:
+            ids = self.encode(word, add_special_tokens=False).ids
+        self[word] = found = array("I", ids).tobytes()
+        return found
+
+
 class WordEncoder:
-    """Token ids of texts by a tokenizer that never joins words across white space.
+    """Token ids of texts by a byte-level tokenizer that ignores case and never joins words.
 
     Ids are kept per word, since words repeat.  Texts for which that could
     differ from encoding them whole (special tokens, unusual separators, letters
     whose lower case depends on their place) go to the tokenizer as they are.
     """
 
-    def __init__(self, definition: str, kept_words: int = 600_000) -> None:
+    def __init__(self, definition: str, kept_words: int = 800_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.kept_words = kept_words
-        self.words: dict[str, bytes] = {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def learn(self, words: list[str]) -> None:
-        plain, other = [], []
-        for word in words:
-            (plain if word.isascii() and word.isalpha() else other).append(word)
-        one = self.tokenizer.model.tokenize
-        for word in plain:
-            self.words[word] = array("I", [x.id for x in one(word)]).tobytes()
-        self.words.update(zip(other, self.whole(other), strict=True))
-
-    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
-        for text in texts:
-            low = text.lower()
-            if _SPECIAL.search(text) or not is_normalized("NFC", low):
-                yield self.whole([text])[0]
-                continue
-            words = _TAIL.sub(r" \1", low).split()
-            if len(self.words) > self.kept_words:
-                self.words.clear()
-            new = {x for x in words if x not in self.words}
-            if new:
-                self.learn(list(new))
-            yield b"".join(map(self.words.__getitem__, words))
+        self.words = WordIds(self.tokenizer)
+        gc.freeze()  # the table grows large without cycles; collections needn't walk it
+
+    def encode(self, text: str) -> bytes:
+        low = text.lower()
+        if _SPECIAL.search(text) or not is_normalized("NFC", low):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if len(self.words) > self.kept_words:
+            # Frequent words came first: the newer half goes.
+            for word in list(islice(reversed(self.words), self.kept_words // 2)):
+                del self.words[word]
+        return b"".join(map(self.words.__getitem__, low.split()))
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
@@ -142,8 +158,8 @@ def _cutter(definition, capacity: int) -> Callable[[Iterator[pd.DataFrame]], Ite
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part, rows = batch.iloc[first : first + 500], []
-                for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"].fillna("")), strict=True):
-                    ids += end
+                for doc_id, text in zip(part["doc_id"], part["text"].fillna(""), strict=True):
+                    ids = encoder.encode(text) + end
                     for piece, start in enumerate(range(0, len(ids), step)):
                         tokens = ids[start : start + step]
                         rows.append((doc_id, piece, start // 4, len(tokens) // 4, tokens))
