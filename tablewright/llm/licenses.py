@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from tablewright.llm.storage import read
 from tablewright.operators.relational import bounded_broadcast
 
-#: The usual statement of each licence.
+#: Usual statements of each licence.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted under the BSD License",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0 Creative Commons Attribution NonCommercial 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "BSD-3-Clause": [
+        "Released under the BSD License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    ],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"],
 }
 _STATEMENT = re.compile(r"(?i)licen[cs]ed?\b|\bpermission is hereby granted|\bredistribution and use")
 _END = re.compile(r"[<>\n]|[.!?](?=\s)")
@@ -34,11 +37,11 @@ REACH = 300
 class Templates:
     """TF-IDF vectors of licence templates."""
 
-    def __init__(self, templates: Mapping[str, str]) -> None:
-        terms = {name: Counter(_TERM.findall(text.lower())) for name, text in templates.items()}
-        held = Counter(t for found in terms.values() for t in found)
+    def __init__(self, templates: Mapping[str, Sequence[str]]) -> None:
+        terms = [(name, Counter(_TERM.findall(text.lower()))) for name, texts in templates.items() for text in texts]
+        held = Counter(t for _, found in terms for t in found)
         self.idf = {t: math.log(1 + len(terms) / n) for t, n in held.items()}
-        self.vectors = {name: self.vector(found) for name, found in terms.items()}
+        self.vectors = [(name, self.vector(found)) for name, found in terms]
 
     def vector(self, terms: Counter) -> dict[str, float]:
         weights = {t: n * self.idf[t] for t, n in terms.items() if t in self.idf}
@@ -48,7 +51,7 @@ class Templates:
     def nearest(self, statement: str) -> tuple[float, str | None]:
         """Cosine and name of the template nearest to a statement."""
         own = self.vector(Counter(_TERM.findall(statement.lower())))
-        scores = ((sum(w * vector.get(t, 0.0) for t, w in own.items()), name) for name, vector in self.vectors.items())
+        scores = ((sum(w * vector.get(t, 0.0) for t, w in own.items()), name) for name, vector in self.vectors)
         return max(scores, default=(0.0, None), key=lambda x: (x[0], x[1]))
 
 
@@ -63,7 +66,7 @@ def statements(text: str) -> set[str]:
     return found
 
 
-def scan_licenses(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.5) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = 0.5) -> DataFrame:
     """Find the licence of every file.
 
     ``files`` needs ``path``, with folders separated by ``/``, and ``text``.  A

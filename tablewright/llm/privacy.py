@@ -147,7 +147,8 @@ def learn_secrets(docs: DataFrame) -> np.ndarray | None:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [[*v, *f] for text in batch["text"].dropna() for _, _, v, f in candidates(text, well_formed(text))]
-            yield pd.DataFrame({"seen": found})
+            if found:
+                yield pd.DataFrame({"seen": found})
 
     seen = docs.select("text").mapInPandas(count, "seen array<int>").groupBy("seen").count().orderBy("seen").collect()
     if not seen:
