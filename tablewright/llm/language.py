@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import read
+from tablewright.llm.storage import read, text_batches
 
 UNKNOWN = "und"
 ORDERS = (1, 2, 3)
@@ -18,7 +18,7 @@ BUCKETS = 1 << 16
 #: Labelled documents from which the model is learnt.
 TRAIN_ROWS = 30_000
 #: Characters scored together; bounds the memory of the intermediate arrays.
-CHUNK = 1 << 19
+CHUNK = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -61,7 +61,7 @@ def train(labelled: DataFrame, most_rows: int = TRAIN_ROWS) -> tuple[list[str],
     is used.  Null texts and labels are left out.  Only sums per language and
     bucket leave the executors.
     """
-    labelled = labelled.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
+    labelled = text_batches(labelled).select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
     share = most_rows / max(1, labelled.count())
     if share < 1:
         labelled = labelled.where(F.pmod(F.xxhash64("text", F.lit("train")), F.lit(1 << 20)) < int(share * (1 << 20)))
@@ -110,7 +110,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
                     names[start + i], scores[start + i] = langs[best], 1 / np.exp(sums[i] - sums[i, best]).sum()
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    docs = docs.drop("lang_pred", "score")
+    docs = text_batches(docs).drop("lang_pred", "score")
     found = docs.select(F.struct(*docs.columns).alias("doc"), predict("text").alias("found"))
     return found.select("doc.*", "found.*")
 

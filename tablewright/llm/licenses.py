@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import read
+from tablewright.llm.storage import read, text_batches
 from tablewright.operators.relational import bounded_broadcast
 
 #: Usual statements of each licence.
@@ -89,7 +89,7 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEM
             out.append((name, score) if score >= least else (None, None))
         return pd.DataFrame(out, columns=["license", "score"])
 
-    files = files.drop("license", "score", "origin")
+    files = text_batches(files).drop("license", "score", "origin")
     rows = files.select(F.struct(*files.columns).alias("file"), F.col("path").alias("path"), own("text").alias("own"))
     folder = F.regexp_replace("path", "/[^/]*$", "")
     is_license = F.col("path").rlike(r"(?i)/(licen[cs]e|copying)(\.[^/]*)?$")

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import read
+from tablewright.llm.storage import read, text_batches
 
 #: Id that ends every document.
 END_ID = 1
@@ -125,7 +125,7 @@ class WordEncoder:
     whose lower case depends on their place) go to the tokenizer as they are.
     """
 
-    def __init__(self, definition: str, kept_words: int = 800_000) -> None:
+    def __init__(self, definition: str, kept_words: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -195,7 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -
         sequence, offset = best_fit(pieces["length"].to_numpy(), capacity)
         return pieces.assign(sequence_id=(key[0] << 40) + sequence, offset=offset)
 
-    pieces = docs.select("doc_id", "text").mapInPandas(_cutter(definition, capacity), PIECES.format(id=kind))
+    pieces = text_batches(docs).select("doc_id", "text").mapInPandas(_cutter(definition, capacity), PIECES.format(id=kind))
     part = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).alias("part")
     return pieces.select("*", part).groupBy("part").applyInPandas(pack, PACKED.format(id=kind))
 

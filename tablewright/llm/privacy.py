@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import read
+from tablewright.llm.storage import read, text_batches
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 Span = tuple[int, int, int]
@@ -150,7 +150,7 @@ def learn_secrets(docs: DataFrame) -> np.ndarray | None:
             if found:
                 yield pd.DataFrame({"seen": found})
 
-    seen = docs.select("text").mapInPandas(count, "seen array<int>").groupBy("seen").count().orderBy("seen").collect()
+    seen = text_batches(docs).select("text").mapInPandas(count, "seen array<int>").groupBy("seen").count().orderBy("seen").collect()
     if not seen:
         return None
     rows, counts = np.array([r["seen"] for r in seen]), np.array([r["count"] for r in seen], dtype=float)
@@ -180,7 +180,7 @@ def find_private(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     def find(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in all_spans(x or "", weights)] for x in texts], dtype=object)
 
-    return docs.withColumn("private", find("text"))
+    return text_batches(docs).withColumn("private", find("text"))
 
 
 def redact(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
@@ -201,7 +201,7 @@ def redact(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
             out.append("".join([*parts, text[end:]]) if parts else text)
         return pd.Series(out, dtype=object)
 
-    return docs.withColumn("text", clean("text"))
+    return text_batches(docs).withColumn("text", clean("text"))
 
 
 def private_data(spark: SparkSession, root: str) -> DataFrame:

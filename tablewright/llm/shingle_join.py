@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.llm.components import components
-from tablewright.llm.storage import read, saved
+from tablewright.llm.storage import read, saved, text_batches
 from tablewright.llm.textvec import chunks, shingles, word_hashes
 from tablewright.operators.relational import bounded_broadcast
 
@@ -162,7 +162,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     one run.  Null texts and texts without words join nothing.
     """
     node = F.xxhash64("text").alias("node")
-    signed = docs.select("doc_id", node, _signature("text").alias("signature"))
+    signed = text_batches(docs).select("doc_id", node, _signature("text").alias("signature"))
     classes = signed.where("signature is not null").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature"))
     classes = saved(classes, "signatures")

@@ -21,3 +21,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, f"llm/{name}", fresh=True)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """The same table, with fewer rows sent to Python at once.
+
+    Arrow's default of 10,000 rows a batch ignores how long texts are.  A limit
+    that the session sets itself is kept.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if conf.get(name) == "10000":
+        conf.set(name, str(rows))
+    return docs

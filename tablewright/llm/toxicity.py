@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import read, saved
+from tablewright.llm.storage import read, saved, text_batches
 
 #: Labelled rows that serve as examples, and word stems they are compared by.
 EXAMPLES = 20_000
@@ -112,7 +112,7 @@ def learn(labelled: DataFrame, most_rows: int = EXAMPLES) -> tuple[list[str], Ex
     A stem is chosen if toxic texts hold it far more often than chance allows.
     Rows with null text or label are left out.
     """
-    rows = labelled.where("text is not null and toxic is not null")
+    rows = text_batches(labelled).where("text is not null and toxic is not null")
     rows = rows.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic"))
     share = most_rows / max(1, rows.count())
     if share < 1:
@@ -169,7 +169,7 @@ def rate(docs: DataFrame, model: tuple[list[str], ExampleIndex]) -> DataFrame:
                 found.append(known[own])
             yield pd.DataFrame(found, columns=["score", "evidence"])
 
-    docs = docs.drop("score", "evidence")
+    docs = text_batches(docs).drop("score", "evidence")
     rated = docs.select(F.struct(*docs.columns).alias("doc"), score("text").alias("found"))
     return rated.select("doc.*", "found.*")
 
