@@ -125,7 +125,7 @@ class WordEncoder:
     whose lower case depends on their place) go to the tokenizer as they are.
     """
 
-    def __init__(self, definition: str, kept_words: int = 500_000) -> None:
+    def __init__(self, definition: str, kept_words: int = 400_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
