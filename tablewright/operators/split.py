@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import namedtuple
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,16 @@ Splits = namedtuple("Splits", ["train", "validate", "test"])
 BUCKET_ROWS = 50_000
 
 
+def _kept(held_out: float, n: int) -> int:
+    """Rows of ``n`` that stay when a share is held out, by the share as written in decimals."""
+    return math.floor((1 - Fraction(str(held_out))) * n)
+
+
 def stage_sizes(n: int, test: float = 0.2, validate: float = 0.3) -> tuple[int, int, int]:
     """(train, validate, test) row counts for ``n`` rows."""
-    n_test = n - math.floor((1 - test) * n)
+    n_test = n - _kept(test, n)
     m = n - n_test
-    n_val = m - math.floor((1 - validate) * m)
+    n_val = m - _kept(validate, m)
     return m - n_val, n_val, n_test
 
 
@@ -39,7 +45,7 @@ def _largest_remainder(total: int, weights: dict, order: Sequence) -> dict:
     wsum = sum(weights.values())
     if wsum == 0:
         return {k: 0 for k in weights}
-    exact = {k: total * weights[k] / wsum for k in weights}
+    exact = {k: Fraction(total * weights[k], wsum) for k in weights}
     base = {k: math.floor(exact[k]) for k in weights}
     rest = total - sum(base.values())
     ranked = sorted(order, key=lambda k: (-(exact[k] - base[k]), order.index(k)))
@@ -59,7 +65,7 @@ def stratified_sizes(class_counts: dict, test: float = 0.2, validate: float = 0.
     tests = _largest_remainder(n_test, class_counts, order)
     remain = {k: class_counts[k] - tests[k] for k in class_counts}
     m = n - n_test
-    n_val = m - math.floor((1 - validate) * m)
+    n_val = m - _kept(validate, m)
     vals = _largest_remainder(n_val, remain, order)
     return {k: (remain[k] - vals[k], vals[k], tests[k]) for k in class_counts}
 
@@ -120,13 +126,14 @@ def assign_split(
                 straddle.append((g, b, offset, cuts[0], cuts[1]))
             offset += c
     gtype = base.schema[grp].dataType.simpleString()
-    whole_df = spark.createDataFrame(whole, f"{grp} {gtype}, _b long, {out} string")
-    cut_df = spark.createDataFrame(straddle, f"{grp} {gtype}, _b long, _off long, _c1 long, _c2 long")
+    whole_df = spark.createDataFrame(whole, f"_g {gtype}, _wb long, {out} string")
+    cut_df = spark.createDataFrame(straddle, f"_g {gtype}, _wb long, _off long, _c1 long, _c2 long")
     cols = df.columns
-    labelled = base.join(F.broadcast(whole_df), [grp, "_b"], "inner").select(*cols, out)
+    same = F.col(grp).eqNullSafe(F.col("_g")) & (F.col("_b") == F.col("_wb"))  # null is a class like others
+    labelled = base.join(F.broadcast(whole_df), same, "inner").select(*cols, out)
     if straddle:
         w = Window.partitionBy(grp, "_b").orderBy("_h", *keys)
-        ranked = base.join(F.broadcast(cut_df), [grp, "_b"], "inner").withColumn(
+        ranked = base.join(F.broadcast(cut_df), same, "inner").withColumn(
             "_r", F.col("_off") + F.row_number().over(w) - 1)
         label = F.when(F.col("_r") < F.col("_c1"), "train").when(F.col("_r") < F.col("_c2"), "validate") \
             .otherwise("test")

@@ -110,7 +110,8 @@ def customer_prep(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame
     save_table(report_as_long(summary_report(shoppers, ["customer_id"])), f"{out}/profile")
     prep = prepare_customers(shoppers, seed, out)
     sets = prep.tables["train"].rsplit("/", 1)[0]
-    return spark.read.parquet(sets).select("customer_id", "split", *CUSTOMER_NUMERIC, "gender_Male")
+    # With the schema given, a flow that keeps no row reads back as an empty table.
+    return spark.read.schema(prep.rows.schema).parquet(sets).select("customer_id", "split", *CUSTOMER_NUMERIC, "gender_Male")
 
 
 # ---------------------------------------------------------------- recipes
@@ -118,20 +119,26 @@ def customer_prep(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame
 
 def recode_encode_prep(df: DataFrame, drop: list[str], recode_cols: list[str], blank_number_cols: list[str],
                        encode_cols: list[str]) -> DataFrame:
-    """Churn recipe: drop redundant columns, recode Yes/No cells to 1/0, turn
-    blank numeric text into 0.0, and one-hot categories keeping the sources."""
-    from tablewright.functions.scalars import blank_to_number
+    """Churn recipe: drop redundant columns, recode Yes/No cells to '1'/'0'
+    and leave other cells as they are, turn blank numeric text into 0.0, and one-hot categories keeping the sources."""
+    from tablewright.functions.scalars import blank_to_number, recode_values
     from tablewright.operators.relational import drop_columns
 
     out = drop_columns(df, drop)
-    zero = [k for k, v in YES_NO_CODES.items() if v == 0]
-    out = out.withColumns({
-        c: F.when(F.col(c) == "Yes", F.lit(1)).when(F.col(c).isin(zero), F.lit(0)) for c in recode_cols
-    })
+    out = out.withColumns({c: recode_values(F.col(c), YES_NO_CODES) for c in recode_cols})
     out = out.withColumns({c: blank_to_number(F.col(c)) for c in blank_number_cols})
     return scale.one_hot(out, encode_cols, drop_first=True, keep_source=True)
 
 
+def subscriber_recoded_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers with the yes/no answers in every text column recoded to '1' and '0'."""
+    from tablewright.functions.scalars import recode_values
+
+    subs = read_table(spark, root, "subscribers")
+    text = [c for c, kind in subs.dtypes if kind == "string" and c != "customer_id"]
+    return subs.withColumns({c: recode_values(F.col(c), YES_NO_CODES) for c in text})
+
+
 def subscriber_recode_encode_prep(spark: SparkSession, root: str) -> DataFrame:
     """The churn recipe applied to the subscriber table."""
     subs = read_table(spark, root, "subscribers")

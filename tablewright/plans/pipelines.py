@@ -143,24 +143,25 @@ def impute_encode_prep(df: DataFrame, drop: Sequence[str], impute: Sequence[str]
     return scale.one_hot(out, encode, drop_first=True, keep_source=False)
 
 
-def rename_encode_prep(df: DataFrame, renames: dict[str, str], encode: Sequence[str],
-                       keep: Sequence[str] = ()) -> DataFrame:
-    """Drop id columns (except ``keep``), rename, one-hot keeping the sources."""
-    out = rel.drop_id_columns(df, keep=keep).withColumnsRenamed(renames)
+def rename_encode_prep(df: DataFrame, drop: Sequence[str], renames: dict[str, str],
+                       encode: Sequence[str]) -> DataFrame:
+    """Drop the id columns named, rename, one-hot keeping the sources."""
+    out = rel.rename_columns(rel.drop_columns(df, list(drop)), renames)
     return scale.one_hot(out, encode, drop_first=True, keep_source=True)
 
 
-def shopper_impute_encode_prep(spark: SparkSession, root: str) -> DataFrame:
-    """The impute-and-encode recipe on shoppers: mean age and income, gender indicators."""
-    shoppers = read_table(spark, root, "shoppers")
-    return impute_encode_prep(shoppers, [], ["age", "annual_income"], ["gender"])
+def passenger_impute_encode_prep(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers with missing ages filled by the mean and indicators for sex and town.
+
+    The id, the class, the mostly missing deck and ``embarked``, which repeats the town, are dropped.
+    """
+    return impute_encode_prep(read_table(spark, root, "passengers"), ["passenger_id", "embarked", "class", "deck"], ["age"], ["sex", "embark_town"])
 
 
-def subscriber_rename_encode_prep(spark: SparkSession, root: str) -> DataFrame:
-    """The rename-and-encode recipe on subscribers: id codes dropped (the
-    customer key kept), contract_type renamed to contract and encoded."""
-    subs = read_table(spark, root, "subscribers")
-    return rename_encode_prep(subs, {"contract_type": "contract"}, ["contract"], keep=["customer_id"])
+def flower_rename_encode_prep(spark: SparkSession, root: str) -> DataFrame:
+    """Flower measurements without ids, the species renamed and encoded."""
+    flowers = read_table(spark, root, "flowers")
+    return rename_encode_prep(flowers, ["species_id", "measurement_id"], {"species_name": "species"}, ["species"])
 
 
 def wide_table_cleaning_report(spark: SparkSession, root: str) -> DataFrame:

@@ -68,6 +68,17 @@ SUBSCRIBER_COLUMNS = [
 ]
 
 
+PASSENGER_COLUMNS = [
+    ("passenger_id", L), ("sex", S), ("age", D), ("party_size", L), ("fare", D),
+    ("embark_town", S), ("embarked", S), ("class", S), ("deck", S),
+]
+
+FLOWER_COLUMNS = [
+    ("measurement_id", L), ("species_id", L), ("species_name", S), ("sepal_length", D),
+    ("sepal_width", D), ("petal_length", D), ("petal_width", D),
+]
+
+
 def struct(columns: list[tuple[str, T.DataType]]) -> T.StructType:
     """A nullable StructType from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in columns])
@@ -79,6 +90,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "parcel_list": struct(PARCEL_LIST_COLUMNS),
     "shoppers": struct(SHOPPER_COLUMNS),
     "subscribers": struct(SUBSCRIBER_COLUMNS),
+    "passengers": struct(PASSENGER_COLUMNS),
+    "flowers": struct(FLOWER_COLUMNS),
 }
 for _table, _key, _desc in LOOKUPS:
     SCHEMAS[_table] = struct([(_key, L), (_desc, S)])
