@@ -43,9 +43,8 @@ class TermFinder:
 class ExampleIndex:
     """Inverted index over TF-IDF vectors of examples, with each term's greatest weight per block.
 
-    A query first adds up what every block of examples could reach at most, then
-    scores blocks from the most promising on, and stops when no other block can
-    hold a nearer example.  The nearest examples are exact.
+    A query first adds up what every block of examples could reach at most, scores the
+    most promising blocks, and then only those that can still hold a nearer example.  The nearest examples are exact.
     """
 
     def __init__(self, examples: list[tuple[tuple[int, ...], int, str]], idf: np.ndarray) -> None:
@@ -67,34 +66,32 @@ class ExampleIndex:
         for t, found in postings.items():
             at, weight = np.array([x[0] for x in found]), np.array([x[1] for x in found])
             block, first = np.unique(at // BLOCK, return_index=True)
-            self.postings[t] = at, weight, block, np.append(first, len(at)), np.maximum.reduceat(weight, first)
+            self.postings[t] = at, weight, block, np.maximum.reduceat(weight, first)
 
     def nearest(self, terms: tuple[int, ...], count: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples that share a term, nearest first."""
         weights = self.idf[list(terms)]
         query = [(self.postings[t], w) for t, w in zip(terms, weights / np.linalg.norm(weights), strict=True) if t in self.postings]
+        if not query:
+            return np.zeros(0, np.int64), np.zeros(0)
         most = np.zeros(self.blocks)
-        for (_, _, block, _, peak), w in query:
+        for (_, _, block, peak), w in query:
             most[block] += w * peak
-        order = np.argsort(-most, kind="stable")
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for start in range(0, len(order), 4):
-            group = [b for b in order[start : start + 4] if most[b] > 0]
-            if not group or (len(best) == count and cosine[-1] >= most[group[0]]):
-                break
-            scores = np.zeros((len(group), BLOCK))
-            for (at, weight, block, first, _), w in query:
-                for row, b in enumerate(group):
-                    i = np.searchsorted(block, b)
-                    if i < len(block) and block[i] == b:
-                        own = slice(first[i], first[i + 1])
-                        scores[row, at[own] % BLOCK] += w * weight[own]
-            row, column = np.nonzero(scores)
-            best = np.concatenate((best, np.array(group)[row] * BLOCK + column))
-            cosine = np.concatenate((cosine, scores[row, column]))
-            keep = np.lexsort((best, -cosine))[:count]
-            best, cosine = best[keep], cosine[keep]
-        return best, cosine
+        at = np.concatenate([x[0] for x, _ in query])
+        gain = np.concatenate([x[1] * w for x, w in query])
+
+        def cosines(chosen: np.ndarray) -> np.ndarray:
+            own = chosen[at // BLOCK]
+            return np.bincount(at[own], gain[own], self.blocks * BLOCK)
+
+        # The most promising blocks set the mark; only blocks that can reach it are scored.
+        promising = np.zeros(self.blocks, dtype=bool)
+        promising[np.argsort(-most)[:4]] = True
+        mark = np.sort(cosines(promising))[-count]
+        scores = cosines(most >= mark - 1e-9)
+        best = np.flatnonzero(scores >= max(mark - 1e-9, 1e-12))
+        best = best[np.lexsort((best, -scores[best]))[:count]]
+        return best, scores[best]
 
     def score(self, terms: tuple[int, ...]) -> tuple[float, list[str]]:
         """Chance of being toxic by votes weighted with squared cosine, and the ids of the three nearest examples."""
