@@ -34,7 +34,7 @@ class TermFinder:
         words = set(_WORD.findall(text.lower()))
         if len(self.words) > 500_000:
             self.words.clear()
-        for word in words - self.words.keys():
+        for word in [x for x in words if x not in self.words]:
             stems = {word[:n] for n in STEMS if len(word) >= n}
             self.words[word] = tuple(self.terms[x] for x in stems if x in self.terms)
         return tuple(sorted({t for w in words for t in self.words[w]}))
