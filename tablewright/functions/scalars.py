@@ -25,9 +25,28 @@ def years_since(col: Column, as_of_year: int) -> Column:
     return (F.lit(float(as_of_year)) - col.cast("double"))
 
 
-def blank_to_number(col: Column, blank_value: float = 0.0) -> Column:
-    """Text to DOUBLE, with blank text (only spaces) becoming ``blank_value``."""
-    return F.when(F.trim(col) == "", F.lit(blank_value)).otherwise(col.try_cast("double"))
+def checked_cast(col: Column, to: str, invalid: str = "error") -> Column:
+    """``col`` cast to ``to``; nulls stay null.
+
+    A value with no counterpart in ``to`` fails the job, or becomes null with
+    ``invalid="null"``.
+    """
+    if invalid not in ("error", "null"):
+        raise ValueError(f"invalid must be 'error' or 'null', not {invalid!r}")
+    value = col.try_cast(to)
+    if invalid == "null":
+        return value
+    failure = F.raise_error(F.concat(F.lit(f"cannot cast to {to}: "), col.cast("string")))
+    return F.when(col.isNotNull() & value.isNull(), failure).otherwise(value)
+
+
+def blank_to_number(col: Column, blank_value: float = 0.0, invalid: str = "error") -> Column:
+    """Text to DOUBLE, with blank text (only spaces) becoming ``blank_value``.
+
+    Other text that is no number fails the job, or becomes null with ``invalid="null"``.
+    """
+    number = F.when(F.trim(col) != "", col)
+    return F.when(F.trim(col) == "", F.lit(blank_value)).otherwise(checked_cast(number, "double", invalid))
 
 
 def recode_values(col: Column, mapping: Mapping[str, int]) -> Column:

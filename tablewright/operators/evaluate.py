@@ -64,6 +64,11 @@ def residuals(df: DataFrame, keys, y: str = "y", yhat: str = "yhat") -> DataFram
     return df.select(*keys, F.col(yhat), (F.col(y) - F.col(yhat)).alias("residual"))
 
 
+def prediction_series(df: DataFrame, keys, x: str, y: str = "y", yhat: str = "yhat") -> DataFrame:
+    """Actual and predicted value of every row against ``x``, keyed by ``keys``: the points of a prediction plot."""
+    return df.select(*keys, x, y, yhat)
+
+
 def split_scores(df: DataFrame, split: str, y: str, yhat: str) -> DataFrame:
     """Model and own-mean baseline errors per set, one grouped pass."""
     g = df.groupBy(split).agg(

@@ -150,10 +150,10 @@ def midranks(counts: DataFrame, group: Sequence[str], value: str = "value", weig
 
 
 # Grid of sketch points per bracket round, sketch accuracy, and the number of
-# rows a bracket may hold before its values are gathered for exact selection.
+# values that all brackets together may gather in one pass for exact selection.
 GRID = 1000
 SKETCH_ACCURACY = 10_000
-GATHER_ROWS = 50_000
+GATHER_ROWS = 100_000
 
 
 def _grid_probs() -> list[float]:
@@ -187,8 +187,8 @@ def exact_quantiles(
     pass counts and sketches every column; every later pass scans the data
     once, counting the values below each bracket and sketching those inside
     it, so only fixed-size sketches are shuffled, never the values.  A pass
-    shrinks a bracket about a thousandfold; once a bracket holds at most
-    ``GATHER_ROWS`` distinct values, they are counted and the exact value at
+    shrinks a bracket about a thousandfold; once a bracket holds its share of
+    ``GATHER_ROWS`` values or fewer, they are counted and the exact value at
     the rank is chosen.  Brackets are always checked against true counts, so
     a sketch that misses costs another pass, never a wrong result.
     """
@@ -228,76 +228,88 @@ def exact_quantiles(
 def _locate(spark, long: DataFrame, targets: dict, totals: dict) -> dict[tuple[str, int], float]:
     """Value at each (column, rank) target, narrowing brackets until small.
 
-    A target is (lo, hi, expected rows).  Brackets expected to be small are
-    gathered at once: values below the bracket are counted and values inside
-    are counted per value, which both verifies the bracket and selects the
-    exact value.  Larger brackets are first counted with plain (code
-    generated) aggregates; only the rows inside them are then sketched.
+    A target is (lo, hi, expected values between them).  Neighbouring ranks
+    mostly share a bracket, which is then scanned once for both.  Small brackets
+    are gathered: values below are counted and values inside are counted per
+    value, which both verifies the bracket and selects the exact value.  Larger
+    ones are first counted; a rank that falls on ``lo`` or ``hi`` is found, and
+    only the values strictly between them are sketched.  So every pass shrinks a
+    bracket, however often its end values occur, and one pass never gathers
+    much more than ``GATHER_ROWS`` values in all.
     """
     found: dict[tuple[str, int], float] = {}
     active = dict(targets)
+    v, lo_col, hi_col = F.col("value"), F.col("lo"), F.col("hi")
+    below = lo_col.isNotNull() & (v < lo_col)
+    above = hi_col.isNotNull() & (v > hi_col)
+    on_lo = lo_col.isNotNull() & (v == lo_col)
+    on_hi = hi_col.isNotNull() & (v == hi_col) & ~on_lo
+    between = ~(below | above | on_lo | on_hi)
     while active:
-        keys = list(active)
-        rows = [(i, c, r, active[(c, r)][0], active[(c, r)][1]) for i, (c, r) in enumerate(keys)]
-        bounds = spark.createDataFrame(rows, "tid int, column string, r long, lo double, hi double")
+        shared: dict[tuple, list[int]] = {}
+        expected: dict[tuple, int] = {}
+        for (c, r), (lo, hi, rows) in active.items():
+            shared.setdefault((c, lo, hi), []).append(r)
+            expected[c, lo, hi] = min(rows, expected.get((c, lo, hi), rows))
+        brackets = list(shared)
+        room = max(1, GATHER_ROWS // len(brackets))
+        bounds = spark.createDataFrame([(i, *b) for i, b in enumerate(brackets)], "tid int, column string, lo double, hi double")
         scanned = long.join(F.broadcast(bounds), "column")
-        v = F.col("value")
-        below_lo = F.col("lo").isNotNull() & (v < F.col("lo"))
-        inside = (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
-        nxt: dict = {}
-        small = [i for i, k in enumerate(keys) if active[k][2] <= GATHER_ROWS]
-        large = [i for i, k in enumerate(keys) if active[k][2] > GATHER_ROWS]
+        small = [i for i, b in enumerate(brackets) if expected[b] <= room]
+        large = [i for i, b in enumerate(brackets) if expected[b] > room]
+        active = {}
         if small:
-            counts: dict[int, list] = {}
-            picked = scanned.where(F.col("tid").isin(small) & (inside | below_lo))
-            for r in picked.groupBy("tid", F.when(inside, v).alias("v")).agg(
-                    F.count(F.lit(1)).alias("w")).collect():
-                counts.setdefault(r["tid"], []).append((r["v"], r["w"]))
+            counts: dict[int, list] = {i: [] for i in small}
+            picked = scanned.where(F.col("tid").isin(small) & ~above)
+            for row in picked.groupBy("tid", F.when(~below, v).alias("v")).agg(F.count(F.lit(1)).alias("w")).collect():
+                counts[row["tid"]].append((row["v"], row["w"]))
             for i in small:
-                key = keys[i]
-                pairs = counts.get(i, [])
-                seen = sum(w for val, w in pairs if val is None)
-                for val, w in sorted((p for p in pairs if p[0] is not None), key=lambda t: t[0]):
-                    if seen + w > key[1]:
-                        found[key] = val
-                        break
-                    seen += w
-                else:
-                    # The bracket missed the rank: widen to the whole column.
-                    nxt[key] = (None, None, totals[key[0]])
+                c, lo, hi = brackets[i]
+                before = sum(w for value, w in counts[i] if value is None)
+                inside = sorted(x for x in counts[i] if x[0] is not None)
+                ends = before + np.cumsum([w for _, w in inside], dtype=np.int64)
+                for r in shared[brackets[i]]:
+                    at = int(np.searchsorted(ends, r, side="right"))
+                    if r < before:
+                        active[c, r] = (None, lo, totals[c])
+                    elif at == len(inside):
+                        active[c, r] = (hi, None, totals[c])
+                    else:
+                        found[c, r] = inside[at][0]
         if large:
-            sized = {r["tid"]: r for r in scanned.where(F.col("tid").isin(large)).groupBy("tid").agg(
-                F.count_if(below_lo).alias("below"), F.count_if(inside).alias("inside")).collect()}
-            refine = []
+            sized = {row["tid"]: row for row in scanned.where(F.col("tid").isin(large)).groupBy("tid").agg(
+                *[F.count_if(x).alias(n) for n, x in (("below", below), ("lo", on_lo), ("between", between), ("hi", on_hi))]).collect()}
+            refine: dict[int, list[int]] = {}
             for i in large:
-                key = keys[i]
-                lo, hi, _ = active[key]
-                st = sized.get(i)
-                below, inside_n = (st["below"], st["inside"]) if st else (0, 0)
-                if not (below <= key[1] < below + inside_n):
-                    nxt[key] = (None, None, totals[key[0]])
-                elif lo is not None and lo == hi:
-                    found[key] = lo
-                elif inside_n <= GATHER_ROWS:
-                    nxt[key] = (lo, hi, inside_n)
-                else:
-                    refine.append((i, below, inside_n))
+                c, lo, hi = brackets[i]
+                ends = np.cumsum([sized[i][n] for n in ("below", "lo", "between", "hi")])
+                for r in shared[brackets[i]]:
+                    if r < ends[0]:
+                        active[c, r] = (None, lo, totals[c])
+                    elif r < ends[1]:
+                        found[c, r] = lo
+                    elif r >= ends[3]:
+                        active[c, r] = (hi, None, totals[c])
+                    elif r >= ends[2]:
+                        found[c, r] = hi
+                    elif sized[i]["between"] <= room:
+                        active[c, r] = (lo, hi, sized[i]["between"])
+                    else:
+                        refine.setdefault(i, []).append(r)
             if refine:
-                ids = [i for i, _, _ in refine]
-                sketches = {r["tid"]: r for r in scanned.where(F.col("tid").isin(ids) & inside).groupBy("tid").agg(
+                sketches = scanned.where(F.col("tid").isin(list(refine)) & between).groupBy("tid").agg(
                     F.approx_count_distinct(v, 0.05).alias("k"),
-                    F.percentile_approx(v, _grid_probs(), SKETCH_ACCURACY).alias("g")).collect()}
-                for i, below, inside_n in refine:
-                    key = keys[i]
-                    lo, hi, _ = active[key]
-                    sk = sketches[i]
-                    if sk["k"] <= GATHER_ROWS:
-                        nxt[key] = (lo, hi, 0)
-                        continue
-                    nlo, nhi, expected = _bracket(list(sk["g"]), key[1] - below, inside_n)
-                    new = (nlo if nlo is not None else lo, nhi if nhi is not None else hi)
-                    nxt[key] = (*new, expected) if new != (lo, hi) else (lo, hi, 0)
-        active = nxt
+                    F.percentile_approx(v, _grid_probs(), SKETCH_ACCURACY).alias("g")).collect()
+                for sketch in sketches:
+                    i = sketch["tid"]
+                    c, lo, hi = brackets[i]
+                    for r in refine[i]:
+                        if sketch["k"] <= room:
+                            active[c, r] = (lo, hi, 0)
+                            continue
+                        rank = r - sized[i]["below"] - sized[i]["lo"]
+                        new_lo, new_hi, rows = _bracket(list(sketch["g"]), rank, sized[i]["between"])
+                        active[c, r] = (lo if new_lo is None else new_lo, hi if new_hi is None else new_hi, rows)
     return found
 
 

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.missing import is_missing, numeric_columns
+from tablewright.functions.missing import is_missing, numeric_columns, present_value
+from tablewright.functions.scalars import checked_cast
+from tablewright.session import shared_root
 
 # Largest lookup, in rows and in measured bytes, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -52,13 +54,14 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(mapping))
 
 
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns to Spark SQL types (integers truncate; nulls stay null).
+def cast_columns(df: DataFrame, types: dict[str, str], invalid: str = "error") -> DataFrame:
+    """Cast columns to Spark SQL types (integers truncate; missing values become null).
 
-    Text that does not parse becomes null instead of failing the job.
+    A value that does not fit its new type fails the job, or becomes null with
+    ``invalid="null"``.
     """
     check_columns(df, types)
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+    return df.withColumns({c: checked_cast(present_value(df, c), t, invalid) for c, t in types.items()})
 
 
 def sort_rows(df: DataFrame, by: Sequence[str], keys: Sequence[str] = (), ascending: bool = False) -> DataFrame:
@@ -225,14 +228,12 @@ def latest_per_key(
 
 # A key with more fact rows than this is joined on its own, without a shuffle.
 HOT_KEY_ROWS = 2_000_000
-# At most this many hot keys are isolated (each holds >= HOT_KEY_ROWS rows).
-MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Keys holding at least ``min_rows`` fact rows (one combining aggregate)."""
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return [r[key] for r in counts.where(F.col("_n") >= min_rows).limit(limit).collect()]
+    return counts.where(F.col("_n") >= min_rows).select(key)
 
 
 def adaptive_skew_join_on(spark) -> bool:
@@ -259,18 +260,22 @@ def fact_join(
     fact rows are found with one combining aggregate and their rows are
     joined to their few dimension rows through a broadcast, so a key holding
     a large share of the table is spread over all map tasks instead of one
-    reducer; all other rows take the ordinary shuffle join.  Output columns
-    are those of ``fact.join(dim, key, how)``.
+    reducer; all other rows take the ordinary shuffle join.  So do all rows if
+    the hot keys or their dimension rows are too many to broadcast.  Output
+    columns are those of ``fact.join(dim, key, how)``.
     """
     if isolate is None:
         isolate = not adaptive_skew_join_on(fact.sparkSession)
     if not isolate:
         return fact.join(dim, key, how)
-    hot = hot_keys(fact, key, min_rows)
-    if not hot:
+    shared_root(fact.sparkSession)
+    hot = hot_keys(fact, key, min_rows).checkpoint()
+    if hot.isEmpty():
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    cold_fact = fact.where(~is_hot | F.col(key).isNull())
-    cold_part = cold_fact.join(dim.where(~is_hot), key, how)
+    hot_dim = dim.join(hot, key, "left_semi")
+    few_keys, few_rows = bounded_broadcast([hot, hot_dim])
+    if few_keys is hot or few_rows is hot_dim:
+        return fact.join(dim, key, how)
+    hot_part = fact.join(few_keys, key, "left_semi").join(few_rows, key, how)
+    cold_part = fact.join(few_keys, key, "left_anti").join(dim.join(few_keys, key, "left_anti"), key, how)
     return hot_part.unionByName(cold_part)

@@ -7,7 +7,7 @@ pass through; a zero spread divides by 1.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -127,31 +127,28 @@ def one_hot(
     cols: Sequence[str],
     drop_first: bool = True,
     keep_source: bool = False,
-    max_levels: int = 1000,
+    levels: Mapping[str, Sequence] | None = None,
 ) -> DataFrame:
     """Indicator columns ``<col>_<level>`` (INT 0/1) for sorted present levels.
 
     The first level is dropped when ``drop_first``; a null gives all zeros.
-    Levels of all columns are fitted in one distinct pass whose collected
-    size is bounded: more than ``max_levels`` levels in a column is an error.
+    Levels that ``levels`` does not name for a column are found in one distinct
+    pass over all such columns; what it returns is as large as the result is wide.
     """
     cols = list(cols)
     if not cols:
         return df
-    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column", "level")
-    found = long.where(F.col("level").isNotNull()).distinct().limit(max_levels * len(cols) + 1).collect()
-    if len(found) > max_levels * len(cols):
-        raise ValueError(f"more than {max_levels} levels in a column of {cols}")
-    levels: dict[str, list] = {c: [] for c in cols}
-    for r in found:
-        levels[r["column"]].append(r["level"])
+    known = {c: [str(v) for v in (levels or {}).get(c, ())] for c in cols}
+    unknown = [c for c in cols if c not in (levels or {})]
+    if unknown:
+        long = df.select(*[F.col(c).cast("string").alias(c) for c in unknown]).unpivot([], unknown, "column", "level")
+        for r in long.where(F.col("level").isNotNull()).distinct().collect():
+            known[r["column"]].append(r["level"])
     out = df
     lower = {n.lower() for n in df.columns}
     for c in cols:
         numeric = isinstance(df.schema[c].dataType, T.NumericType)
-        lv = sorted(levels[c], key=float if numeric else None)
-        if len(lv) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels")
+        lv = sorted(known[c], key=float if numeric else None)
         if drop_first:
             lv = lv[1:]
         names = [f"{c}_{v}" for v in lv]

@@ -8,14 +8,14 @@ feature elimination are then small dense problems.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.distributions import f_survival
 from tablewright.functions.missing import is_present
 
 
@@ -56,6 +56,15 @@ def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     return Moments(tuple(cols), r["n"], mean, cov)
 
 
+def f_survival(f: float, d1: float, d2: float) -> float:
+    """P(F > f) for an F(d1, d2) variable, by the incomplete beta function of Spark's Commons Math."""
+    if math.isnan(f):
+        return f
+    beta = SparkSession.active().sparkContext._jvm.org.apache.commons.math3.special.Beta
+    share = 0.0 if math.isinf(f) else d2 / (d2 + d1 * max(f, 0.0))
+    return beta.regularizedBeta(share, d2 / 2.0, d1 / 2.0)
+
+
 def f_scores(m: Moments, features: Sequence[str], target: str) -> list[tuple[str, float, float]]:
     """Univariate regression F statistic and p-value of each feature."""
     t = m.names.index(target)

@@ -15,15 +15,12 @@ straddling buckets are ranked, each bucket in its own task.
 from __future__ import annotations
 
 import math
-from collections import namedtuple
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-Splits = namedtuple("Splits", ["train", "validate", "test"])
-
 BUCKET_ROWS = 50_000
 
 
@@ -139,8 +136,3 @@ def assign_split(
             .otherwise("test")
         labelled = labelled.unionByName(ranked.select(*cols, label.alias(out)))
     return labelled
-
-
-def split_frames(df: DataFrame, col: str = "split") -> Splits:
-    """The three sets as separate frames."""
-    return Splits(*(df.where(F.col(col) == s).drop(col) for s in ("train", "validate", "test")))

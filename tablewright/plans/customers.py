@@ -62,7 +62,7 @@ def summary_report(df: DataFrame, keys: list[str], head: int = 3, bins: int = 10
 
 def report_as_long(report: dict[str, DataFrame]) -> DataFrame:
     """A report bundle as one table: (section, row as JSON)."""
-    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("payload"))
+    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("payload"))
              for name, df in report.items() if df is not None]
     return reduce(DataFrame.unionByName, parts)
 

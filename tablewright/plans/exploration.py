@@ -71,7 +71,7 @@ def explore_report(spark: SparkSession, root: str) -> DataFrame:
     ]
     out = None
     for name, df in parts:
-        one = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("payload"))
+        one = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("payload"))
         out = one if out is None else out.unionByName(one)
     return out
 

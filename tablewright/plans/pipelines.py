@@ -113,7 +113,7 @@ def regression_prep(spark: SparkSession, root: str, seed: int = 123) -> DataFram
     out = work_dir(spark, f"regression_prep/{_root_tag(root)}", fresh=True)
     rows = narrow_extract_with_keys(read_table(spark, root, "parcels"), read_table(spark, root, "parcel_sales"))
     rows = rows.withColumn("transactiondate", parse_calendar_date("transactiondate"))
-    rows = rel.drop_all_zero(rows, ["bedroomcnt", "bathroomcnt"]).withColumnsRenamed(REGRESSION_RENAMES)
+    rows = rel.rename_columns(rel.drop_all_zero(rows, ["bedroomcnt", "bathroomcnt"]), REGRESSION_RENAMES)
     rows = save_table(rows, f"{out}/extract")
     fenced, _ = clean.remove_outliers(rows, ["bedrooms", "bathrooms", "squarefeet", "tax_value", "taxamount"])
     fenced = fenced.withColumn("fips_location", code_to_label(F.col("fips"), FIPS_COUNTIES)) \

@@ -207,11 +207,6 @@ def with_sale_dates(sales: DataFrame) -> DataFrame:
     )
 
 
-def invalid_date_report(parsed: DataFrame) -> DataFrame:
-    """Row counts by validity of the parsed sale date."""
-    return parsed.groupBy("valid").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def parse_sale_dates(spark: SparkSession, root: str) -> DataFrame:
     """Sale rows with their parsed date and a validity flag.
 

@@ -16,17 +16,21 @@ from tablewright.plans.property import (
 )
 from tablewright.session import work_dir
 from tablewright.sources import versioned
-from tablewright.sources.tables import PropertyTables, read_table, struct as schema_of
+from tablewright.sources.tables import PropertyTables, read_table
 
 SALE_FIELDS = ["id", "parcelid", "logerror", "transactiondate"]
 
 
 def known_parcel_flag(rows: DataFrame, parcels: DataFrame, out: str = "known") -> DataFrame:
-    """Flag rows whose parcelid is a parcels key; hot parcels are joined
-    through a broadcast of their keys."""
-    keys = parcels.select("parcelid").distinct().withColumn(out, F.lit(True))
-    joined = rel.fact_join(rows, keys, "parcelid", "left")
-    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(False)))
+    """Flag rows whose parcelid is a parcels key.
+
+    Known and unknown rows come from a semi and an anti join over the same
+    shuffles.  Neither needs distinct keys, so nothing stands between a shuffle
+    and the join and adaptive execution can split a parcel with very many rows.
+    """
+    keys = parcels.select("parcelid")
+    known = rel.fact_join(rows, keys, "parcelid", "left_semi").withColumn(out, F.lit(True))
+    return known.unionByName(rel.fact_join(rows, keys, "parcelid", "left_anti").withColumn(out, F.lit(False)))
 
 
 def validate_sales(sales: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -53,16 +57,6 @@ def sale_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(stored).select(*SALE_FIELDS, "status", "n_copies")
 
 
-def clean_sales(spark: SparkSession, checked_folder: str) -> DataFrame:
-    """The clean table of a stored validation run."""
-    return spark.read.parquet(checked_folder).where(F.col("status") == "ok").drop("status")
-
-
-def quarantined_sales(spark: SparkSession, checked_folder: str) -> DataFrame:
-    """The quarantine table of a stored validation run, with each row's status."""
-    return spark.read.parquet(checked_folder).where(F.col("status") != "ok")
-
-
 def county_logerror_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean sale error per county with a 95% interval, over distinct sales of
     known parcels with a present error."""
@@ -89,12 +83,11 @@ class LatestRecordStore:
 
     The parcel side of the table (parcels with a coordinate, their lookup
     descriptions and the key-list flag) does not change between batches, so
-    it is built once and stored beside the table.  Each merge then reduces
-    the batch to its latest sale per parcel, joins that to the stored parcel
-    side, and writes a complete new version: rows of parcels untouched by the
-    batch are carried over, and each touched parcel keeps whichever of its
-    stored sale and the batch's sales is latest (date first, then sale id),
-    the same order the whole-table build uses.  Merging a batch twice
+    it is built once and stored beside the table.  Each merge reads only the
+    sale columns of the stored table, keeps the latest of those and the batch's
+    sales per parcel (date first, then sale id, the same order the whole-table
+    build uses), and joins the winners to the parcel side once for a complete
+    new version.  Merging a batch twice
     therefore changes nothing, batches can arrive in any order, and a merge
     that stops part-way leaves no complete version behind, so it is simply
     run again.
@@ -119,28 +112,14 @@ class LatestRecordStore:
         return self.spark.read.parquet(folder)
 
     def merge(self, batch: DataFrame) -> str:
-        latest = latest_sales(batch).withColumnRenamed("id", "sale_id")
-        candidates = self.parcel_side().join(latest, "parcelid", "inner").select(*WIDE_COLUMNS)
+        """Merge a batch of sales and return the folder of the new version."""
+        sales = batch.select(*SALE_FIELDS)
         stored = self.current()
-        if stored is None:
-            merged = candidates
-        else:
-            keys = candidates.select("parcelid")
-            untouched = stored.join(keys, "parcelid", "left_anti")
-            contenders = stored.join(keys, "parcelid", "left_semi").unionByName(candidates)
-            payload = [c for c in WIDE_COLUMNS if c != "parcelid"]
-            winners = rel.latest_per_key(
-                contenders, "parcelid",
-                order=[parse_calendar_date("transactiondate"), F.col("sale_id")], payload=payload)
-            merged = untouched.unionByName(winners.select(*WIDE_COLUMNS))
-        return versioned.write_version(merged.select(*WIDE_COLUMNS), f"{self.root}/table")
-
-
-def sales_schema():
-    """Declared schema of the sales table."""
-    from tablewright.sources.tables import SALE_COLUMNS
-
-    return schema_of(SALE_COLUMNS)
+        if stored is not None:
+            sales = sales.unionByName(stored.withColumn("id", F.col("sale_id")).select(*SALE_FIELDS))
+        latest = latest_sales(sales).withColumnRenamed("id", "sale_id")
+        merged = self.parcel_side().join(latest, "parcelid").select(*WIDE_COLUMNS)
+        return versioned.write_version(merged, f"{self.root}/table")
 
 
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)

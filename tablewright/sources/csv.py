@@ -2,19 +2,24 @@
 
 Text is written and read without trimming, so leading and trailing spaces
 survive.  Folders written here mark null as \\N and empty text as "", so the
-two stay distinct; exports from elsewhere use an empty field for null.  Writes go to a new version folder and replace the visible
-copy only when complete.
+two stay distinct; text that begins with a backslash gets another one in the
+file.  Exports from elsewhere use an empty field for null.  Writes go to a new
+version folder and replace the visible copy only when complete.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.sources import versioned
 
 NULL_MARK = "\\N"
 
+# Text may hold line breaks, so one task reads a whole file; this keeps files small.
+ROWS_PER_FILE = 1_000_000
+
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -35,7 +40,7 @@ EXPORT_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-READ_OPTIONS = dict(EXPORT_READ_OPTIONS, nullValue=NULL_MARK)
+READ_OPTIONS = dict(EXPORT_READ_OPTIONS, nullValue=NULL_MARK, multiLine="true")
 
 INDEX_COLUMN = "_saved_index"
 
@@ -54,11 +59,21 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, saved_
     return df.drop(INDEX_COLUMN) if saved_index else df
 
 
+def _text_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+
+
 def write_csv_folder(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new CSV version under ``root`` (header, no index)."""
-    return versioned.write_version(df, root, fmt="csv", options=CSV_OPTIONS)
+    marked = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c))
+                             for c in _text_columns(df.schema)})
+    return versioned.write_version(marked, root, fmt="csv", options=dict(CSV_OPTIONS, maxRecordsPerFile=str(ROWS_PER_FILE)))
 
 
 def read_csv_folder(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The current complete CSV version under ``root``."""
-    return versioned.read_latest(spark, root, schema=schema, fmt="csv", options=READ_OPTIONS)
+    """The current complete CSV version under ``root``, every text as it was written."""
+    df = versioned.read_latest(spark, root, schema=schema, fmt="csv", options=READ_OPTIONS)
+    if df is None:
+        return None
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c))
+                           for c in _text_columns(schema)})

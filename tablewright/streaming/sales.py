@@ -23,9 +23,12 @@ from tablewright.sources import versioned
 from tablewright.sources.tables import SALE_COLUMNS, struct
 
 
-def _source(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(struct(SALE_COLUMNS))
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def _source(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The feed; a micro-batch takes all new files unless ``files_per_batch`` limits it."""
+    feed = spark.readStream.schema(struct(SALE_COLUMNS))
+    if files_per_batch is not None:
+        feed = feed.option("maxFilesPerTrigger", files_per_batch)
+    return feed.parquet(source_dir)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -36,7 +39,7 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def monthly_sale_stats(spark: SparkSession, source_dir: str, checkpoint: str, table_root: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Per-month distinct sale counts and mean error, kept current as files arrive."""
     sales = _source(spark, source_dir, files_per_batch)
     dated = sales.withColumn("month", F.trunc(parse_calendar_date("transactiondate"), "month")) \
@@ -55,7 +58,7 @@ def monthly_sale_stats(spark: SparkSession, source_dir: str, checkpoint: str, ta
 
 
 def latest_sale_per_parcel_stream(spark: SparkSession, source_dir: str, checkpoint: str, table_root: str,
-                                  files_per_batch: int = 1) -> DataFrame:
+                                  files_per_batch: int | None = None) -> DataFrame:
     """One current row per parcel with its latest sale and distinct sale count.
 
     Each micro-batch emits the parcels it changed (update mode); they are
@@ -71,6 +74,8 @@ def latest_sale_per_parcel_stream(spark: SparkSession, source_dir: str, checkpoi
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         seq = batch_id + 1
+        # Read twice below, so stored first: a second read would run the aggregation again.
+        changed = spark.read.parquet(versioned.write_version(changed, f"{table_root}/changes", seq=seq))
         base = versioned.latest_complete(spark, table_root, below=seq)
         if base is None:
             merged = changed

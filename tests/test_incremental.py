@@ -64,7 +64,7 @@ def test_latest_per_parcel_stream_matches_batch(spark):
     feed = f"{work}/feed"
     _write_feed(spark, feed, sales.where(b == 0), 0)
     _write_feed(spark, feed, sales.where(b == 1), 1)
-    got = streams.latest_sale_per_parcel_stream(spark, f"{feed}/*", f"{work}/ckpt", f"{work}/table")
+    got = streams.latest_sale_per_parcel_stream(spark, f"{feed}/*", f"{work}/ckpt", f"{work}/table", files_per_batch=1)
     latest = prop.latest_sales(sales)
     n = sales.dropDuplicates(["id"]).groupBy("parcelid").agg(F.count(F.lit(1)).alias("n_sales"))
     want = latest.join(n, "parcelid").select("parcelid", F.col("id").alias("sale_id"), "logerror",

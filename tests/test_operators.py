@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.functions.distributions import f_survival
 from tablewright.operators import binning, clean, evaluate, explore, ranks, relational, scale, selection, split
 
 
@@ -162,9 +161,10 @@ def test_spearman_matches_pandas(spark):
         assert rho == pytest.approx(want.loc[x, y], abs=1e-9)
 
 
-def test_f_survival_known_value():
-    assert f_survival(4.9646027437307145, 1, 10) == pytest.approx(0.05, abs=1e-9)
-    assert f_survival(0.0, 1, 10) == 1.0
+def test_f_survival_known_value(spark):
+    assert selection.f_survival(4.9646027437307145, 1, 10) == pytest.approx(0.05, abs=1e-9)
+    assert selection.f_survival(0.0, 1, 10) == 1.0
+    assert selection.f_survival(float("inf"), 1, 10) == 0.0
 
 
 def test_select_kbest_and_rfe_on_exact_data(spark):
@@ -227,7 +227,7 @@ def test_fact_join_isolates_hot_keys(spark):
         got = relational.fact_join(fact, dim, "k", how, min_rows=100, isolate=True)
         assert got.columns == want.columns
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert relational.hot_keys(fact, "k", 100) == [1]
+    assert [r.k for r in relational.hot_keys(fact, "k", 100).collect()] == [1]
 
 
 def test_bounded_broadcast_checks_rows_and_bytes(spark):

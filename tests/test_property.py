@@ -51,7 +51,7 @@ def test_fact_joins_with_hot_parcel_isolated(spark, root, monkeypatch):
 
     monkeypatch.setattr(relational, "HOT_KEY_ROWS", 50)
     monkeypatch.setattr(relational.fact_join, "__defaults__", ("inner", 50, True))
-    assert relational.hot_keys(P.read_table(spark, root, "parcel_sales"), "parcelid", 50)
+    assert not relational.hot_keys(P.read_table(spark, root, "parcel_sales"), "parcelid", 50).isEmpty()
     assert_matches_sql(P.parcel_sales_join(spark, root), P.PARCEL_SALES_JOIN_SQL, root)
     assert_matches_sql(sales.county_logerror_profile(spark, root), sales.COUNTY_LOGERROR_PROFILE_SQL, root)
     assert_matches_sql(sales.sale_validation_quarantine(spark, root), sales.SALE_VALIDATION_QUARANTINE_SQL, root)
