@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import read, text_batches
+from tablewright.llm.storage import read, saved, text_batches
 from tablewright.operators.relational import bounded_broadcast
 
 #: Usual statements of each licence.
@@ -94,20 +94,24 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEM
     folder = F.regexp_replace("path", "/[^/]*$", "")
     is_license = F.col("path").rlike(r"(?i)/(licen[cs]e|copying)(\.[^/]*)?$")
     best = F.max(F.struct("own.score", "own.license")).alias("given")
-    givers = rows.where(is_license & F.col("own.license").isNotNull()).groupBy(folder.alias("folder")).agg(best)
+    # Stored without the texts, so that the steps on folders do not scan those again.
+    slim = saved(rows.select("path", "own"), "licenses")
+    givers = slim.where(is_license & F.col("own.license").isNotNull()).groupBy(folder.alias("folder")).agg(best)
     givers = givers.select("folder", F.col("given.license").alias("l"), F.col("given.score").alias("s"))
     (givers,) = bounded_broadcast([givers])
     # One short row per folder and ancestor, not per file.
     parts = F.split("folder", "/")
-    folders = rows.where("own.license is null").select(folder.alias("folder")).distinct().where("folder is not null")
+    folders = slim.where("own.license is null").select(folder.alias("folder")).distinct().where("folder is not null")
     above = folders.select(F.col("folder").alias("of"), F.explode(
         F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("folder"))
     nearest = above.join(givers, "folder").groupBy("of").agg(F.max(F.struct(F.length("folder").alias("depth"), "l", "s")).alias("up"))
+    nearest = saved(nearest.select("of", F.col("up.l").alias("l"), F.col("up.s").alias("s")), "folders")
+    (nearest,) = bounded_broadcast([nearest])
     rows = rows.withColumn("of", folder).join(nearest, "of", "left")
     found = F.col("own.license").isNotNull()
     return rows.select(
-        "file.*", F.coalesce("own.license", "up.l").alias("license"), F.coalesce("own.score", "up.s").alias("score"),
-        F.when(found, "own").when(F.col("up.l").isNotNull(), "folder").alias("origin"))
+        "file.*", F.coalesce("own.license", "l").alias("license"), F.coalesce("own.score", "s").alias("score"),
+        F.when(found, "own").when(F.col("l").isNotNull(), "folder").alias("origin"))
 
 
 def page_licenses(spark: SparkSession, root: str) -> DataFrame:
