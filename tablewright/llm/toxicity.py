@@ -17,7 +17,7 @@ from tablewright.llm.storage import read, saved, text_batches
 EXAMPLES = 20_000
 MOST_TERMS = 4096
 #: Stems are the first letters of words, in these lengths.
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 8)
 NEAREST = 15
 BLOCK = 64
 _WORD = re.compile(r"[^\W\d_]{4,}")
