@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from tablewright.functions.missing import present_value
 from tablewright.operators import ranks
 from tablewright.operators.relational import bounded_broadcast, fact_join
+from tablewright.session import work_dir
+from tablewright.sources.cache import save_table
 
 
 def _affine(df: DataFrame, params: dict[str, tuple[float, float]]) -> DataFrame:
@@ -106,6 +108,8 @@ class QuantileScaler:
         n = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(float(self.totals.get(c, 0))))])
         cdf = below.select("column", "value",
                            ((F.col("below") * 2 + F.col("w")) / (F.lit(2.0) * n[F.col("column")])).alias("u"))
+        # Every column's join reads the stored positions instead of ranking the values again.
+        cdf = save_table(cdf, work_dir(df.sparkSession, "value_positions", fresh=True))
         tables = [cdf.where(F.col("column") == c).select(F.col("value").alias(f"_v{i}"), F.col("u").alias(f"_u{i}"))
                   for i, c in enumerate(cols)]
         out = df

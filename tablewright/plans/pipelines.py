@@ -65,7 +65,8 @@ def data_prep(df: DataFrame, cols_to_remove: Sequence[str] = (), prop_required_c
 
 def data_prep_job(spark: SparkSession, root: str) -> DataFrame:
     """The wide property table cleaned by ``data_prep`` with the redundant columns removed."""
-    wide = build_latest_enriched_records(PropertyTables.load(spark, root))
+    out = work_dir(spark, f"data_prep/{_root_tag(root)}", fresh=True)
+    wide = save_table(build_latest_enriched_records(PropertyTables.load(spark, root)), f"{out}/wide")
     return data_prep(wide, WIDE_REDUNDANT_COLUMNS)
 
 

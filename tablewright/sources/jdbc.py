@@ -41,6 +41,22 @@ def connection_properties(user: str | None, password: str | None, driver: str |
     return props
 
 
+def _read(spark: SparkSession, url: str, source: str, props: dict[str, str], partition_column: str | None,
+          lower_bound: int | None, upper_bound: int | None, num_partitions: int | None) -> DataFrame:
+    """Rows of a table or subquery; with a partition column, as parallel ranges.
+
+    Spark's range reads cover every row exactly once: the first and last
+    ranges are open-ended, so bounds only shape the split, never filter.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, source, properties=props)
+    validate_identifier(partition_column)
+    if lower_bound is None or upper_bound is None or not num_partitions:
+        raise ValueError("a partition column needs lower_bound, upper_bound and num_partitions")
+    return spark.read.jdbc(url, source, column=partition_column, lowerBound=lower_bound,
+                           upperBound=upper_bound, numPartitions=num_partitions, properties=props)
+
+
 def jdbc_table_scan(
     spark: SparkSession,
     url: str,
@@ -53,32 +69,34 @@ def jdbc_table_scan(
     upper_bound: int | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """All rows of ``table``; with a partition column, read as parallel ranges.
-
-    Spark's range reads cover every row exactly once: the first and last
-    ranges are open-ended, so bounds only shape the split, never filter.
-    """
+    """All rows of ``table``; with a partition column, read as parallel ranges."""
     validate_identifier(table)
     _check_url(url)
     props = connection_properties(user, password, driver)
-    if partition_column is not None:
-        validate_identifier(partition_column)
-        if lower_bound is None or upper_bound is None or not num_partitions:
-            raise ValueError("a partition column needs lower_bound, upper_bound and num_partitions")
-        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
-                               upperBound=upper_bound, numPartitions=num_partitions, properties=props)
-    return spark.read.jdbc(url, table, properties=props)
-
-
-def jdbc_query_scan(spark: SparkSession, url: str, query: str, user: str | None = None,
-                    password: str | None = None, driver: str | None = None) -> DataFrame:
-    """Rows of a query that the database runs."""
+    return _read(spark, url, table, props, partition_column, lower_bound, upper_bound, num_partitions)
+
+
+def as_subquery(query: str) -> str:
+    """A query in the form in which a database reads from it like from a table."""
+    return f"({query.strip().rstrip(';')}) extract_rows"
+
+
+def jdbc_query_scan(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    user: str | None = None,
+    password: str | None = None,
+    driver: str | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Rows of a query that the database runs; with a partition column of its result, as parallel ranges."""
     _check_url(url)
     props = connection_properties(user, password, driver)
-    reader = spark.read.format("jdbc").option("url", url).option("query", query)
-    for k, v in props.items():
-        reader = reader.option(k, v)
-    return reader.load()
+    return _read(spark, url, as_subquery(query), props, partition_column, lower_bound, upper_bound, num_partitions)
 
 
 SINGLE_FAMILY_EXTRACT_QUERY = (

@@ -67,3 +67,12 @@ def test_jdbc_identifiers_and_credentials():
     props = jdbc.connection_properties("u", "p")
     assert props["user"] == "u" and props["password"] == "p"
     assert "WHERE p.propertylandusetypeid IN (261, 279)" in jdbc.single_family_extract_query()
+
+
+def test_jdbc_queries_split_into_ranges_need_bounds(spark):
+    # The address is made up for the test; nothing is connected to.
+    assert jdbc.as_subquery(" SELECT a FROM t; ") == "(SELECT a FROM t) extract_rows"
+    with pytest.raises(ValueError, match="lower_bound"):
+        jdbc.jdbc_query_scan(spark, "jdbc:postgresql://host/db", "SELECT a FROM t", partition_column="a")
+    with pytest.raises(ValueError, match="identifier"):
+        jdbc.jdbc_query_scan(spark, "jdbc:postgresql://host/db", "SELECT a FROM t", partition_column="a; b")
