@@ -21,6 +21,10 @@ WORDS = 5
 TREES, DEPTH = 16, 8
 #: Documents of a run in trie order that are compared with each other at once.
 RUN = 1024
+#: Texts of a candidate group, and their bytes, that meet those of another block in one task.
+BLOCK, BLOCK_BYTES = 512, 4 << 20
+#: Columns of the matrices that count shared n-grams.
+COLUMNS = 4096
 _DRAW = np.random.default_rng(20_240_501)
 _FACTOR = (_DRAW.integers(0, 1 << 32, (TREES * DEPTH, 1)) | 1).astype(np.uint32)
 _SHIFT = _DRAW.integers(0, 1 << 32, (TREES * DEPTH, 1)).astype(np.uint32)
@@ -58,26 +62,61 @@ def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(out)
 
 
-@F.pandas_udf(T.BinaryType())
-def _grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """All distinct n-gram hashes of a text, in order."""
-    for texts in batches:
-        out: list = [b""] * len(texts)
-        for start, held in chunks(texts.tolist()):
-            words, bounds = word_hashes(held)
-            for i in range(len(held)):
-                out[start + i] = shingles(words[bounds[i] : bounds[i + 1]], WORDS).tobytes()
-        yield pd.Series(out)
-
-
-@F.pandas_udf(T.DoubleType())
-def _jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-    found = []
-    for a, b in zip(left, right, strict=True):
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        found.append(shared / (len(a) + len(b) - shared))
-    return pd.Series(found, dtype="float64")
+def _gram_sets(texts: list[str]) -> list[np.ndarray]:
+    """All distinct n-gram hashes of each text, in order."""
+    sets = []
+    for _, held in chunks(texts):
+        words, bounds = word_hashes(held)
+        sets += [shingles(words[bounds[i] : bounds[i + 1]], WORDS) for i in range(len(held))]
+    return sets
+
+
+def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of values that each set in ``left`` shares with each in ``right`` (places in ``sets``)."""
+    _, column, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    # Values of a single set are shared with none.
+    common = held_by[column] > 1
+    owner, column = owner[common], (np.cumsum(held_by > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared, values = np.zeros((len(left), len(right))), int((held_by > 1).sum())
+    for start in range(0, values, COLUMNS):
+        own = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        held = np.zeros((len(sets), min(COLUMNS, values - start)), dtype=np.float32)
+        held[owner[own], column[own] - start] = 1
+        shared += held[left] @ held[right].T
+    return shared
+
+
+def _roots(near: np.ndarray) -> np.ndarray:
+    """The first row that links lead to from each row of a symmetric link matrix."""
+    roots, free = np.arange(len(near)), np.ones(len(near), dtype=bool)
+    for root in range(len(near)):
+        ahead = [root] if free[root] else []
+        free[root] = False
+        while ahead:
+            found = np.flatnonzero(near[ahead.pop()] & free)
+            free[found], roots[found] = False, root
+            ahead.extend(found)
+    return roots
+
+
+def _compare(threshold: float):
+    """The task that compares every text of one block with every text of another, or of the same."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = _gram_sets(rows["text"].tolist())
+        left, right = (np.flatnonzero(rows["block"] == rows[side]) for side in ("low", "high"))
+        sizes, shared = np.array([len(x) for x in sets]), shared_counts(sets, left, right)
+        near = np.zeros((len(rows), len(rows)), dtype=bool)
+        near[np.ix_(left, right)] = shared / (sizes[left][:, None] + sizes[right] - shared) >= threshold
+        near |= near.T
+        np.fill_diagonal(near, False)
+        some, nodes = near.any(axis=1), rows["node"].to_numpy()
+        return pd.DataFrame({"node": nodes, "near": near @ rows["copies"].to_numpy(), "to": nodes[_roots(near)]})[some]
+
+    return compare
 
 
 def _spanning_links(nodes: np.ndarray, signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -150,21 +189,21 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
 
     ``docs`` needs ``doc_id`` and ``text``.  Copies of a text count as one class
     with its smallest ``doc_id``.  Signatures of minimum hashes are sorted along
-    several prefix tries; from the longest common prefix, the prefix is shortened
-    until a pair at the threshold shares one with the wanted recall.  Within such
-    a run the likeliest links that connect it are proposed and then verified on
-    the complete sets, so a large group costs links in proportion to its size.
-
-    Returns one row per input row: ``doc_id``, ``n_links`` (documents joined with
-    it by a verified link or by equal text; members of a larger group may be
-    joined through others), ``group_id`` (smallest ``doc_id`` of the group) and
-    ``kept`` (whether that is its own).  Texts of fewer than five words count as
-    one run.  Null texts and texts without words join nothing.
+    several prefix tries; the prefix is so short that a pair at the threshold
+    shares one with the wanted recall.  Texts that share a prefix and may be
+    similar by their signatures form candidate groups.  In these, every text is
+    compared with every other on the complete sets, block against block, so no
+    task grows with a group and only counts and connecting links leave it.
+
+    Returns one row per input row: ``doc_id``, ``n_links`` (other documents that
+    are similar to it or have equal text), ``group_id`` (smallest ``doc_id`` that
+    links lead to) and ``kept`` (whether that is its own).  Texts of fewer than
+    five words count as one run.  Null texts and texts without words join nothing.
     """
     node = F.xxhash64("text").alias("node")
-    signed = text_batches(docs).select("doc_id", node, _signature("text").alias("signature"))
+    signed = text_batches(docs).select("doc_id", node, _signature("text").alias("signature"), F.octet_length("text").alias("size"))
     classes = signed.where("signature is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature"))
+        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"), F.first("signature").alias("signature"), F.first("size").alias("size"))
     classes = saved(classes, "signatures")
     width = 2 * DEPTH
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
@@ -177,19 +216,25 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     links = ordered.mapInPandas(_walk(depth, threshold - 3.5 * error), "a long, b long").distinct()
     links = saved(links, "proposed-links")
 
-    ends = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    needed = saved(classes.join(ends, "node", "left_semi").select(F.col("node").alias("n"), F.col("least").alias("id")), "proposed-texts")
-    (wanted,) = bounded_broadcast([needed])
-    texts = docs.select("doc_id", "text", node).join(wanted, (F.col("node") == F.col("n")) & (F.col("doc_id") == F.col("id")))
-    sets = saved(texts.groupBy("node").agg(F.first("text").alias("text")).select("node", _grams("text").alias("grams")), "shingles")
-    for end in ("a", "b"):
-        links = links.join(sets.select(F.col("node").alias(end), F.col("grams").alias(f"grams_{end}")), end)
-    links = saved(links.where(_jaccard("grams_a", "grams_b") >= threshold).select("a", "b"), "verified-links")
-
-    both = links.union(links.select("b", "a")).toDF("node", "other")
-    copies = classes.select(F.col("node").alias("other"), "copies")
-    near = both.join(copies, "other").groupBy("node").agg(F.sum("copies").alias("near"))
-    linked = classes.drop("signature").join(near, "node", "left").join(components(links), "node", "left")
+    members = classes.select("node", "least", "copies", "size").join(components(links), "node")
+    members = saved(members.withColumnRenamed("component", "candidates"), "candidates")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks")
+    large = members.groupBy("candidates").agg(blocks).where("blocks > 1")
+    (large,) = bounded_broadcast([large])
+    members = members.join(large, "candidates", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    members = saved(members.withColumnRenamed("node", "n").drop("size"), "proposed-texts")
+    (wanted,) = bounded_broadcast([members])
+    texts = docs.select("doc_id", "text", node).join(wanted, (F.col("node") == F.col("n")) & (F.col("doc_id") == F.col("least")))
+    texts = texts.groupBy("node").agg(*[F.first(x).alias(x) for x in ("text", "copies", "candidates", "blocks")])
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("node", F.lit("block")), "blocks").cast("int"))
+    texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    texts = texts.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+    found = texts.groupBy("candidates", "low", "high").applyInPandas(_compare(threshold), "node long, near long, to long")
+    found = saved(found, "verified-links")
+
+    near = found.groupBy("node").agg(F.sum("near").alias("near"))
+    joined = components(found.select(F.col("node").alias("a"), F.col("to").alias("b")))
+    linked = classes.select("node", "least", "copies").join(near, "node", "left").join(joined, "node", "left")
     linked = saved(linked.withColumn("component", F.coalesce("component", "node")), "text-groups")
     first = linked.groupBy("component").agg(F.min("least").alias("group_id"))
     linked = linked.join(first, "component").select(

@@ -216,6 +216,30 @@ def test_near_copies_form_groups_and_others_stay(spark, docs):
     assert shingle_join.similar_texts(docs.limit(0)).count() == 0
 
 
+def similar_pairs(texts: list[str]) -> np.ndarray:
+    runs = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    return np.array([[a is not b and len(a & b) / len(a | b) >= 0.8 for b in runs] for a in runs])
+
+
+def edited(base: list[str], seed: int, edits: int) -> str:
+    """The text with some words replaced."""
+    draw, words = np.random.default_rng(seed), list(base)
+    for i in draw.choice(len(words), edits, replace=False):
+        words[i] = f"new{seed}x{i}"
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("block", [512, 20])
+def test_links_of_near_copies_are_counted_in_full(spark, monkeypatch, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
+    texts = [edited(prose(500, 300).split(), i, 1 + i % 5) for i in range(70)]
+    near = similar_pairs(texts)
+    rows = [*enumerate(texts), (100, texts[0])]
+    got = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).toPandas().set_index("doc_id")
+    assert 0 < near.sum() < 70 * 69
+    assert got["n_links"].loc[:69].tolist() == (near.sum(axis=1) + near[:, 0] + (np.arange(70) == 0)).tolist()
+
+
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
 ]
