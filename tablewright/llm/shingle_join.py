@@ -19,7 +19,7 @@ from tablewright.operators.relational import bounded_broadcast
 WORDS = 5
 #: Prefix tries, and hashes on the longest path of each.
 TREES, DEPTH = 16, 8
-#: Documents of a run in trie order that are compared with each other at once.
+#: Longest run of entries with a common prefix that is thinned out by signatures before texts are compared.
 RUN = 1024
 #: Texts of a candidate group, and their bytes, that meet those of another block in one task.
 BLOCK, BLOCK_BYTES = 512, 4 << 20
@@ -145,41 +145,49 @@ def _starts(rows: pd.DataFrame, depth: int) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(new) + 1))
 
 
-def _runs(batches: Iterator[pd.DataFrame], depth: int) -> Iterator[pd.DataFrame]:
-    """The same entries, dealt so that a run isn't cut between two frames.
+def _runs(batches: Iterator[pd.DataFrame], depth: int) -> Iterator[tuple[pd.DataFrame, bool, bool]]:
+    """The same entries, and whether the first and the last run of a frame may go on elsewhere.
 
-    A run too long to hold goes out in parts, each beginning with the end of the last.
+    Only runs longer than ``RUN`` are cut between two frames.
     """
-    rest = None
+    rest, cut = None, True
     for batch in batches:
         if len(batch):
             rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
             last = int(_starts(rest, depth)[-1])
-            if len(rest) - last > 4 * RUN:
-                yield rest
-                last = len(rest) - RUN // 2
+            if len(rest) - last > RUN:
+                yield rest, cut, True
+                rest, cut = None, True
             elif last:
-                yield rest.iloc[:last]
-            rest = rest.iloc[last:].reset_index(drop=True)
+                yield rest.iloc[:last], cut, False
+                rest, cut = rest.iloc[last:].reset_index(drop=True), False
     if rest is not None:
-        yield rest
+        yield rest, cut, True
 
 
 def _walk(depth: int, least: float):
-    """The task that reads sorted trie entries and proposes links within runs of a common prefix."""
+    """The task that reads sorted trie entries and proposes links within runs of a common prefix.
+
+    Runs that are long or go on elsewhere are joined whole, by links with their
+    first node.  For those that go on, that node is also returned with the prefix.
+    """
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _runs(batches, depth):
+        for rows, *cut in _runs(batches, depth):
             nodes, first = rows["node"].to_numpy(), np.append(_starts(rows, depth), len(rows))
-            found: set[tuple[int, int]] = set()
+            found: set[tuple[int, int, bytes | None]] = set()
+            open_runs = {i for i, goes_on in zip((0, len(first) - 2), cut, strict=True) if goes_on}
+            for i in open_runs:
+                head = rows.iloc[first[i]]
+                found.add((head["node"], head["node"], bytes([head["tree"]]) + head["path"][: 2 * depth]))
             for i in np.flatnonzero(np.diff(first) > 1):
-                # Longer runs are cut along the trie, where the longest common prefixes are; parts overlap by half.
-                for start in range(first[i], max(first[i] + 1, first[i + 1] - RUN // 2), RUN // 2):
-                    own = slice(start, min(start + RUN, first[i + 1]))
-                    signatures = np.frombuffer(b"".join(rows["bytes"].iloc[own]), np.uint8).reshape(own.stop - own.start, -1)
-                    part = nodes[own]
-                    found.update((min(part[a], part[b]), max(part[a], part[b])) for a, b in _spanning_links(part, signatures, least))
-            yield pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+                part = nodes[first[i] : first[i + 1]]
+                if i in open_runs or len(part) > RUN:
+                    found.update((part[0], x, None) for x in part[1:])
+                else:
+                    signatures = np.frombuffer(b"".join(rows["bytes"].iloc[first[i] : first[i + 1]]), np.uint8).reshape(len(part), -1)
+                    found.update((min(part[a], part[b]), max(part[a], part[b]), None) for a, b in _spanning_links(part, signatures, least))
+            yield pd.DataFrame(list(found), columns=["a", "b", "run"]).astype({"a": "int64", "b": "int64"})
 
     return walk
 
@@ -191,7 +199,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     with its smallest ``doc_id``.  Signatures of minimum hashes are sorted along
     several prefix tries; the prefix is so short that a pair at the threshold
     shares one with the wanted recall.  Texts that share a prefix and may be
-    similar by their signatures form candidate groups.  In these, every text is
+    similar by their signatures form candidate groups; a very long run of one
+    prefix belongs to one group as a whole.  In these, every text is
     compared with every other on the complete sets, block against block, so no
     task grows with a group and only counts and connecting links leave it.
 
@@ -213,8 +222,10 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.99)
     depth = prefix_depth(threshold, recall)
     error = math.sqrt(threshold * (1 - threshold) / (TREES * DEPTH))
     ordered = entries.repartitionByRange("tree", "path", "node").sortWithinPartitions("tree", "path", "node")
-    links = ordered.mapInPandas(_walk(depth, threshold - 3.5 * error), "a long, b long").distinct()
-    links = saved(links, "proposed-links")
+    links = saved(ordered.mapInPandas(_walk(depth, threshold - 3.5 * error), "a long, b long, run binary"), "proposed-links")
+    parts = links.where("run is not null")
+    heads = parts.groupBy("run").agg(F.min("a").alias("head"))
+    links = links.where("run is null").select("a", "b").union(parts.join(heads, "run").select("head", "b"))
 
     members = classes.select("node", "least", "copies", "size").join(components(links), "node")
     members = saved(members.withColumnRenamed("component", "candidates"), "candidates")

@@ -4,11 +4,13 @@ All texts, addresses, numbers and keys here are made up for the tests.
 """
 
 import collections
+import itertools
 import os
 import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tablewright.llm import embeddings, language, licenses, mixing, packing, privacy, quality, sharding, shingle_join, toxicity
@@ -240,6 +242,29 @@ def test_links_of_near_copies_are_counted_in_full(spark, monkeypatch, block):
     assert got["n_links"].loc[:69].tolist() == (near.sum(axis=1) + near[:, 0] + (np.arange(70) == 0)).tolist()
 
 
+def test_a_long_run_is_joined_whole():
+    size, draw = 5000, np.random.default_rng(4)
+    rows = pd.DataFrame({"tree": 3, "path": [b"p" * 12 + i.to_bytes(4, "big") for i in range(size)], "node": np.arange(size)})
+    # Only the first and the last text are alike; the others share no more than the prefix.
+    drawn = draw.integers(0, 256, (size, 128), dtype=np.uint8)
+    drawn[-1] = drawn[0]
+    rows["bytes"] = [x.tobytes() for x in drawn]
+    for cuts in ([0, size], [0, 700, 1900, 4999, size]):
+        frames = [rows.iloc[a:b].reset_index(drop=True) for a, b in itertools.pairwise(cuts)]
+        found = pd.concat([*shingle_join._walk(6, 0.68)(iter(frames[:2])), *shingle_join._walk(6, 0.68)(iter(frames[2:]))])
+        linked = collections.defaultdict(set)
+        for a, *ends in found.itertuples(index=False):
+            for b in filter(lambda x: x is not None, ends):
+                linked[a].add(b)
+                linked[b].add(a)
+        seen, ahead = {0}, [0]
+        while ahead:
+            new = linked[ahead.pop()] - seen
+            seen |= new
+            ahead.extend(new)
+        assert size - 1 in seen
+
+
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
 ]
