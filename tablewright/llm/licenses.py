@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import math
 import re
 from collections import Counter
@@ -14,24 +15,42 @@ from pyspark.sql import functions as F
 from tablewright.llm.storage import read, text_batches
 from tablewright.operators.relational import bounded_broadcast
 
+_CREATIVE = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = [
+    ("GPL", "General", "2", "June 1991"), ("GPL", "General", "3", "29 June 2007"), ("LGPL", "Lesser General", "2.1", "February 1999"),
+    ("LGPL", "Lesser General", "3", "29 June 2007"), ("AGPL", "Affero General", "3", "19 November 2007"),
+]
 #: Usual statements of each licence.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
     "BSD-3-Clause": [
         "Released under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "Licensed under the Creative Commons CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-2.0": ["Licensed under the Eclipse Public License, version 2.0", "Eclipse Public License v 2.0"],
+    "ISC": ["Released under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "MIT": ["Released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0", "Mozilla Public License Version 2.0"],
+    **{f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0", f"Licensed under a Creative Commons {name} 4.0 International License"]
+       for short, name in _CREATIVE.items()},
+    **{f"{short}-{version if '.' in version else version + '.0'}": [
+        f"This work is licensed under the GNU {name} Public License, version {version}",
+        f"GNU {name} Public License Version {version}, {date}", f"Licensed under {short} v{version}",
+    ] for short, name, version, date in _GNU},
 }
-_STATEMENT = re.compile(r"(?i)licen[cs]ed?\b|\bpermission is hereby granted|\bredistribution and use")
-_END = re.compile(r"[<>\n]|[.!?](?=\s)")
-_TERM = re.compile(r"[a-z]+|[0-9]+")
-#: Characters of a statement on either side of its key word.
-REACH = 300
+_STATEMENT = re.compile(r"(?i)licen[cs]ed?\b|\bpermission (?:is hereby granted|to use)|\bredistribution and use")
+#: Tags that end a sentence, and all others.
+_BLOCK = re.compile(r"(?i)</?(?:article|body|br|dd|div|dt|footer|h[1-6]|head|header|html|li|main|nav|ol|p|pre|script|section|style|table|t[dhr]|title|ul)\b[^<>]*>")
+_TAG = re.compile(r"</?[A-Za-z][^<>]*>")
+#: Sentences may go on over lines, with or without comment marks, but not over an empty one.
+_END = re.compile(r"\n[^\w\n]*\n|[.!?](?=\s)")
+_TERM = re.compile(r"[^\W\d_]+|[0-9]+")
+#: Words from the key word on that are compared if the sentence as a whole is like no template.
+PHRASES = (12, 9, 7, 5)
 
 
 class Templates:
@@ -41,10 +60,12 @@ class Templates:
         terms = [(name, Counter(_TERM.findall(text.lower()))) for name, texts in templates.items() for text in texts]
         held = Counter(t for _, found in terms for t in found)
         self.idf = {t: math.log(1 + len(terms) / n) for t, n in held.items()}
+        #: Words that no template holds weigh as much as those of a single one.
+        self.rare = math.log(1 + len(terms))
         self.vectors = [(name, self.vector(found)) for name, found in terms]
 
     def vector(self, terms: Counter) -> dict[str, float]:
-        weights = {t: n * self.idf[t] for t, n in terms.items() if t in self.idf}
+        weights = {t: n * self.idf.get(t, self.rare) for t, n in terms.items()}
         norm = math.sqrt(sum(x * x for x in weights.values()))
         return {t: x / norm for t, x in weights.items()} if norm else {}
 
@@ -55,15 +76,23 @@ class Templates:
         return max(scores, default=(0.0, None), key=lambda x: (x[0], x[1]))
 
 
-def statements(text: str) -> set[str]:
-    """The sentences in which a text speaks of a licence."""
-    found = set()
-    for m in _STATEMENT.finditer(text):
-        before, after = text[max(0, m.start() - REACH) : m.start()], text[m.end() : m.end() + REACH]
-        start = max((x.end() for x in _END.finditer(before)), default=0)
-        end = _END.search(after)
-        found.add(before[start:] + m.group() + (after[: end.start()] if end else after))
-    return found
+def statements(text: str) -> list[list[str]]:
+    """The sentences in which a text speaks of a licence, without tags, each followed by ever shorter parts of it."""
+    found: dict[str, list[str]] = {}
+    if _STATEMENT.search(text):
+        for sentence in _END.split(html.unescape(_TAG.sub(" ", _BLOCK.sub("\n\n", text)))):
+            keys = [m.start() for m in _STATEMENT.finditer(sentence)]
+            if keys and sentence not in found:
+                lines = [x for x in sentence.split("\n") if _STATEMENT.search(x)]
+                after = [sentence[k : k + 20 * PHRASES[0]].split() for k in keys]
+                found[sentence] = [sentence, *lines, *(" ".join(x[:n]) for n in PHRASES for x in after)]
+    return list(found.values())
+
+
+def stated_license(text: str, known: Templates, least: float) -> tuple[float, str | None]:
+    """Cosine and name of the licence that a text states most clearly; of each sentence the longest part that is like a template counts."""
+    likely = (next((x for x in map(known.nearest, parts) if x[0] >= least), (0.0, None)) for parts in statements(text))
+    return max(likely, default=(0.0, None), key=lambda x: (x[0], x[1] or ""))
 
 
 def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = 0.5) -> DataFrame:
@@ -85,8 +114,8 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEM
     def own(texts: pd.Series) -> pd.DataFrame:
         known, out = Templates(templates), []
         for text in texts:
-            score, name = max((known.nearest(x) for x in statements(text or "")), default=(0.0, None), key=lambda x: (x[0], x[1] or ""))
-            out.append((name, score) if score >= least else (None, None))
+            score, name = stated_license(text or "", known, least)
+            out.append((name, score) if name else (None, None))
         return pd.DataFrame(out, columns=["license", "score"])
 
     files = text_batches(files).drop("license", "score", "origin")

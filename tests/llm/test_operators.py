@@ -308,3 +308,14 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
         "r/LICENSE": ("MIT", "own"), "r/a/x.py": ("MIT", "folder"), "r/b/COPYING.txt": ("Apache-2.0", "own"), "r/b/c/d.py": ("Apache-2.0", "folder"),
         "r/b/e.py": ("GPL-3.0", "own"), "s/x": (None, None), None: (None, None), "top": (None, None),
     }
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    ('<p>Licensed under <a href="https://creativecommons.org/licenses/by/4.0/">CC BY 4.0</a></p>', "CC-BY-4.0"),
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("# Licensed under the Apache\n# License, Version 2.0\nimport os", "Apache-2.0"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "LGPL-3.0"), ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991", "GPL-2.0"),
+    ("All photographs here are licensed under CC&nbsp;BY-NC&nbsp;4.0 unless their captions say otherwise", "CC-BY-NC-4.0"),
+    ("Drivers need a licence for heavy goods vehicles", None),
+])
+def test_statements_name_their_licence(text, name):
+    assert licenses.stated_license(text, licenses.Templates(licenses.TEMPLATES), 0.5)[1] == name
