@@ -37,6 +37,12 @@ _FORMAT = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[a-z]_[A-Za-z0-9]{36}|[0-9a-f
 PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "sk_", "sk-", "xox", "eyJ", "AIza")
 #: Names that secrets are assigned to.
 NAMES = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key|credential)s?\W{1,5}\Z")
+#: Any value assigned to such a name, however short: in quotes, or up to a space or the next part of a query.
+_NAMED = re.compile(
+    r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key|credential)s?[\"']?\s{0,2}[=:]\s{0,2}"
+    r"(?:\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|(?P<plain>(?:(?!&\w+=)[^\s\"'<>])*(?!&\w+=)[^\s\"'<>.,;:)]))")
+#: One of these stands in every such name.
+_NAME_PARTS = ("passw", "pwd", "secret", "token", "key", "credential")
 _ASSIGNED = re.compile(r"[=:]\s?[\"']?\Z")
 _CHANGE = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")
 RULES = 5
@@ -85,11 +91,16 @@ def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int, int, tuple[i
 
     A vote is 1 for, 0 against and 2 for no opinion.  Features are numbers of
     classes: length, changes between letters and digits, letter case, share of
-    digits, and what stands before.
+    digits, and whether it is assigned to something, or to a secret's name.
     """
-    for m in _CANDIDATE.finditer(text):
-        word, start, end = m.group(), m.start(), m.end()
-        if any(a < end and start < b for a, _, b in spans) or word.isdecimal():
+    lower = text.lower()
+    named = [m.span(m.lastgroup) for m in _NAMED.finditer(text)] if any(x in lower for x in _NAME_PARTS) else []
+    runs = [m.span() for m in _CANDIDATE.finditer(text) if not m.group().isdecimal()]
+    if named:
+        runs = [(a, b) for a, b in runs if not any(c < b and a < d for c, d in named)]
+    for start, end in sorted([*named, *runs]):
+        word = text[start:end]
+        if any(a < end and start < b for a, _, b in spans):
             continue
         before = text[max(0, start - 24) : start]
         changes, digits = len(_CHANGE.findall(word)) / len(word), sum(x.isdecimal() for x in word) / len(word)
@@ -102,7 +113,7 @@ def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int, int, tuple[i
             0 if re.search("[a-z]{7}|[A-Z]{9}|^[0-9-]+$", word) else 2,
         )
         case = word.islower() + 2 * word.isupper()
-        yield start, end, votes, (min(len(word) // 8, 5), min(int(changes * 10), 5), case, int(digits * 4), int(assigned))
+        yield start, end, votes, (min(len(word) // 8, 5), min(int(changes * 10), 5), case, int(digits * 4), 2 if (start, end) in named else int(assigned))
 
 
 def reliabilities(votes: np.ndarray, counts: np.ndarray, turns: int = 50) -> np.ndarray:

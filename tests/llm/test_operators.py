@@ -298,6 +298,15 @@ def test_secrets_are_learnt_and_removed(spark, docs):
     assert privacy.learn_secrets(docs) is None and privacy.find_private(docs, None).count() == docs.count()
 
 
+def test_short_passwords_are_found_by_their_names():
+    # Made up for the test.
+    texts = {"my password: hunter2 ok": "hunter2", "pwd=S3cret!x": "S3cret!x", 'password = "correct horse"': "correct horse", "see ?token=ab12&page=3": "ab12", "no password here": None}
+    seen = collections.Counter((*v, *f) for x in texts for _, _, v, f in privacy.candidates(x, []))
+    rows, counts = np.array(list(seen)), np.array(list(seen.values()), dtype=float)
+    weights = privacy.fit_classifier(rows[:, privacy.RULES :], privacy.reliabilities(rows[:, : privacy.RULES], counts), counts)
+    assert {x: next((x[a:b] for a, _, b in privacy.all_spans(x, weights)), None) for x in texts} == texts
+
+
 def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     files = [
         ("r/LICENSE", "Released under the MIT License."), ("r/a/x.py", "print()"), ("r/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."),
