@@ -47,6 +47,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """Word, symbol, line and repeat counts of every text, with a hash and word count of each line.
 
     Lines are normalised for the hash: lower case, digits and punctuation left out.
+    Those without letters are hashed as they are, so rows of numbers differ.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_extract_all("text", F.lit(f"[^{SPACE}]+"), F.lit(0))
@@ -54,7 +55,7 @@ def measure(docs: DataFrame) -> DataFrame:
     facts = docs.select("doc_id", F.col("source").alias("host"), text.alias("text"))
     facts = facts.withColumns({"words": words, "lines": lines})
     normal = F.transform("lines", lambda x: F.struct(
-        F.xxhash64(F.regexp_replace(F.lower(x), r"[\P{L}]+", " ")).alias("line"),
+        F.xxhash64(F.when(x.rlike(r"\p{L}"), F.regexp_replace(F.lower(x), r"[\P{L}]+", " ")).otherwise(x)).alias("line"),
         F.regexp_count(x, F.lit(f"[^{SPACE}]+")).alias("words"),
     ))
     return facts.select(

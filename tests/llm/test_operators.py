@@ -143,6 +143,12 @@ def test_documents_made_of_common_lines_go_and_copies_count_once(spark):
     assert {i for i, k in kept.items() if not k} == set(range(8))
 
 
+def test_different_rows_of_numbers_are_no_common_line(spark):
+    rows = [(i, "\n".join(f"{i} {j} {i * j + 7}" for j in range(12)), "host") for i in range(9)]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), line_limit=5).collect()
+    assert all(r["kept"] and r["n_removed_words"] == 0 for r in judged)
+
+
 def test_languages_are_told_on_held_out_rows(spark, root):
     rows = language.document_languages(spark, root).join(read(spark, root, "documents").select("doc_id", "lang"), "doc_id").where("held_out").toPandas()
     assert (rows["lang"] == rows["lang_pred"]).mean() > 0.97 and rows["score"].between(0, 1).all()
