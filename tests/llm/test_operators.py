@@ -248,6 +248,21 @@ def test_links_of_near_copies_are_counted_in_full(spark, monkeypatch, block):
     assert got["n_links"].loc[:69].tolist() == (near.sum(axis=1) + near[:, 0] + (np.arange(70) == 0)).tolist()
 
 
+def test_groups_near_the_threshold_hold_together(spark):
+    texts = []
+    for i in range(400):
+        base = prose(3000 + i, 300).split()
+        texts.append([edited(base, 3 * i + j, 3 + (j > 0)) for j in range(3)])
+    rows = [(3 * i + j, x) for i, own in enumerate(texts) for j, x in enumerate(own)]
+    got = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).toPandas().set_index("doc_id")["group_id"]
+    split = 0
+    for i, own in enumerate(texts):
+        a, b = np.nonzero(similar_pairs(own))
+        split += sum(got[3 * i + x] != got[3 * i + y] for x, y in zip(a, b, strict=True)) > 0
+    # A pair right at the threshold may be missed once in a hundred times.
+    assert split <= len(texts) / 100
+
+
 def test_a_long_run_is_joined_whole():
     size, draw = 5000, np.random.default_rng(4)
     rows = pd.DataFrame({"tree": 3, "path": [b"p" * 12 + i.to_bytes(4, "big") for i in range(size)], "node": np.arange(size)})
