@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import parse_calendar_date
-from tablewright.functions.missing import present_value
+from tablewright.functions.missing import is_present, present_value
 from tablewright.functions.scalars import code_to_label, years_since
 from tablewright.operators import relational as rel
+from tablewright.operators.neighbours import nearest_sites
 from tablewright.session import work_dir
 from tablewright.sources.cache import read_through_cache, save_table
 from tablewright.sources.tables import (
@@ -235,6 +236,21 @@ def home_age(spark: SparkSession, root: str, as_of_year: int = 2017) -> DataFram
     )
 
 
+def comparable_homes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The nearest sold single-family homes of every single-family home, to judge its assessed value by theirs.
+
+    A home needs both coordinates; a comparable also needs an assessed value and a sale.
+    """
+    parcels = read_table(spark, root, "parcels").select("parcelid", "latitude", "longitude", "propertylandusetypeid", "taxvaluedollarcnt")
+    homes = rel.keep_codes(parcels, "propertylandusetypeid", SINGLE_FAMILY_CODES)
+    homes = rel.require_present(homes, ["latitude", "longitude"], how="all").drop("propertylandusetypeid")
+    sold = read_table(spark, root, "parcel_sales").select("parcelid").distinct()
+    comparables = homes.where(is_present(homes, "taxvaluedollarcnt")).join(sold, "parcelid", "left_semi")
+    found = nearest_sites(homes, comparables, "parcelid", "taxvaluedollarcnt", k, unit=1e6)
+    return found.select("parcelid", "rank", F.col("site").alias("comparable_id"), "distance_km",
+                        F.col("taxvaluedollarcnt").alias("tax_value"), F.col("site_value").alias("comparable_tax_value"))
+
+
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _DUCK_DATE = (
@@ -338,3 +354,20 @@ HOME_AGE_SQL = """
 SELECT parcelid, CASE WHEN isnan(yearbuilt) THEN NULL ELSE 2017 - yearbuilt END AS home_age
 FROM parcels
 """
+
+COMPARABLE_HOMES_SQL = """
+WITH homes AS (
+  SELECT parcelid, latitude / 1e6 AS lat, longitude / 1e6 AS lon, taxvaluedollarcnt AS v FROM parcels
+  WHERE propertylandusetypeid IN (261, 279) AND latitude IS NOT NULL AND NOT isnan(latitude)
+    AND longitude IS NOT NULL AND NOT isnan(longitude)),
+sold AS (SELECT * FROM homes WHERE v IS NOT NULL AND NOT isnan(v) AND parcelid IN (SELECT parcelid FROM parcel_sales)),
+pairs AS (
+  SELECT h.parcelid, s.parcelid AS comparable_id, h.v AS tax_value, s.v AS comparable_tax_value,
+    2 * 6371 * asin(least(1, sqrt(sin(radians(h.lat - s.lat) / 2) ** 2
+      + cos(radians(h.lat)) * cos(radians(s.lat)) * sin(radians(h.lon - s.lon) / 2) ** 2))) AS distance_km
+  FROM homes h JOIN sold s ON h.parcelid <> s.parcelid),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY round(distance_km, 9), comparable_id) AS rank FROM pairs)
+SELECT parcelid, CAST(rank AS INT) AS rank, comparable_id, distance_km, tax_value, comparable_tax_value
+FROM ranked WHERE rank <= 5
+"""
