@@ -62,7 +62,8 @@ def histograms(
 
     Empty bins are kept; a column without present values gives no rows.
     ``lower_shift`` reports the first bin's lower edge moved down by 0.1% of
-    the range, as interval labels of right-closed binning do.
+    the range, as interval labels of right-closed binning do; a column with one
+    value has no range and keeps its edge.
     """
     cols = list(cols)
     ranges = dict(ranges or value_ranges(df, cols))
@@ -83,7 +84,7 @@ def histograms(
         e = edges[c]
         for k in range(1, bins + 1):
             lower = e[k - 1]
-            if lower_shift and k == 1:
+            if lower_shift and k == 1 and ranges[c][0] < ranges[c][1]:
                 lower = e[0] - 0.001 * (e[-1] - e[0])
             rows.append((c, k, lower, e[k], row[f"c{i}_{k}"]))
     return df.sparkSession.createDataFrame(

@@ -33,6 +33,15 @@ def _metrics(sse: float | None, n: int) -> dict[str, float | None]:
     return {"SSE": sse, "MSE": sse / n, "RMSE": math.sqrt(sse / n)}
 
 
+#: Errors that differ by less than this share are equal: they are sums of rounded squares.
+TIE = 1e-9
+
+
+def _lower_on_all(model: dict[str, float | None], base: dict[str, float | None]) -> bool:
+    """Whether the model's error is strictly lower on every metric; a tie is not."""
+    return all(model[k] is not None and base[k] - model[k] > TIE * base[k] for k in ("SSE", "MSE", "RMSE"))
+
+
 def regression_errors(df: DataFrame, y: str = "y", yhat: str = "yhat") -> DataFrame:
     """SSE, ESS, TSS (= SSE + ESS, as defined for in-sample OLS), MSE, RMSE."""
     s = error_sums(df, y, yhat)
@@ -53,7 +62,7 @@ def better_than_baseline(df: DataFrame, y: str = "y", yhat: str = "yhat") -> Dat
     """Model and baseline side by side; better only if strictly lower on all three."""
     s = error_sums(df, y, yhat)
     model, base = _metrics(s["SSE"], s["n"]), _metrics(s["BSSE"], s["n"])
-    better = all(model[k] is not None and model[k] < base[k] for k in ("SSE", "MSE", "RMSE"))
+    better = _lower_on_all(model, base)
     rows = [(k, model[k], base[k], better) for k in ("SSE", "MSE", "RMSE")]
     return df.sparkSession.createDataFrame(
         rows, "metric string, model_metrics double, baseline_metrics double, model_better boolean")
@@ -79,7 +88,7 @@ def split_scores(df: DataFrame, split: str, y: str, yhat: str) -> DataFrame:
     rows = []
     for r in sorted(g, key=lambda r: str(r[split])):
         model, base = _metrics(float(r["sse"]), r["n"]), _metrics(r["n"] * r["vy"], r["n"])
-        better = all(model[k] < base[k] for k in ("SSE", "MSE", "RMSE"))
+        better = _lower_on_all(model, base)
         rows += [(r[split], k, model[k], base[k], better) for k in ("SSE", "MSE", "RMSE")]
     return df.sparkSession.createDataFrame(
         rows, "split string, metric string, model_metrics double, baseline_metrics double, better boolean")

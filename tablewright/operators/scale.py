@@ -126,6 +126,10 @@ class QuantileScaler:
         return out.select(*df.columns)
 
 
+#: Levels that a column may have to be encoded; each becomes a column.
+MAX_LEVELS = 1000
+
+
 def one_hot(
     df: DataFrame,
     cols: Sequence[str],
@@ -137,7 +141,7 @@ def one_hot(
 
     The first level is dropped when ``drop_first``; a null gives all zeros.
     Levels that ``levels`` does not name for a column are found in one distinct
-    pass over all such columns; what it returns is as large as the result is wide.
+    pass over all such columns.  A column with more than ``MAX_LEVELS`` is an error.
     """
     cols = list(cols)
     if not cols:
@@ -146,8 +150,11 @@ def one_hot(
     unknown = [c for c in cols if c not in (levels or {})]
     if unknown:
         long = df.select(*[F.col(c).cast("string").alias(c) for c in unknown]).unpivot([], unknown, "column", "level")
-        for r in long.where(F.col("level").isNotNull()).distinct().collect():
+        for r in long.where(F.col("level").isNotNull()).distinct().limit(MAX_LEVELS * len(unknown) + 1).collect():
             known[r["column"]].append(r["level"])
+        for c in unknown:
+            if len(known[c]) > MAX_LEVELS:
+                raise ValueError(f"{c} has more than {MAX_LEVELS} levels, too many for a column each")
     out = df
     lower = {n.lower() for n in df.columns}
     for c in cols:

@@ -6,21 +6,23 @@ out ``n - floor((1 - test) n)`` rows, the second holds out
 ``m - floor((1 - validate) m)`` of the remaining ``m``.  The order depends only
 on the seed and the keys, never on partitioning.
 
-No task sorts a whole table or class.  Hash values are cut into equal ranges
-(buckets) by their top bits; a small table of per-bucket counts tells which
-buckets lie wholly inside one set and which straddle a cut.  Only the rows of
-straddling buckets are ranked, each bucket in its own task.
+No task sorts a whole table or class.  Hashes are spread evenly, so the place of
+a cut is known up to chance; counting passes narrow it down until few rows are
+left around it, and only those are ranked.  Two cut rows per class reach the
+driver, and every row is labelled by comparing it with them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows around a cut that are ranked to find it.
 BUCKET_ROWS = 50_000
 
 
@@ -67,8 +69,51 @@ def stratified_sizes(class_counts: dict, test: float = 0.2, validate: float = 0.
     return {k: (remain[k] - vals[k], vals[k], tests[k]) for k in class_counts}
 
 
-def _bits_for(n: int) -> int:
-    return max(0, min(20, math.ceil(math.log2(max(1, n) / BUCKET_ROWS)))) if n > BUCKET_ROWS else 0
+@dataclass
+class _Cut:
+    """Hashes between which the row at place ``want`` of a class lies, and the rows before and between them."""
+
+    group: object
+    number: int
+    want: int
+    low: int
+    high: int
+    before: int
+    rows: int
+
+    def probes(self) -> tuple[int, int]:
+        """Hashes that very likely enclose the cut closely."""
+        share, spread = (self.want - self.before + 0.5) / self.rows, 4 / math.sqrt(self.rows)
+        return tuple(self.low + int((self.high - self.low) * min(1.0, max(0.0, share + x))) for x in (-spread, spread))
+
+    def narrow(self, probes: tuple[int, int], counts: tuple[int, int]) -> None:
+        """Take the part that holds the cut, given the rows below each probe."""
+        edges = [self.low, *probes, self.high]
+        below = [self.before, *counts, self.before + self.rows]
+        k = next(i for i in (0, 1, 2) if self.want < below[i + 1])
+        self.low, self.high, self.before, self.rows = edges[k], edges[k + 1], below[k], below[k + 1] - below[k]
+
+
+def _cut_rows(base: DataFrame, grp: str, keys: Sequence[str], cuts: list[_Cut]) -> dict:
+    """(hash, keys) of the row at each cut, by class and number of the cut."""
+    spark, kind = base.sparkSession, base.schema[grp].dataType.simpleString()
+
+    def near(rows: list[tuple], columns: str) -> DataFrame:
+        table = F.broadcast(spark.createDataFrame(rows, f"_g {kind}, _i int, {columns}"))  # two rows for each class
+        return base.join(table, F.col(grp).eqNullSafe(F.col("_g")))
+
+    while wide := [c for c in cuts if c.rows > BUCKET_ROWS and c.high - c.low > 1]:
+        probes = {(c.group, c.number): c.probes() for c in wide}
+        counted = near([(*k, *v) for k, v in probes.items()], "_a long, _b long").groupBy("_g", "_i").agg(
+            F.count_if(F.col("_h") < F.col("_a")).alias("a"), F.count_if(F.col("_h") < F.col("_b")).alias("b")).collect()
+        counts = {(r["_g"], r["_i"]): (r["a"], r["b"]) for r in counted}
+        for c in wide:
+            c.narrow(probes[c.group, c.number], counts[c.group, c.number])
+    around = near([(c.group, c.number, c.low, c.high, c.want - c.before + 1) for c in cuts], "_a long, _b long, _place long")
+    order = Window.partitionBy("_g", "_i").orderBy("_h", *keys)
+    ranked = around.where("_h >= _a and _h <= _b").withColumn("_r", F.row_number().over(order)).where("_r = _place")
+    return {(r["_g"], r["_i"]): (r["_h"], *(r[f"_k{i}"] for i in range(len(keys))))
+            for r in ranked.select("_g", "_i", "_h", *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).collect()}
 
 
 def assign_split(
@@ -97,42 +142,26 @@ def assign_split(
         sizes = stratified_sizes(class_counts, test, validate)
     else:
         sizes = {k: stage_sizes(v, test, validate) for k, v in class_counts.items()}
-    bits = _bits_for(max(class_counts.values(), default=0))
-    base = base.withColumn("_b", F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long"))
-    per_bucket = base.groupBy(grp, "_b").agg(F.count(F.lit(1)).alias("_rows")).collect()
-    by_group: dict = {}
-    for r in per_bucket:
-        by_group.setdefault(r[grp], []).append((r["_b"], r["_rows"]))
-    whole, straddle = [], []
-    for g, buckets in by_group.items():
-        n_train, n_val, _ = sizes[g]
-        cuts = (n_train, n_train + n_val)
-        offset = 0
-        for b, c in sorted(buckets):
-            first, last = offset, offset + c - 1
-            label = None
-            if last < cuts[0]:
-                label = "train"
-            elif first >= cuts[0] and last < cuts[1]:
-                label = "validate"
-            elif first >= cuts[1]:
-                label = "test"
-            if label:
-                whole.append((g, b, label))
-            else:
-                straddle.append((g, b, offset, cuts[0], cuts[1]))
-            offset += c
-    gtype = base.schema[grp].dataType.simpleString()
-    whole_df = spark.createDataFrame(whole, f"_g {gtype}, _wb long, {out} string")
-    cut_df = spark.createDataFrame(straddle, f"_g {gtype}, _wb long, _off long, _c1 long, _c2 long")
-    cols = df.columns
-    same = F.col(grp).eqNullSafe(F.col("_g")) & (F.col("_b") == F.col("_wb"))  # null is a class like others
-    labelled = base.join(F.broadcast(whole_df), same, "inner").select(*cols, out)
-    if straddle:
-        w = Window.partitionBy(grp, "_b").orderBy("_h", *keys)
-        ranked = base.join(F.broadcast(cut_df), same, "inner").withColumn(
-            "_r", F.col("_off") + F.row_number().over(w) - 1)
-        label = F.when(F.col("_r") < F.col("_c1"), "train").when(F.col("_r") < F.col("_c2"), "validate") \
-            .otherwise("test")
-        labelled = labelled.unionByName(ranked.select(*cols, label.alias(out)))
-    return labelled
+    cuts = [_Cut(g, i, want, -(1 << 63), (1 << 63) - 1, 0, class_counts[g])
+            for g, (train, valid, _) in sizes.items() for i, want in enumerate((train, train + valid)) if want < class_counts[g]]
+    found = _cut_rows(base, grp, keys, cuts) if cuts else {}
+    place = F.struct("_h", *keys)
+    if stratify:
+        names = ["_h", *keys]
+        kinds = ", ".join(f"_{i}_{j} {base.schema[c].dataType.simpleString()}" for i in (0, 1) for j, c in enumerate(names))
+        rows = [(g, *(x for i in (0, 1) for x in found.get((g, i), [None] * len(names)))) for g in sizes]
+        table = spark.createDataFrame(rows, f"_g {base.schema[grp].dataType.simpleString()}, {kinds}")
+        base = base.join(F.broadcast(table), F.col(grp).eqNullSafe(F.col("_g")))  # null is a class like others
+        ends = [F.struct(*[F.col(f"_{i}_{j}") for j in range(len(names))]) for i in (0, 1)]
+        before = [F.col(f"_{i}_0").isNull() | (place < ends[i]) for i in (0, 1)]
+    else:
+        before = [_before(base, place, keys, found.get((0, i))) for i in (0, 1)]
+    label = F.when(before[0], "train").when(before[1], "validate").otherwise("test")
+    return base.select(*df.columns, label.alias(out))
+
+
+def _before(base: DataFrame, place: Column, keys: Sequence[str], cut: tuple | None) -> Column:
+    """Whether a row lies before a cut; without one all do."""
+    if cut is None:
+        return F.lit(True)
+    return place < F.struct(*[F.lit(v).cast(base.schema[c].dataType) for c, v in zip(["_h", *keys], cut)])

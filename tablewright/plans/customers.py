@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import binning, clean, profile, scale, split
 from tablewright.operators.clean import Fences
+from tablewright.operators.logistic import LogisticModel, log_loss
+from tablewright.operators.segments import Segments
 from tablewright.plans.property import _root_tag
 from tablewright.session import work_dir
 from tablewright.sources import versioned
@@ -24,6 +26,12 @@ from tablewright.sources.tables import read_table
 CUSTOMER_NUMERIC = ["age", "annual_income", "spending_score"]
 SEED = 1349
 
+# What a churn model learns from: numbers, yes/no answers and categories.
+CHURN_NUMBERS = ["senior_citizen", "tenure", "monthly_charges", "total_charges"]
+CHURN_ANSWERS = ["partner", "dependents", "phone_service", "multiple_lines", "online_security", "online_backup",
+                 "device_protection", "tech_support", "streaming_tv", "streaming_movies", "paperless_billing"]
+CHURN_CATEGORIES = ["gender", "contract_type", "internet_service_type", "payment_type"]
+
 # Whole-cell codes of the churn recipe's service columns.
 YES_NO_CODES = {"Yes": 1, "No": 0, "No phone service": 0, "No internet service": 0}
 
@@ -158,3 +166,61 @@ def scaled_split_report(spark: SparkSession, root: str, seed: int = SEED) -> Dat
     return long.groupBy("split", "column").agg(
         F.count("value").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
         F.avg("value").alias("mean"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def churn_features(subscribers: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Subscribers with ``churn`` as 0/1 and every feature as a number, and the features' names."""
+    from tablewright.functions.scalars import blank_to_number
+
+    coded = subscribers.withColumns({c: (F.col(c) == "Yes").cast("int") for c in [*CHURN_ANSWERS, "churn"]})
+    coded = coded.withColumn("total_charges", blank_to_number(F.col("total_charges")))
+    coded = scale.one_hot(coded.select("customer_id", "churn", *CHURN_NUMBERS, *CHURN_ANSWERS, *CHURN_CATEGORIES), CHURN_CATEGORIES)
+    return coded, [c for c in coded.columns if c not in ("customer_id", "churn")]
+
+
+def fit_churn_model(subscribers: DataFrame, out_dir: str, seed: int = SEED) -> tuple[DataFrame, LogisticModel]:
+    """Split, scale and fit; store the model and its log loss beside that of a constant guess.
+
+    ``<out_dir>/model`` holds a row for the intercept and each feature with its
+    weight and scaling, ``<out_dir>/log_loss`` one for each holdout set.
+    """
+    spark = subscribers.sparkSession
+    coded, features = churn_features(subscribers)
+    labelled = save_table(split.assign_split(coded, ["customer_id"], seed=seed, stratify="churn"), f"{out_dir}/labelled")
+    scaled, scaler = scale.fit_on_train(labelled, features, scale.MinMaxScaler)
+    # Newton's steps read the scaled train rows again and again.
+    train = save_table(scaled.where(F.col("split") == "train").select("churn", *features), f"{out_dir}/train")
+    model = LogisticModel.fit(train, features, "churn")
+    rows = [("(intercept)", model.intercept, None, None), *((c, w, *scaler.ranges[c]) for c, w in zip(features, model.weights))]
+    save_table(spark.createDataFrame(rows, "term string, weight double, train_min double, train_max double"), f"{out_dir}/model")
+    scored = scaled.select("customer_id", "split", "churn", model.probability().alias("p_churn"))
+    share = train.agg(F.avg("churn")).first()[0]
+    losses = scored.where(F.col("split") != "train").groupBy("split").agg(
+        log_loss(F.col("churn"), F.col("p_churn")).alias("log_loss"), log_loss(F.col("churn"), F.lit(share)).alias("constant_log_loss"))
+    save_table(losses, f"{out_dir}/log_loss")
+    return scored, model
+
+
+def churn_model(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Every subscriber's probability of leaving, by a logistic model of the train subscribers."""
+    out = work_dir(spark, f"churn_model/{_root_tag(root)}", fresh=True)
+    return fit_churn_model(read_table(spark, root, "subscribers"), out, seed)[0]
+
+
+def segment_shoppers(shoppers: DataFrame, out_dir: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Shoppers inside the fences with their segment; ``<out_dir>/segments`` describes the segments."""
+    kept, _ = clean.remove_outliers(shoppers, CUSTOMER_NUMERIC, 1.5)
+    segments = Segments.fit(kept, CUSTOMER_NUMERIC, k, seed)
+    numbered = kept.select("customer_id", *CUSTOMER_NUMERIC, segments.number().alias("segment"))
+    save_table(numbered.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(f"mean_{c}") for c in CUSTOMER_NUMERIC]), f"{out_dir}/segments")
+    return numbered.select("customer_id", "segment")
+
+
+def shopper_segments(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Mall customers in five segments of similar age, income and spending score."""
+    out = work_dir(spark, f"shopper_segments/{_root_tag(root)}", fresh=True)
+    return segment_shoppers(read_table(spark, root, "shoppers"), out, seed=seed)

@@ -19,6 +19,7 @@ from tablewright.functions.dates import parse_calendar_date
 from tablewright.functions.missing import is_present, present_value
 from tablewright.functions.scalars import code_to_label, years_since
 from tablewright.operators import relational as rel
+from tablewright.operators.audit import audit_links
 from tablewright.operators.neighbours import nearest_sites
 from tablewright.session import work_dir
 from tablewright.sources.cache import read_through_cache, save_table
@@ -53,6 +54,10 @@ NARROW_COLUMNS = [
     "taxvaluedollarcnt", "yearbuilt", "taxamount", "fips",
 ]
 
+# Child table, key and parent table of every join behind the wide table.
+PROPERTY_LINKS = [*(("parcels", key, table) for table, key, _ in LOOKUPS),
+                  ("parcel_sales", "parcelid", "parcels"), ("parcel_list", "parcelid", "parcels")]
+
 WIDE_COLUMNS = PARCEL_NAMES + DESCRIPTION_NAMES + ["sale_id", "logerror", "transactiondate", "unique"]
 
 
@@ -251,6 +256,16 @@ def comparable_homes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
                         F.col("taxvaluedollarcnt").alias("tax_value"), F.col("site_value").alias("comparable_tax_value"))
 
 
+def join_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """What each of the nine links behind the wide property table matches and loses.
+
+    The keys that match nothing are stored with their row counts.
+    """
+    tables = {t: read_table(spark, root, t) for t in ("parcels", "parcel_sales", "parcel_list", *(t for t, _, _ in LOOKUPS))}
+    out = work_dir(spark, f"join_integrity/{_root_tag(root)}", fresh=True)
+    return audit_links(tables, PROPERTY_LINKS, out)[0]
+
+
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _DUCK_DATE = (
@@ -371,3 +386,12 @@ ranked AS (
 SELECT parcelid, CAST(rank AS INT) AS rank, comparable_id, distance_km, tax_value, comparable_tax_value
 FROM ranked WHERE rank <= 5
 """
+
+JOIN_INTEGRITY_REPORT_SQL = " UNION ALL ".join(f"""
+SELECT '{child}' AS child, '{key}' AS key, '{parent}' AS parent, count(*) AS n_rows,
+  count(*) FILTER (WHERE {key} IS NULL) AS n_missing,
+  count(*) FILTER (WHERE {key} IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS n_matched,
+  count(*) FILTER (WHERE {key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS n_unmatched,
+  count(DISTINCT {key}) FILTER (WHERE {key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS n_unmatched_keys,
+  (SELECT count(*) FROM {parent} p WHERE NOT EXISTS (SELECT 1 FROM {child} c WHERE c.{key} = p.{key})) AS n_unused_parents
+FROM {child}""" for child, key, parent in PROPERTY_LINKS)
