@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.storage import read, text_batches
+from tablewright.llm.storage import read, release_memory, text_batches
 
 #: Id that ends every document.
 END_ID = 1
@@ -24,6 +24,9 @@ END_ID = 1
 GROUP_ROWS = 8192
 GROUP_BYTES = 24 << 20
 
+#: Words whose ids a worker keeps, about 10 MB; more save no time, as frequent words come first.
+KEPT_WORDS = 50_000
+
 PIECES = "doc_id {id}, piece int, start long, length long, tokens binary"
 PACKED = PIECES + ", sequence_id long, offset long"
 
@@ -125,7 +128,7 @@ class WordEncoder:
     whose lower case depends on their place) go to the tokenizer as they are.
     """
 
-    def __init__(self, definition: str, kept_words: int = 400_000) -> None:
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -152,6 +155,7 @@ def _cutter(definition, capacity: int) -> Callable[[Iterator[pd.DataFrame]], Ite
     """The task that turns documents into pieces of at most ``capacity`` ids."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_memory()
         key = hash(definition.value)
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(definition.value))
         end, step = array("I", [END_ID]).tobytes(), 4 * capacity

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import work_dir
@@ -33,3 +36,14 @@ def text_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
     if conf.get(name) == "10000":
         conf.set(name, str(rows))
     return docs
+
+
+def release_memory() -> None:
+    """Give back what a worker's earlier tasks have freed but its allocators still hold.
+
+    Spark keeps workers from stage to stage, so that memory would add up.
+    """
+    pyarrow.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
