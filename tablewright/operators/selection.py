@@ -56,6 +56,67 @@ def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     return Moments(tuple(cols), r["n"], mean, cov)
 
 
+def grouped_moments(df: DataFrame, cols: Sequence[str], group: str) -> dict[object, Moments]:
+    """Moments of every group of rows, in one pass; for few groups."""
+    cols, k = list(cols), len(cols)
+    places = [(i, j) for i in range(k) for j in range(i, k)]
+    rows = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c) for c in cols]).alias("mean"),
+        F.array(*[F.covar_pop(cols[i], cols[j]) for i, j in places]).alias("cov")).collect()
+    found = {}
+    for r in rows:
+        cov = np.zeros((k, k))
+        for (i, j), value in zip(places, r["cov"]):
+            cov[i, j] = cov[j, i] = value
+        found[r[group]] = Moments(tuple(cols), r["n"], np.array(r["mean"]), cov)
+    return found
+
+
+def pooled(parts: Sequence[Moments]) -> Moments:
+    """Moments of the rows of all ``parts`` together."""
+    n = sum(p.n for p in parts)
+    mean = sum(p.n * p.mean for p in parts) / n
+    cov = sum(p.n * (p.cov + np.outer(p.mean - mean, p.mean - mean)) for p in parts) / n
+    return Moments(parts[0].names, n, mean, cov)
+
+
+def squared_error(m: Moments, features: Sequence[str], target: str, intercept: float, beta: np.ndarray) -> float:
+    """Mean squared error of a linear model on the rows behind ``m``."""
+    weights = np.zeros(len(m.names))
+    weights[[m.names.index(f) for f in features]] = -beta
+    weights[m.names.index(target)] = 1.0
+    return float((weights @ m.mean - intercept) ** 2 + max(weights @ m.cov @ weights, 0.0))
+
+
+def cross_validate(df: DataFrame, features: Sequence[str], target: str, fold: str) -> DataFrame:
+    """Error of least squares on unseen folds for every number of features.
+
+    Each fold is predicted by models of the other folds' rows, from which the
+    feature with the smallest raw coefficient is dropped until one is left.  One
+    pass over the rows gives each fold's moments; fits and errors follow from
+    them.  ``chosen`` marks the number of features with the smallest error over
+    all folds.  With a single fold there is nothing to learn from, and no row.
+    """
+    folds = grouped_moments(df, [*features, target], fold)
+    rows, errors = [], {}
+    for name, own in sorted(folds.items()):
+        others = [m for other, m in folds.items() if other != name]
+        if not others:
+            continue
+        train, alive = pooled(others), list(features)
+        while alive:
+            intercept, beta = ols_coefficients(train, alive, target)
+            mse = squared_error(own, alive, target, intercept, beta)
+            rows.append((len(alive), name, ",".join(alive), own.n, math.sqrt(mse), math.sqrt(own.cov[-1, -1])))
+            errors[len(alive)] = errors.get(len(alive), 0.0) + own.n * mse
+            alive.pop(int(np.argmin(np.abs(beta))))
+    n = sum(m.n for m in folds.values())
+    best = min(errors, key=lambda k: (errors[k], k), default=None)
+    return df.sparkSession.createDataFrame(
+        [(*r, math.sqrt(errors[r[0]] / n), r[0] == best) for r in rows],
+        "n_features int, fold int, features string, n_rows bigint, rmse double, baseline_rmse double, pooled_rmse double, chosen boolean")
+
+
 def f_survival(f: float, d1: float, d2: float) -> float:
     """P(F > f) for an F(d1, d2) variable, by the incomplete beta function of Spark's Commons Math."""
     if math.isnan(f):
@@ -108,6 +169,13 @@ def ols_coefficients(m: Moments, features: Sequence[str], target: str) -> tuple[
     return intercept, beta
 
 
+def ridge_coefficients(m: Moments, features: Sequence[str], target: str, penalty: float = 1.0) -> tuple[float, np.ndarray]:
+    """Intercept and slopes that minimise the summed squared error plus ``penalty`` times the squared slopes."""
+    idx, t = [m.names.index(f) for f in features], m.names.index(target)
+    beta = np.linalg.solve(m.n * m.sub(idx) + penalty * np.eye(len(idx)), m.n * m.cov[idx, t])
+    return float(m.mean[t] - beta @ m.mean[idx]), beta
+
+
 def rfe_ranking(m: Moments, features: Sequence[str], target: str, n_select: int) -> list[int]:
     """Recursive elimination by smallest absolute raw coefficient.
 

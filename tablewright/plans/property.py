@@ -22,7 +22,7 @@ from tablewright.operators import relational as rel
 from tablewright.operators.audit import audit_links
 from tablewright.operators.neighbours import nearest_sites
 from tablewright.session import work_dir
-from tablewright.sources.cache import read_through_cache, save_table
+from tablewright.sources.cache import cache_by_content, read_through_cache, save_table
 from tablewright.sources.tables import (
     DESCRIPTION_NAMES,
     LOOKUPS,
@@ -118,7 +118,11 @@ def latest_enriched_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wide_table_cached(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
-    """The wide property table through its own read-through cache."""
+    """The wide property table through its own read-through cache.
+
+    The copy is found by the folder's name alone: replaced tables need ``refresh``,
+    or ``wide_table_by_content``, which notices them.
+    """
     path = work_dir(spark, f"cache/wide_table/{_root_tag(root)}")
     return read_through_cache(
         spark, path, lambda: build_latest_enriched_records(PropertyTables.load(spark, root)),
@@ -126,6 +130,12 @@ def wide_table_cached(spark: SparkSession, root: str, refresh: bool = False) ->
     )
 
 
+def wide_table_by_content(spark: SparkSession, tables: PropertyTables, path: str) -> DataFrame:
+    """The wide property table from a copy under ``path`` as long as none of the ten tables has changed."""
+    inputs = {"parcels": tables.parcels, "parcel_sales": tables.sales, "parcel_list": tables.parcel_list, **tables.lookups}
+    return cache_by_content(spark, path, inputs, lambda: build_latest_enriched_records(tables))
+
+
 def read_through_cache_job(spark: SparkSession, root: str) -> DataFrame:
     """The wide property table served from its cache when a complete copy exists."""
     return wide_table_cached(spark, root)

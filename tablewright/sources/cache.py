@@ -9,9 +9,12 @@ own cache path.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.sources import versioned
 
@@ -40,3 +43,29 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     """
     folder = versioned.write_version(df, path)
     return df.sparkSession.read.parquet(folder)
+
+
+def content_fingerprint(tables: Mapping[str, DataFrame]) -> str:
+    """A name for the rows of some tables: equal for equal rows, equally often, in any order and layout.
+
+    Two 64-bit hashes of every row, nulls included, are added up with the number
+    of rows, so each task sends one row per table.
+    """
+    def sums(name: str, df: DataFrame) -> DataFrame:
+        cells = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+        hashes = [F.coalesce(F.sum(F.xxhash64(F.lit(i), *cells).cast("decimal(28,0)")), F.lit(0)).cast("string") for i in (1, 2)]
+        return df.agg(F.lit(name).alias("name"), F.lit(df.schema.simpleString()).alias("columns"),
+                      F.count(F.lit(1)).cast("string").alias("n"), *hashes)
+
+    rows = reduce(DataFrame.unionByName, [sums(k, v).toDF("name", "columns", "n", "a", "b") for k, v in sorted(tables.items())])
+    return hashlib.sha256(repr(sorted(map(tuple, rows.collect()))).encode()).hexdigest()
+
+
+def cache_by_content(spark: SparkSession, path: str, inputs: Mapping[str, DataFrame], build: Callable[[], DataFrame]) -> DataFrame:
+    """The saved copy made from ``inputs`` as they are now, else build, save and re-read it.
+
+    Copies lie under ``path`` by their inputs' fingerprint.  A changed input, even
+    under the same table path, therefore never meets an old copy, and a copy whose
+    writing did not finish is ignored.
+    """
+    return read_through_cache(spark, f"{path}/{content_fingerprint(inputs)}", build)
