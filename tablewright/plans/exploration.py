@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators import binning, explore
+from tablewright.functions.missing import numeric_columns, text_columns
+from tablewright.operators import binning, bootstrap, explore, profile
 from tablewright.plans.sql_text import present, quote, union_all
 from tablewright.sources.tables import read_table
 
@@ -57,6 +58,18 @@ def bivariate_profile(spark: SparkSession, root: str) -> DataFrame:
     return explore.bivariate_profile(read_table(spark, root, "parcels"), PROFILE_COLUMNS, TARGET)
 
 
+def bootstrap_category_means(spark: SparkSession, root: str, seed: int = 1349) -> DataFrame:
+    """Mean assessed value per level of every categorical property column, with its bootstrap interval.
+
+    Categorical are text columns and those with fewer than ten different values.
+    """
+    parcels = read_table(spark, root, "parcels")
+    numbers = [c for c in numeric_columns(parcels) if c not in ("parcelid", TARGET)]
+    many = profile.distinct_at_least(parcels, numbers, 10)
+    columns = [*text_columns(parcels), *(c for c in numbers if not many[c])]
+    return bootstrap.mean_intervals(parcels, columns, TARGET, "parcelid", seed)
+
+
 def explore_report(spark: SparkSession, root: str) -> DataFrame:
     """Univariate and bivariate profiles plus rank correlations in one long table.
 
