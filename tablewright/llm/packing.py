@@ -13,6 +13,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,14 +195,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096) -
     groups = max(1, math.ceil(rows / GROUP_ROWS), math.ceil(size / GROUP_BYTES))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.drop(columns="part").sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
-        sequence, offset = best_fit(pieces["length"].to_numpy(), capacity)
-        return pieces.assign(sequence_id=(key[0] << 40) + sequence, offset=offset)
+    def pack(key: tuple, pieces: pa.Table) -> pa.Table:
+        # The token ids stay as they came: only lengths and names are looked at.
+        names = pieces.select(["length", "doc_id", "piece"]).to_pandas()
+        order = names.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True]).index.to_numpy()
+        places = np.zeros((2, len(names)), np.int64)
+        places[:, order] = best_fit(names["length"].to_numpy()[order], capacity)
+        sequence = (key[0].as_py() << 40) + places[0]
+        return pieces.drop_columns("part").append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(places[1]))
 
     pieces = text_batches(docs).select("doc_id", "text").mapInPandas(_cutter(definition, capacity), PIECES.format(id=kind))
     part = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).alias("part")
-    return pieces.select("*", part).groupBy("part").applyInPandas(pack, PACKED.format(id=kind))
+    return pieces.select("*", part).groupBy("part").applyInArrow(pack, PACKED.format(id=kind))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
