@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import math
+import collections
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -13,65 +14,68 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.storage import read, saved, text_batches
 
-#: Labelled rows that serve as examples, and word stems they are compared by.
+#: Labelled rows that serve as examples; one in ``CALIBRATION`` of them only fits the scores.
 EXAMPLES = 20_000
-MOST_TERMS = 4096
-#: Stems are the first letters of words, in these lengths.
-STEMS = (4, 5, 6, 8)
+CALIBRATION = 5
 NEAREST = 15
 BLOCK = 64
-_WORD = re.compile(r"[^\W\d_]{4,}")
+#: Share of toxic texts that is assumed before any example is seen.
+ASSUMED = 0.1
+_WORD = re.compile(r"[^\W\d_]+")
 
+Vector = tuple[np.ndarray, np.ndarray]
 
-class TermFinder:
-    """The chosen stems found in a text, as sorted term numbers."""
 
-    def __init__(self, terms: list[str]) -> None:
-        self.terms = {x: i for i, x in enumerate(terms)}
-        self.words: dict[str, tuple[int, ...]] = {}
+class Vocabulary:
+    """Weighted TF-IDF vectors of texts: sorted term numbers and their weights."""
 
-    def __call__(self, text: str) -> tuple[int, ...]:
-        words = set(_WORD.findall(text.lower()))
-        if len(self.words) > 500_000:
-            self.words.clear()
-        for word in [x for x in words if x not in self.words]:
-            stems = {word[:n] for n in STEMS if len(word) >= n}
-            self.words[word] = tuple(self.terms[x] for x in stems if x in self.terms)
-        return tuple(sorted({t for w in words for t in self.words[w]}))
+    def __init__(self, weights: dict[str, float]) -> None:
+        self.terms = {x: i for i, x in enumerate(sorted(weights))}
+        self.weights = np.array([weights[x] for x in self.terms])
+
+    def __call__(self, words: Mapping[str, int]) -> Vector:
+        found = sorted((self.terms[x], n) for x, n in words.items() if x in self.terms)
+        terms = np.array([x[0] for x in found], dtype=np.int64)
+        return terms, self.weights[terms] * (1 + np.log([x[1] for x in found]))
+
+
+def word_counts(text: str) -> dict[str, int]:
+    """How often each word, in lower case, occurs in the whole text."""
+    return collections.Counter(_WORD.findall(text.lower()))
 
 
 class ExampleIndex:
-    """Inverted index over TF-IDF vectors of examples, with each term's greatest weight per block.
+    """Inverted index over the vectors of examples, with each term's greatest weight per block.
 
     A query first adds up what every block of examples could reach at most, scores the
     most promising blocks, and then only those that can still hold a nearer example.  The nearest examples are exact.
     """
 
-    def __init__(self, examples: list[tuple[tuple[int, ...], int, str]], idf: np.ndarray) -> None:
-        self.idf = idf
-        told = sorted(x for x in examples if x[0])
+    def __init__(self, examples: list[tuple[Vector, int, str]]) -> None:
+        # Examples with the same strongest term lie together, so that few blocks hold a term's great weights.
+        told = sorted((x for x in examples if len(x[0][0])), key=lambda x: (x[0][0][np.argmax(x[0][1])], x[2]))
         self.toxic = np.array([x[1] for x in told], dtype=np.float64)
         self.ids = [x[2] for x in told]
-        silent = [x[1] for x in examples if not x[0]]
-        self.prior = (sum(x[1] for x in examples) + 0.5) / (len(examples) + 1)
+        silent = [x[1] for x in examples if not len(x[0][0])]
+        self.prior = (sum(x[1] for x in examples) + ASSUMED) / (len(examples) + 1)
         #: Share of toxic examples among those without any term.
         self.silent = (sum(silent) + self.prior) / (len(silent) + 1)
         self.blocks = -(-len(told) // BLOCK)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for i, (terms, _, _) in enumerate(told):
-            weights = idf[list(terms)]
-            for t, w in zip(terms, weights / np.linalg.norm(weights), strict=True):
-                postings.setdefault(t, []).append((i, w))
         self.postings = {}
-        for t, found in postings.items():
-            at, weight = np.array([x[0] for x in found]), np.array([x[1] for x in found])
-            block, first = np.unique(at // BLOCK, return_index=True)
-            self.postings[t] = at, weight, block, np.maximum.reduceat(weight, first)
-
-    def nearest(self, terms: tuple[int, ...], count: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
+        if told:
+            sizes = [len(x[0][0]) for x in told]
+            terms, places = np.concatenate([x[0][0] for x in told]), np.repeat(np.arange(len(told)), sizes)
+            weights = np.concatenate([x[0][1] / np.linalg.norm(x[0][1]) for x in told])
+            order = np.argsort(terms, kind="stable")
+            found, starts = np.unique(terms[order], return_index=True)
+            for term, own in zip(found.tolist(), np.split(order, starts[1:]), strict=True):
+                block, first = np.unique(places[own] // BLOCK, return_index=True)
+                self.postings[term] = places[own], weights[own], block, np.maximum.reduceat(weights[own], first)
+
+    def nearest(self, vector: Vector, count: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples that share a term, nearest first."""
-        weights = self.idf[list(terms)]
-        query = [(self.postings[t], w) for t, w in zip(terms, weights / np.linalg.norm(weights), strict=True) if t in self.postings]
+        norm = np.linalg.norm(vector[1])
+        query = [(self.postings[t], w / norm) for t, w in zip(vector[0].tolist(), vector[1], strict=True) if t in self.postings]
         if not query:
             return np.zeros(0, np.int64), np.zeros(0)
         most = np.zeros(self.blocks)
@@ -93,78 +97,109 @@ class ExampleIndex:
         best = best[np.lexsort((best, -scores[best]))[:count]]
         return best, scores[best]
 
-    def score(self, terms: tuple[int, ...]) -> tuple[float, list[str]]:
-        """Chance of being toxic by votes weighted with squared cosine, and the ids of the three nearest examples."""
-        best, cosine = self.nearest(terms) if terms else ((), ())
+    def vote(self, vector: Vector) -> tuple[float, list[str]]:
+        """Share of toxic votes, weighted with squared cosine, and the ids of the three nearest examples."""
+        best, cosine = self.nearest(vector)
         if not len(best):
             return self.silent, []
         votes = cosine**2
         return float((votes @ self.toxic[best] + self.prior) / (votes.sum() + 1)), [self.ids[i] for i in best[:3]]
 
 
-def learn(labelled: DataFrame, most_rows: int = EXAMPLES) -> tuple[list[str], ExampleIndex]:
-    """Choose telling stems and index the examples in ``labelled`` (``doc_id``, ``text``, ``toxic``).
+def calibrate(votes: Sequence[float], toxic: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The rising curve from votes to the observed share of toxic texts, as points to interpolate.
+
+    Neighbouring votes whose shares fall are pooled (isotonic regression).  One
+    made-up clean text at vote 0 and one toxic at vote 1 keep the curve defined without any rows.
+    """
+    points, place = np.unique([0.0, *votes, 1.0], return_inverse=True)
+    rows, bad = np.bincount(place), np.bincount(place, [0, *toxic, 1])
+    pools: list[np.ndarray] = []
+    for pool in np.stack((bad, rows, points * rows), axis=1):
+        while pools and pools[-1][0] * pool[1] >= pool[0] * pools[-1][1]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    share, count, total = np.array(pools).T
+    return total / count, share / count
+
+
+@dataclass
+class Model:
+    """Word weights, indexed examples and the curve from votes to chances."""
+
+    vocabulary: Vocabulary
+    index: ExampleIndex
+    curve: tuple[np.ndarray, np.ndarray]
+
+    def score(self, text: str) -> tuple[float, list[str]]:
+        """Chance that the text is toxic, and the ids of its nearest examples."""
+        vote, evidence = self.index.vote(self.vocabulary(word_counts(text)))
+        return float(np.interp(vote, *self.curve)), evidence
+
+
+def word_weights(rows: DataFrame, total: int, toxic: int) -> dict[str, float]:
+    """IDF of every word in ``rows`` (``words``, ``toxic``), times how surely it leans towards toxic texts.
+
+    The lean is the number of standard deviations, beyond the first, by which
+    a word's toxic examples exceed their expected number.  Words that don't lean that way weigh
+    nothing: in plain TF-IDF they drown the few that tell.
+    """
+    rate = toxic / total
+    counts = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad"))
+    lean = (F.col("bad") - F.col("n") * rate) / F.sqrt(F.col("n") * (rate * (1 - rate)) + 1) - 1
+    weighed = counts.select("word", (F.log(1 + total / F.col("n")) * lean).alias("weight")).where("weight > 0")
+    return {r["word"]: r["weight"] for r in weighed.toLocalIterator()}
+
+
+def learn(labelled: DataFrame, most_rows: int = EXAMPLES) -> Model:
+    """Weigh the words of the examples in ``labelled`` (``doc_id``, ``text``, ``toxic``), index them and fit the scores.
 
     Beyond ``most_rows`` a fixed random sample of about that many rows is used.
-    A stem is chosen if toxic texts hold it far more often than chance allows.
-    Rows with null text or label are left out.
+    A fifth of the examples is neither weighed nor indexed: their votes and
+    labels fit the curve that turns votes into chances.  Rows with null text
+    or label are left out.  Without toxic examples every text scores low.
     """
     rows = text_batches(labelled).where("text is not null and toxic is not null")
     rows = rows.select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col("toxic").cast("int").alias("toxic"))
     share = most_rows / max(1, rows.count())
     if share < 1:
         rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = saved(rows, "examples")
-    total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not toxic:
-        return [], ExampleIndex([((), 0, "")] * total, np.zeros(0))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
-    stems = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array(*[F.substring(w, 1, n) for n in STEMS]))))
-    counts = rows.select("toxic", F.explode(stems).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad"))
-    counts = saved(counts.where("bad >= 3"), "terms")
-    rate = toxic / total
-    share_bad = F.col("bad") / F.col("n")
-    fair = F.when(F.col("bad") < F.col("n"), (F.col("n") - F.col("bad")) * F.log((1 - share_bad) / (1 - rate))).otherwise(0.0)
-    gain = 2 * (F.col("bad") * F.log(share_bad / rate) + fair)
-    needed = 2 * math.log(total * 100) + 4
-    chosen = counts.withColumn("gain", gain).where((share_bad > rate) & (F.col("gain") > needed))
-    chosen = chosen.orderBy(F.desc("gain"), "term").limit(MOST_TERMS).collect()
-    terms = [r["term"] for r in chosen]
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = TermFinder(terms)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [word_counts(x) for x in batch.pop("text")]
+            yield batch.assign(words=[list(x) for x in words], counts=[list(x.values()) for x in words])
+
+    rows = rows.mapInPandas(count, "doc_id string, toxic int, words array<string>, counts array<int>")
+    rows = saved(rows.withColumn("fits", F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(CALIBRATION)) == 0), "examples")
+    total, toxic = rows.where("not fits").agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    vocabulary = Vocabulary(word_weights(rows.where("not fits"), total, toxic) if toxic else {})
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"terms": [finder(x) for x in batch["text"]], "toxic": batch["toxic"], "doc_id": batch["doc_id"]})
+            found = [vocabulary(dict(zip(w, n, strict=True))) for w, n in zip(batch.pop("words"), batch.pop("counts"), strict=True)]
+            yield batch.assign(terms=[x[0] for x in found], weights=[x[1] for x in found])
 
-    examples = rows.mapInPandas(find, "terms array<int>, toxic int, doc_id string").collect()
-    idf = np.array([math.log(1 + total / r["n"]) for r in chosen])
-    return terms, ExampleIndex([(tuple(r["terms"]), r["toxic"], r["doc_id"]) for r in examples], idf)
+    placed = rows.mapInPandas(place, "doc_id string, toxic int, fits boolean, terms array<long>, weights array<double>").toPandas()
+    placed["vector"] = [(np.array(t, dtype=np.int64), np.array(w)) for t, w in zip(placed.pop("terms"), placed.pop("weights"), strict=True)]
+    fits = placed["fits"].astype(bool)
+    index = ExampleIndex(list(placed.loc[~fits, ["vector", "toxic", "doc_id"]].itertuples(index=False, name=None)))
+    return Model(vocabulary, index, calibrate([index.vote(x)[0] for x in placed.loc[fits, "vector"]], placed.loc[fits, "toxic"].tolist()))
 
 
-def rate(docs: DataFrame, model: tuple[list[str], ExampleIndex]) -> DataFrame:
+def rate(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``score``, the chance that the text is toxic, and ``evidence``, the ids of its nearest examples.
 
-    Whole texts are scored.  Texts without any telling stem, null and empty ones
-    included, get the share of toxic examples among such texts and no evidence.
+    Whole texts are scored.  Texts without any telling word, null and empty ones
+    included, get the chance of examples without one and no evidence.
     Columns of those two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, evidence array<string>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        terms, index = shared.value
-        finder, known = TermFinder(terms), {}
         for texts in batches:
-            found = []
-            for text in texts.fillna(""):
-                own = finder(text)
-                if own not in known:
-                    if len(known) > 50_000:
-                        known.clear()
-                    known[own] = index.score(own)
-                found.append(known[own])
-            yield pd.DataFrame(found, columns=["score", "evidence"])
+            yield pd.DataFrame([shared.value.score(x) for x in texts.fillna("")], columns=["score", "evidence"])
 
     docs = text_batches(docs).drop("score", "evidence")
     rated = docs.select(F.struct(*docs.columns).alias("doc"), score("text").alias("found"))

@@ -164,19 +164,28 @@ def test_texts_without_letters_have_no_language(spark, docs):
 
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(3)
-    examples = [(tuple(sorted(draw.choice(40, draw.integers(0, 7), replace=False).tolist())), int(draw.integers(2)), str(i)) for i in range(900)]
-    idf = draw.uniform(0.5, 3, 40)
-    index = toxicity.ExampleIndex(examples, idf)
-    told = sorted(x for x in examples if x[0])
-    vectors = np.zeros((len(told), 40))
-    for i, (terms, _, _) in enumerate(told):
-        vectors[i, list(terms)] = idf[list(terms)]
-    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
-    for terms in [(1, 2), (0, 5, 9, 30), (39,), (3, 4, 5, 6, 7, 8)]:
-        query = np.zeros(40)
-        query[list(terms)] = idf[list(terms)]
-        best = np.sort(vectors @ query / np.linalg.norm(query))[::-1][: toxicity.NEAREST]
-        assert index.nearest(terms)[1] == pytest.approx(best)
+
+    def vector(size: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.sort(draw.choice(40, size, replace=False)), draw.uniform(0.5, 3, size)
+
+    examples = [(vector(draw.integers(0, 7)), int(draw.integers(2)), str(i)) for i in range(900)]
+    index = toxicity.ExampleIndex(examples)
+    plain = np.zeros((900, 40))
+    for i, ((terms, weights), _, _) in enumerate(examples):
+        plain[i, terms] = weights
+    plain /= np.maximum(np.linalg.norm(plain, axis=1), 1e-9)[:, None]
+    for size in (1, 1, 2, 4, 6, 12):
+        terms, weights = vector(size)
+        best = np.sort(plain[:, terms] @ weights / np.linalg.norm(weights))[::-1][: toxicity.NEAREST]
+        assert index.nearest((terms, weights))[1] == pytest.approx(best)
+    assert len(index.nearest((np.zeros(0, np.int64), np.zeros(0)))[0]) == 0
+
+
+def test_votes_become_observed_shares():
+    votes, toxic = [0.1] * 50 + [0.4] * 20 + [0.6] * 20, [0] * 45 + [1] * 5 + [0] * 10 + [1] * 10 + [0] * 12 + [1] * 8
+    points, shares = toxicity.calibrate(votes, toxic)
+    assert np.interp([0.1, 0.5], points, shares) == pytest.approx([5 / 51, 18 / 40], abs=0.005) and (np.diff(shares) >= 0).all() and (np.diff(points) > 0).all()
+    assert np.interp([0, 0.3, 1], *toxicity.calibrate([], [])) == pytest.approx([0, 0.3, 1])
 
 
 def test_toxic_texts_score_high(spark):
@@ -185,7 +194,15 @@ def test_toxic_texts_score_high(spark):
     odd = spark.createDataFrame([(1, "such Nastiness!", 1.0), (2, prose(999, 50), 2.0), (3, None, 3.0), (4, "", 4.0)], "doc_id long, text string, score double")
     got = {r["doc_id"]: r for r in toxicity.rate(odd, toxicity.learn(labelled)).collect()}
     assert got[1]["score"] > 0.6 and len(got[1]["evidence"]) == 3 and max(got[i]["score"] for i in (2, 3, 4)) < 0.3
-    assert {r["score"] for r in toxicity.rate(odd, toxicity.learn(labelled.limit(0))).collect()} == {0.5}
+    assert all(r["score"] < 0.3 for r in toxicity.rate(odd, toxicity.learn(labelled.limit(0))).collect())
+
+
+def test_short_and_rare_words_tell_and_are_weighed_by_count(spark):
+    rows = [(i, prose(i, 60) + (" ugh" if i % 10 == 0 else ""), int(i % 10 == 0)) for i in range(400)]
+    model = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert model.score("well ugh")[0] > 0.6 > 0.3 > model.score("well well")[0]
+    terms, weights = model.vocabulary({"ugh": 8})
+    assert len(terms) == 1 and weights[0] == pytest.approx(model.vocabulary({"ugh": 1})[1][0] * (1 + np.log(8)))
 
 
 def test_components_join_chains_stars_and_circles(spark):
