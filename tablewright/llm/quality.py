@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.storage import read, saved
+from tablewright.operators.relational import bounded_broadcast
 
 SPACE = r"\x20\x09-\x0D"
 #: Words of the window that counts as a repeat within a text.
@@ -43,21 +44,21 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, found).otherwise(F.lit(0)).cast("long")
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Word, symbol, line and repeat counts of every text, with a hash and word count of each line.
+def line_hash(line: Column) -> Column:
+    """Hash of a line in lower case without digits and punctuation.
 
-    Lines are normalised for the hash: lower case, digits and punctuation left out.
-    Those without letters are hashed as they are, so rows of numbers differ.
+    Lines without letters are hashed as they are, so rows of numbers differ.
     """
+    return F.xxhash64(F.when(line.rlike(r"\p{L}"), F.regexp_replace(F.lower(line), r"[\P{L}]+", " ")).otherwise(line))
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """Word, symbol, line and repeat counts of every text, with the text and the hash of each of its lines that has a word."""
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_extract_all("text", F.lit(f"[^{SPACE}]+"), F.lit(0))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
     facts = docs.select("doc_id", F.col("source").alias("host"), text.alias("text"))
     facts = facts.withColumns({"words": words, "lines": lines})
-    normal = F.transform("lines", lambda x: F.struct(
-        F.xxhash64(F.when(x.rlike(r"\p{L}"), F.regexp_replace(F.lower(x), r"[\P{L}]+", " ")).otherwise(x)).alias("line"),
-        F.regexp_count(x, F.lit(f"[^{SPACE}]+")).alias("words"),
-    ))
     return facts.select(
         "doc_id", "host", F.xxhash64("text").alias("content"),
         F.size("words").cast("long").alias("n_words"),
@@ -65,42 +66,46 @@ def measure(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("n_repeat_words"),
-        normal.alias("lines"),
+        F.array_distinct(F.transform("lines", line_hash)).alias("lines"), "text",
     )
 
 
 def judge(docs: DataFrame, line_limit: int = 100, kept_share: float = 0.3, least_words: int = 20, repeat_percent: int = 30) -> DataFrame:
-    """Reject documents that repeat themselves or consist of lines found all over their host.
+    """Take lines found all over a host out of its texts, and reject documents that repeat themselves or lose most of their words.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``, the host; null is a host
     of its own.  A line found in more than ``line_limit`` different texts of a
-    host counts as removed; copies of one text count once.  A document is kept
+    host is removed from all of them; copies of one text count once.  A document is kept
     if it has at least ``least_words`` words, at most ``repeat_percent`` percent
     of them in repeated runs, and more than ``kept_share`` of its words are left
     after the removal.
 
-    Returns one row per input row: ``doc_id``, the counts, ``n_removed_words``,
-    ``base_failed`` and ``kept``.  Null and empty texts fail for want of words;
-    an empty table gives no rows.
+    Returns one row per input row: ``doc_id``, the counts, which describe the
+    whole text, ``base_failed``, ``kept``, ``n_removed_words`` and ``text``, what is left of the text.
+    Null texts become empty and, like empty ones, fail for want of words; an empty table gives no rows.
     """
     facts = saved(measure(docs).withColumn("row", F.monotonically_increasing_id()), "measures")
-    lines = facts.select("row", "host", "content", F.inline("lines"))
+    lines = facts.select("row", "host", "content", F.explode("lines").alias("line"))
     once = lines.select("host", "line", "content").distinct()
     common = once.groupBy("host", "line").count().where(F.col("count") > line_limit)
     common = saved(common.select(F.col("host").alias("h"), F.col("line").alias("l")), "common-lines")
-    removed = (
-        lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")))
-        .groupBy("row").agg(F.sum("words").alias("n_removed_words"))
-    )
+    # Common lines are hot keys: a small table of them goes to the rows instead of the rows to the keys.
+    [common] = bounded_broadcast([common])
+    met = lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")))
+    removed = met.groupBy("row").agg(F.collect_list("line").alias("removed"))
+
+    stays = F.filter(F.split("text", "\n"), lambda x: ~(x.rlike(f"[^{SPACE}]") & F.array_contains("removed", line_hash(x))))
+    left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
+    words_left = F.when(F.col("removed").isNull(), F.col("n_words")).otherwise(F.regexp_count("left", F.lit(f"[^{SPACE}]+")))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
-    gone = F.coalesce("n_removed_words", F.lit(0)).cast("long")
-    left = F.col("n_words") - gone > kept_share * F.col("n_words")
-    return facts.drop("lines").join(removed, "row", "left").select(
+    rest = facts.drop("lines").join(removed, "row", "left").withColumn("left", left).withColumn("words_left", words_left.cast("long"))
+    return rest.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & left).alias("kept"), gone.alias("n_removed_words"),
+        failed.alias("base_failed"), (~failed & (F.col("words_left") > kept_share * F.col("n_words"))).alias("kept"),
+        (F.col("n_words") - F.col("words_left")).alias("n_removed_words"), F.col("left").alias("text"),
     )
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Quality counts and verdict for every row of ``documents``."""
+    """Quality counts, verdict and text without common lines for every row of ``documents``."""
     return judge(read(spark, root, "documents"))

@@ -143,6 +143,27 @@ def test_documents_made_of_common_lines_go_and_copies_count_once(spark):
     assert {i for i, k in kept.items() if not k} == set(range(8))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_common_lines_leave_the_texts(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(quality, "bounded_broadcast", list)
+    common = ["Share this PAGE now!", "Copyright 2019 by us", "=== 1 ==="]
+    texts = [f"{common[0]}\n{prose(i, 30)}\n\n{common[1].replace('2019', str(2000 + i))}\n {prose(90 + i, 5)}\n{common[2]}\n{common[0]}" for i in range(12)]
+    rows = [(i, x, "a") for i, x in enumerate(texts)] + [(50 + i, x, None) for i, x in enumerate(texts[:7])] + [(70, texts[0], "b"), (71, None, "a"), (72, "", "a")]
+
+    def norm(line: str) -> str:
+        return re.sub(r"[\W\d_]+", " ", line.lower()) if re.search(r"[^\W\d_]", line) else line
+
+    seen = collections.defaultdict(set)
+    for _, text, host in rows:
+        for line in (text or "").split("\n"):
+            seen[host, norm(line)].add(text)
+    want = {i: "\n".join(x for x in (text or "").split("\n") if not WORD.search(x) or len(seen[host, norm(x)]) <= 6) for i, text, host in rows}
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), line_limit=6).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == want and want[0] != texts[0] and want[50] != texts[0] and want[70] == texts[0]
+    assert all(r["n_removed_words"] == r["n_words"] - len(WORD.findall(r["text"])) for r in got)
+
+
 def test_different_rows_of_numbers_are_no_common_line(spark):
     rows = [(i, "\n".join(f"{i} {j} {i * j + 7}" for j in range(12)), "host") for i in range(9)]
     judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), line_limit=5).collect()
