@@ -45,10 +45,10 @@ def word_counts(text: str) -> dict[str, int]:
 
 
 class ExampleIndex:
-    """Inverted index over the vectors of examples, with each term's greatest weight per block.
+    """Inverted index from terms to blocks of examples, with the term's greatest weight in each block.
 
-    A query first adds up what every block of examples could reach at most, scores the
-    most promising blocks, and then only those that can still hold a nearer example.  The nearest examples are exact.
+    A query first adds up what every block could reach at most, scores the most promising
+    blocks, and then only those that can still hold a nearer example.  The nearest examples are exact.
     """
 
     def __init__(self, examples: list[tuple[Vector, int, str]]) -> None:
@@ -61,38 +61,46 @@ class ExampleIndex:
         #: Share of toxic examples among those without any term.
         self.silent = (sum(silent) + self.prior) / (len(silent) + 1)
         self.blocks = -(-len(told) // BLOCK)
-        self.postings = {}
+        self.postings: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         if told:
-            sizes = [len(x[0][0]) for x in told]
-            terms, places = np.concatenate([x[0][0] for x in told]), np.repeat(np.arange(len(told)), sizes)
-            weights = np.concatenate([x[0][1] / np.linalg.norm(x[0][1]) for x in told])
-            order = np.argsort(terms, kind="stable")
-            found, starts = np.unique(terms[order], return_index=True)
-            for term, own in zip(found.tolist(), np.split(order, starts[1:]), strict=True):
-                block, first = np.unique(places[own] // BLOCK, return_index=True)
-                self.postings[term] = places[own], weights[own], block, np.maximum.reduceat(weights[own], first)
+            #: Terms and weights of all examples in a row, and where each example's begin.
+            self.terms = np.concatenate([x[0][0] for x in told])
+            self.weights = np.concatenate([x[0][1] / np.linalg.norm(x[0][1]) for x in told])
+            self.size = int(self.terms.max()) + 1
+            self.starts = np.cumsum([0, *(len(x[0][0]) for x in told)])
+            block = np.repeat(np.arange(len(told)) // BLOCK, np.diff(self.starts))
+            order = np.lexsort((block, self.terms))
+            pairs, first = np.unique(self.terms[order] * self.blocks + block[order], return_index=True)
+            peaks = np.maximum.reduceat(self.weights[order], first)
+            found, starts = np.unique(pairs // self.blocks, return_index=True)
+            blocks = np.split(pairs % self.blocks, starts[1:])
+            self.postings = dict(zip(found.tolist(), zip(blocks, np.split(peaks, starts[1:]), strict=True), strict=True))
+
+    def _cosines(self, query: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Cosines of the examples in the chosen blocks; 0 elsewhere."""
+        scores = np.zeros(self.blocks * BLOCK)
+        edges = np.flatnonzero(np.diff(chosen, prepend=False, append=False)) * BLOCK
+        for start, end in edges.reshape(-1, 2):
+            starts = self.starts[start : end + 1] if end < len(self.ids) else self.starts[start:]
+            own = slice(starts[0], starts[-1])
+            scores[start : start + len(starts) - 1] = np.add.reduceat(query[self.terms[own]] * self.weights[own], starts[:-1] - starts[0])
+        return scores
 
     def nearest(self, vector: Vector, count: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples that share a term, nearest first."""
-        norm = np.linalg.norm(vector[1])
-        query = [(self.postings[t], w / norm) for t, w in zip(vector[0].tolist(), vector[1], strict=True) if t in self.postings]
-        if not query:
+        known = [(t, w) for t, w in zip(vector[0].tolist(), vector[1] / np.linalg.norm(vector[1]), strict=True) if t in self.postings]
+        if not known:
             return np.zeros(0, np.int64), np.zeros(0)
-        most = np.zeros(self.blocks)
-        for (_, _, block, peak), w in query:
-            most[block] += w * peak
-        at = np.concatenate([x[0] for x, _ in query])
-        gain = np.concatenate([x[1] * w for x, w in query])
-
-        def cosines(chosen: np.ndarray) -> np.ndarray:
-            own = chosen[at // BLOCK]
-            return np.bincount(at[own], gain[own], self.blocks * BLOCK)
-
+        query, most = np.zeros(self.size), np.zeros(self.blocks)
+        for term, weight in known:
+            block, peak = self.postings[term]
+            query[term] = weight
+            most[block] += weight * peak
         # The most promising blocks set the mark; only blocks that can reach it are scored.
         promising = np.zeros(self.blocks, dtype=bool)
         promising[np.argsort(-most)[:4]] = True
-        mark = np.sort(cosines(promising))[-count]
-        scores = cosines(most >= mark - 1e-9)
+        mark = np.sort(self._cosines(query, promising))[-count]
+        scores = self._cosines(query, most >= mark - 1e-9)
         best = np.flatnonzero(scores >= max(mark - 1e-9, 1e-12))
         best = best[np.lexsort((best, -scores[best]))[:count]]
         return best, scores[best]
@@ -140,13 +148,13 @@ class Model:
 def word_weights(rows: DataFrame, total: int, toxic: int) -> dict[str, float]:
     """IDF of every word in ``rows`` (``words``, ``toxic``), times how surely it leans towards toxic texts.
 
-    The lean is the number of standard deviations, beyond the first, by which
+    The lean is the number of standard deviations, beyond the second, by which
     a word's toxic examples exceed their expected number.  Words that don't lean that way weigh
     nothing: in plain TF-IDF they drown the few that tell.
     """
     rate = toxic / total
     counts = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad"))
-    lean = (F.col("bad") - F.col("n") * rate) / F.sqrt(F.col("n") * (rate * (1 - rate)) + 1) - 1
+    lean = (F.col("bad") - F.col("n") * rate) / F.sqrt(F.col("n") * (rate * (1 - rate)) + 1) - 2
     weighed = counts.select("word", (F.log(1 + total / F.col("n")) * lean).alias("weight")).where("weight > 0")
     return {r["word"]: r["weight"] for r in weighed.toLocalIterator()}
 
