@@ -140,7 +140,17 @@ def training_order(planned: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Words the training mix takes from every row of ``documents``, against its source's target."""
-    planned = plan_mix(read(spark, root, "documents").select("doc_id", "text", "source"))
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "positions")
+    """Words the training mix takes from every row of ``documents``, against its source's target.
+
+    The whole mix is stored in order of training, and what it takes is counted there.
+    """
+    docs = read(spark, root, "documents").select("doc_id", "text", "source")
+    planned = plan_mix(docs.withColumn("content", F.xxhash64("text")))
+    mix = saved(training_order(planned), "mix")
+    document = F.struct("doc_id", "source", "content").alias("document")
+    reads = mix.groupBy(document).agg(F.count(F.lit(1)).alias("reads"))
+    # Equal rows are read equally often, so they are counted together and dealt out again.
+    rows = planned.groupBy(document, "size", "source_size", "target", "positions").agg(F.count(F.lit(1)).alias("rows"))
+    taken = F.col("size") * F.coalesce(F.col("reads") / F.col("rows"), F.lit(0)).cast("long")
+    found = rows.join(reads, "document", "left").withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    return found.select("document.doc_id", "size", "source_size", "target", taken.alias("taken"), "positions")

@@ -15,7 +15,7 @@ import pytest
 
 from tablewright.llm import embeddings, language, licenses, mixing, packing, privacy, quality, sharding, shingle_join, toxicity
 from tablewright.llm.components import components
-from tablewright.llm.storage import read
+from tablewright.llm.storage import read, saved
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, size int, row string, score double"
@@ -83,6 +83,22 @@ def test_targets_stop_at_the_limit_and_share_the_rest():
     assert mixing.share_targets([], [], 3) == []
 
 
+def test_mixed_documents_are_counted_in_the_stored_mix(spark, docs, tmp_path, monkeypatch):
+    docs.select("doc_id", "text", "source").union(docs.select("doc_id", "text", "source").limit(2)).write.parquet(f"{tmp_path}/documents.parquet")
+    stored = {}
+    monkeypatch.setattr(mixing, "saved", lambda df, name: stored.setdefault(name, saved(df, name)))
+    got = mixing.mixed_documents(spark, str(tmp_path)).toPandas()
+    planned = mixing.plan_mix(read(spark, str(tmp_path), "documents")).toPandas()
+    assert sorted(got["taken"]) == sorted(planned["size"] * planned["copies"]) and len(got) == docs.count() + 2
+    mix, place = stored["mix"].toPandas(), {}
+    for row in planned.itertuples():
+        place.setdefault(row.text, set()).update(row.positions)
+    assert len(mix) == planned["copies"].sum()
+    assert mix["text"].dropna().map(lambda x: len(WORD.findall(x))).sum() == got["taken"].sum()
+    first = mix.drop_duplicates("text")["text"].map(lambda x: min(place[x]))
+    assert first.is_monotonic_increasing
+
+
 def test_mix_meets_targets_and_orders_by_position(docs):
     planned = mixing.plan_mix(docs)
     rows = planned.toPandas()
