@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.storage import read, saved
-from tablewright.operators.relational import bounded_broadcast
+from tablewright.operators.relational import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS, bounded_broadcast
 
 SPACE = r"\x20\x09-\x0D"
 #: Words of the window that counts as a repeat within a text.
@@ -52,24 +52,35 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.when(line.rlike(r"\p{L}"), F.regexp_replace(F.lower(line), r"[\P{L}]+", " ")).otherwise(line))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """Word, symbol, line and repeat counts of every text, with the text and the hash of each of its lines that has a word."""
+def whole_texts(docs: DataFrame) -> DataFrame:
+    """Every document with its host, its text, null being empty, and a hash of that text."""
     text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", F.col("source").alias("host"), text.alias("text"), F.xxhash64(text).alias("content"))
+
+
+def lines_with_words() -> Column:
+    return F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
+
+
+def measure(texts: DataFrame) -> DataFrame:
+    """Word, symbol, line and repeat counts of every text."""
     words = F.regexp_extract_all("text", F.lit(f"[^{SPACE}]+"), F.lit(0))
-    lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{SPACE}]"))
-    facts = docs.select("doc_id", F.col("source").alias("host"), text.alias("text"))
-    facts = facts.withColumns({"words": words, "lines": lines})
-    return facts.select(
-        "doc_id", "host", F.xxhash64("text").alias("content"),
+    return texts.withColumns({"words": words, "lines": lines_with_words()}).select(
+        *texts.columns,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", f"[{SPACE}]+", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("n_repeat_words"),
-        F.array_distinct(F.transform("lines", line_hash)).alias("lines"), "text",
     )
 
 
+def _fits(removed: DataFrame) -> bool:
+    """Whether the lines taken out of texts are few enough to be sent to every task."""
+    rows, lines = removed.select(F.count(F.lit(1)), F.coalesce(F.sum(F.size("removed")), F.lit(0))).first()
+    return rows <= BROADCAST_MAX_ROWS and 8 * lines + 64 * rows <= BROADCAST_MAX_BYTES
+
+
 def judge(docs: DataFrame, line_limit: int = 100, kept_share: float = 0.3, least_words: int = 20, repeat_percent: int = 30) -> DataFrame:
     """Take lines found all over a host out of its texts, and reject documents that repeat themselves or lose most of their words.
 
@@ -84,21 +95,26 @@ def judge(docs: DataFrame, line_limit: int = 100, kept_share: float = 0.3, least
     whole text, ``base_failed``, ``kept``, ``n_removed_words`` and ``text``, what is left of the text.
     Null texts become empty and, like empty ones, fail for want of words; an empty table gives no rows.
     """
-    facts = saved(measure(docs).withColumn("row", F.monotonically_increasing_id()), "measures")
-    lines = facts.select("row", "host", "content", F.explode("lines").alias("line"))
-    once = lines.select("host", "line", "content").distinct()
-    common = once.groupBy("host", "line").count().where(F.col("count") > line_limit)
+    texts = whole_texts(docs)
+    # Texts are long: only hashes of their lines are stored and shuffled.
+    hashes = F.array_distinct(F.transform(lines_with_words(), line_hash))
+    lines = saved(texts.select("host", "content", F.explode(hashes).alias("line")).distinct(), "lines")
+    common = lines.groupBy("host", "line").count().where(F.col("count") > line_limit)
     common = saved(common.select(F.col("host").alias("h"), F.col("line").alias("l")), "common-lines")
     # Common lines are hot keys: a small table of them goes to the rows instead of the rows to the keys.
     [common] = bounded_broadcast([common])
     met = lines.join(common, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")))
-    removed = met.groupBy("row").agg(F.collect_list("line").alias("removed"))
+    removed = met.groupBy(F.col("host").alias("h"), F.col("content").alias("c")).agg(F.collect_list("line").alias("removed"))
+    removed = saved(removed, "removed-lines")
+    if _fits(removed):
+        removed = F.broadcast(removed)
 
     stays = F.filter(F.split("text", "\n"), lambda x: ~(x.rlike(f"[^{SPACE}]") & F.array_contains("removed", line_hash(x))))
     left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n"))
     words_left = F.when(F.col("removed").isNull(), F.col("n_words")).otherwise(F.regexp_count("left", F.lit(f"[^{SPACE}]+")))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
-    rest = facts.drop("lines").join(removed, "row", "left").withColumn("left", left).withColumn("words_left", words_left.cast("long"))
+    facts = measure(texts).join(removed, F.col("host").eqNullSafe(F.col("h")) & (F.col("content") == F.col("c")), "left")
+    rest = facts.withColumn("left", left).withColumn("words_left", words_left.cast("long"))
     return rest.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("words_left") > kept_share * F.col("n_words"))).alias("kept"),

@@ -180,6 +180,17 @@ def test_common_lines_leave_the_texts(spark, monkeypatch, broadcast):
     assert all(r["n_removed_words"] == r["n_words"] - len(WORD.findall(r["text"])) for r in got)
 
 
+def test_only_hashes_of_lines_are_stored_to_judge_texts(spark, monkeypatch):
+    rows = spark.createDataFrame([(i % 7, f"Share this page\n{prose(i, 30)}", f"h{i % 2}") for i in range(20)], "doc_id long, text string, source string")
+    stored = []
+    monkeypatch.setattr(quality, "saved", lambda df, name: stored.append(set(df.columns)) or saved(df, name))
+    few = collections.Counter(map(tuple, quality.judge(rows, line_limit=5).collect()))
+    assert stored and not any("text" in columns for columns in stored)
+    monkeypatch.setattr(quality, "BROADCAST_MAX_ROWS", 0)
+    assert collections.Counter(map(tuple, quality.judge(rows, line_limit=5).collect())) == few
+    assert all(x[8] == 3 for x in few)
+
+
 def test_different_rows_of_numbers_are_no_common_line(spark):
     rows = [(i, "\n".join(f"{i} {j} {i * j + 7}" for j in range(12)), "host") for i in range(9)]
     judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), line_limit=5).collect()
