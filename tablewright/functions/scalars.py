@@ -28,8 +28,8 @@ def years_since(col: Column, as_of_year: int) -> Column:
 def checked_cast(col: Column, to: str, invalid: str = "error") -> Column:
     """``col`` cast to ``to``; nulls stay null.
 
-    A value with no counterpart in ``to`` fails the job, or becomes null with
-    ``invalid="null"``.
+    Blank text holds no value and becomes null if ``to`` has no counterpart for it.
+    Any other value without one fails the job, or becomes null with ``invalid="null"``.
     """
     if invalid not in ("error", "null"):
         raise ValueError(f"invalid must be 'error' or 'null', not {invalid!r}")
@@ -37,7 +37,7 @@ def checked_cast(col: Column, to: str, invalid: str = "error") -> Column:
     if invalid == "null":
         return value
     failure = F.raise_error(F.concat(F.lit(f"cannot cast to {to}: "), col.cast("string")))
-    return F.when(col.isNotNull() & value.isNull(), failure).otherwise(value)
+    return F.when((F.trim(col.cast("string")) != "") & value.isNull(), failure).otherwise(value)
 
 
 def blank_to_number(col: Column, blank_value: float = 0.0, invalid: str = "error") -> Column:

@@ -127,7 +127,7 @@ class QuantileScaler:
 
 
 #: Levels that a column may have to be encoded; each becomes a column.
-MAX_LEVELS = 1000
+MAX_LEVELS = 10_000
 
 
 def one_hot(
