@@ -3,6 +3,8 @@ incremental merging of sale batches into the stored wide table."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,34 +16,48 @@ from tablewright.operators.explore import Z95
 from tablewright.plans.property import (
     FIPS_COUNTIES, WIDE_COLUMNS, _root_tag, enrich_with_lookups, latest_sales,
 )
-from tablewright.session import work_dir
+from tablewright.session import shared_root, work_dir
 from tablewright.sources import versioned
 from tablewright.sources.tables import PropertyTables, read_table
 
 SALE_FIELDS = ["id", "parcelid", "logerror", "transactiondate"]
 
 
-def known_parcel_flag(rows: DataFrame, parcels: DataFrame, out: str = "known") -> DataFrame:
+# A parcel with at least this many sales is looked up on its own, so that its sales needn't meet in one task.
+BUSY_PARCEL_ROWS = 100_000
+# Sales that one task compares with each other; they bound its memory.
+TASK_SALES = 500_000
+
+
+def known_parcel_flag(rows: DataFrame, parcels: DataFrame, out: str = "known", busy_rows: int = BUSY_PARCEL_ROWS) -> DataFrame:
     """Flag rows whose parcelid is a parcels key.
 
-    Known and unknown rows come from a semi and an anti join over the same
-    shuffles.  Neither needs distinct keys, so nothing stands between a shuffle
-    and the join and adaptive execution can split a parcel with very many rows.
+    Parcels with at least ``busy_rows`` rows are few: they are looked up once
+    each and broadcast, and their rows stay spread as they came.  Of the others,
+    known and unknown rows come from a semi and an anti join over the same
+    shuffles, in which no parcel is large.
     """
     keys = parcels.select("parcelid")
-    known = rel.fact_join(rows, keys, "parcelid", "left_semi").withColumn(out, F.lit(True))
-    return known.unionByName(rel.fact_join(rows, keys, "parcelid", "left_anti").withColumn(out, F.lit(False)))
+    shared_root(rows.sparkSession)
+    flag = F.coalesce(F.col(out), F.lit(False)).alias(out)
+    busy = rel.hot_keys(rows, "parcelid", busy_rows).join(keys.distinct().withColumn(out, F.lit(True)), "parcelid", "left")
+    busy = F.broadcast(busy.select("parcelid", flag).checkpoint())
+    others = rows.join(busy, "parcelid", "left_anti")
+    return (rows.join(busy, "parcelid").select(*rows.columns, out)
+            .unionByName(rel.fact_join(others, keys, "parcelid", "left_semi").withColumn(out, F.lit(True)))
+            .unionByName(rel.fact_join(others, keys, "parcelid", "left_anti").withColumn(out, F.lit(False))))
 
 
-def validate_sales(sales: DataFrame, parcels: DataFrame) -> DataFrame:
+def validate_sales(sales: DataFrame, parcels: DataFrame, task_sales: int = TASK_SALES) -> DataFrame:
     """One row per distinct sale row with its first failing check and copy count."""
-    distinct = sales.groupBy(*SALE_FIELDS).agg(F.count(F.lit(1)).alias("n_copies"))
-    flagged = known_parcel_flag(distinct, parcels)
+    tasks = max(sales.sparkSession.sparkContext.defaultParallelism, math.ceil(sales.count() / task_sales))
+    flagged = known_parcel_flag(sales.select(*SALE_FIELDS), parcels).repartition(tasks, *SALE_FIELDS)
+    distinct = flagged.groupBy(*SALE_FIELDS, "known").agg(F.count(F.lit(1)).alias("n_copies"))
     status = (F.when(parse_calendar_date("transactiondate").isNull(), "bad_date")
               .when(~F.col("known"), "unknown_parcel")
-              .when(is_missing(flagged, "logerror"), "missing_logerror")
+              .when(is_missing(distinct, "logerror"), "missing_logerror")
               .otherwise("ok"))
-    return flagged.select(*SALE_FIELDS, status.alias("status"), "n_copies")
+    return distinct.select(*SALE_FIELDS, status.alias("status"), "n_copies")
 
 
 def sale_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -107,3 +107,13 @@ def test_sales_of_a_hot_parcel_can_be_split(spark, root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     sorts = [i for i, x in enumerate(plan) if x.startswith("Sort ")]
     assert len(sorts) == 4 and all(plan[i + 1].startswith("Exchange hashpartitioning(parcelid") for i in sorts)
+
+
+def test_sales_of_busy_parcels_are_spread_over_tasks(spark):
+    rows = spark.range(0, 9000, 1, 6).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).otherwise(F.col("id")).alias("parcelid"))
+    rows = rows.unionByName(spark.createDataFrame([(-1, None)], rows.schema))
+    parcels = spark.createDataFrame([(1,), (1,), (3,), (None,)], "parcelid long")
+    found = sales.known_parcel_flag(rows, parcels, busy_rows=1000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in found) == list(range(-1, 9000))
+    assert all(r.known == (r.parcelid in (1, 3)) for r in found)
+    assert all(len({r.task for r in found if r.parcelid == p}) == 6 for p in (1, 2))
