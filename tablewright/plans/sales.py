@@ -99,7 +99,7 @@ class LatestRecordStore:
 
     The parcel side of the table (parcels with a coordinate, their lookup
     descriptions and the key-list flag) does not change between batches, so
-    it is built once and stored beside the table.  Each merge reads only the
+    it is built once and stored beside the table, in buckets of parcelid.  Each merge reads only the
     sale columns of the stored table, keeps the latest of those and the batch's
     sales per parcel (date first, then sale id, the same order the whole-table
     build uses), and joins the winners to the parcel side once for a complete
@@ -118,14 +118,22 @@ class LatestRecordStore:
         return versioned.read_latest(self.spark, f"{self.root}/table")
 
     def parcel_side(self) -> DataFrame:
-        found = versioned.read_latest(self.spark, f"{self.root}/parcels")
-        if found is not None:
-            return found
-        t = self.tables
-        parcels = rel.require_present(t.parcels, ["latitude", "longitude"], how="any")
-        side = rel.membership_flag(enrich_with_lookups(parcels, t.lookups), t.parcel_list, "parcelid")
-        folder = versioned.write_version(side, f"{self.root}/parcels")
-        return self.spark.read.parquet(folder)
+        """The stored parcel side, built when first asked for.
+
+        It is stored in buckets of parcelid, so a merge moves only sale columns
+        between tasks.  A session that didn't build it has no such table in its
+        catalog and reads the same rows as plain files.
+        """
+        root = f"{self.root}/parcels"
+        found = versioned.latest_complete(self.spark, root)
+        folder = found[1] if found else versioned.version_path(root, versioned.next_seq(self.spark, root))
+        table = f"parcel_side_{folder.rsplit('-', 1)[1]}"
+        if found is None:
+            t, n = self.tables, int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            parcels = rel.require_present(t.parcels, ["latitude", "longitude"], how="any").repartition(n, "parcelid")
+            side = rel.membership_flag(enrich_with_lookups(parcels, t.lookups), t.parcel_list, "parcelid")
+            side.write.format("parquet").option("path", folder).bucketBy(n, "parcelid").sortBy("parcelid").saveAsTable(table)
+        return self.spark.table(table) if self.spark.catalog.tableExists(table) else self.spark.read.parquet(folder)
 
     def merge(self, batch: DataFrame) -> str:
         """Merge a batch of sales and return the folder of the new version."""

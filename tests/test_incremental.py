@@ -70,3 +70,22 @@ def test_latest_per_parcel_stream_matches_batch(spark):
     want = latest.join(n, "parcelid").select("parcelid", F.col("id").alias("sale_id"), "logerror",
                                              "transactiondate", "n_sales")
     assert _same(got, want)
+
+
+def test_merges_leave_the_parcel_side_where_it_lies(spark):
+    tables = PropertyTables.load(spark, data_dir("sf0.001"))
+    store = LatestRecordStore(spark, tempfile.mkdtemp(prefix="store-") + "/t", tables)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store.merge(tables.sales)
+        merged = store.parcel_side().join(prop.latest_sales(tables.sales), "parcelid")
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange ") == 1 and "Bucketed: true" in plan
+    # A session whose catalog lacks the table reads the same parcels.
+    parcels = sorted(r.parcelid for r in store.parcel_side().select("parcelid").collect())
+    for table in [t.name for t in spark.catalog.listTables() if t.name.startswith("parcel_side_")]:
+        spark.sql(f"DROP TABLE {table}")
+    assert sorted(r.parcelid for r in store.parcel_side().select("parcelid").collect()) == parcels
