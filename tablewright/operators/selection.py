@@ -9,10 +9,12 @@ feature elimination are then small dense problems.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,21 +41,44 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
+def _joined(a: tuple, b: tuple) -> tuple:
+    """Co-moments of two sets of rows together: for each pair of columns the rows with both, their means and summed products of deviations."""
+    (n, mean, dev), (m, other, more) = a, b
+    total, step = np.maximum(n + m, 1), other - mean
+    return n + m, mean + step * m / total, dev + more + step * step.T * n * m / total
+
+
+def _co_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for all rows of a task: their number and co-moments."""
+    rows, found = 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        there = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+        x = np.column_stack([c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in batch.columns])
+        center = x.sum(axis=0) / np.maximum(there.sum(axis=0), 1)
+        x = np.where(there > 0, x - center, 0.0)
+        both = there.T @ there
+        mean = x.T @ there / np.maximum(both, 1)
+        part = both, mean + center[:, None], x.T @ x - both * mean * mean.T
+        rows, found = rows + batch.num_rows, _joined(found, part) if found else part
+    if found:
+        yield pa.RecordBatch.from_pydict({"n": [rows], **{k: [p.ravel()] for k, p in zip(("both", "mean", "dev"), found)}})
+
+
 def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
-    """Count, means and population covariances of ``cols`` in one pass."""
+    """Count, means and population covariances of ``cols`` in one pass.
+
+    A null counts neither for its column's mean nor for the covariances with it.
+    Every task sends one small matrix of sums, whatever its rows.
+    """
     cols = list(cols)
     k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}"))
-    r = df.agg(*aggs).first()
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"] if r[f"c{i}_{j}"] is not None else np.nan
-    mean = np.array([r[f"m{i}"] if r[f"m{i}"] is not None else np.nan for i in range(k)])
-    return Moments(tuple(cols), r["n"], mean, cov)
+    parts = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInArrow(
+        _co_moments, "n long, both array<double>, mean array<double>, dev array<double>").collect()
+    n, mean, dev = reduce(_joined, [tuple(np.reshape(r[c], (k, k)) for c in ("both", "mean", "dev")) for r in parts], (np.zeros((k, k)),) * 3)
+    missing = np.where(n > 0, 0.0, np.nan)
+    return Moments(tuple(cols), sum(r["n"] for r in parts), np.diag(mean + missing).copy(), dev / np.maximum(n, 1) + missing)
 
 
 def grouped_moments(df: DataFrame, cols: Sequence[str], group: str) -> dict[object, Moments]:

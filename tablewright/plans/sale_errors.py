@@ -24,14 +24,17 @@ def sale_history(sales: DataFrame, parcels: DataFrame) -> DataFrame:
 
     Sales are first added up by parcel and day, and by city and day, so running
     totals are taken over days: a parcel or city with very many sales has no
-    more days than any other.
+    more days than any other.  The distinct sales and the parcels' days are
+    stored, as several steps read them.
     """
+    stored = work_dir(sales.sparkSession, "sale_history", fresh=True)
     sales = sales.select("id", "parcelid", "logerror", "transactiondate").distinct()
     sales = sales.withColumn("sale_date", parse_calendar_date("transactiondate")).where("sale_date is not null").drop("transactiondate")
+    sales = save_table(sales, f"{stored}/sales")
     error = present_value(sales, "logerror")
     days = sales.groupBy("parcelid", "sale_date").agg(
         F.count(F.lit(1)).alias("n"), F.count(error).alias("errors"), F.coalesce(F.sum(error), F.lit(0.0)).alias("total"))
-    days = days.join(parcels.select("parcelid", "regionidcity"), "parcelid", "left")
+    days = save_table(days.join(parcels.select("parcelid", "regionidcity"), "parcelid", "left"), f"{stored}/days")
 
     def before(key: str, column: str) -> Column:
         earlier = Window.partitionBy(key).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)

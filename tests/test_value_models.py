@@ -1,8 +1,10 @@
 """Sale histories, models of values and errors, and copies that know their inputs."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tablewright.operators import selection
 from tablewright.plans import models, sale_errors
 from tablewright.session import work_dir
 from tablewright.sources.cache import cache_by_content, content_fingerprint
@@ -75,3 +77,19 @@ def test_a_copy_is_used_only_for_the_same_rows(spark):
 def test_tables_are_told_apart(spark):
     a, b = spark.range(3), spark.range(4)
     assert content_fingerprint({"x": a, "y": b}) != content_fingerprint({"x": b, "y": a})
+
+
+def test_moments_of_batches_add_up():
+    rng = np.random.default_rng(5)
+    x = rng.normal(1e6, 1.0, (900, 3))
+    x[:, 2] += x[:, 0]
+    there = rng.random(x.shape) < 0.8
+    table = pa.table({f"c{i}": pa.array(x[:, i], mask=~there[:, i]) for i in range(3)})
+    (found,) = selection._co_moments(iter(table.to_batches(max_chunksize=100)))
+    row = found.to_pylist()[0]
+    assert row["n"] == 900
+    for k, (i, j) in enumerate((i, j) for i in range(3) for j in range(3)):
+        both = there[:, i] & there[:, j]
+        assert row["both"][k] == both.sum()
+        assert np.isclose(row["mean"][k], x[both, i].mean(), rtol=1e-12)
+        assert np.isclose(row["dev"][k] / both.sum(), np.cov(x[both, i], x[both, j], bias=True)[0, 1], rtol=1e-6)
