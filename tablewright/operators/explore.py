@@ -8,9 +8,7 @@ combining, so a category that holds most rows costs no more than any other.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.missing import is_present, present_value, text_columns
 from tablewright.operators import binning, ranks
 from tablewright.operators.profile import distinct_at_least
-from tablewright.operators.relational import bounded_broadcast, fact_join
+from tablewright.operators.rank_correlation import rank_correlations
 
 Z95 = 1.96
 
@@ -89,125 +87,12 @@ def scatter_bins(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str], target_rows: int = ranks.TARGET_ROWS) -> DataFrame:
-    """Spearman's rho for each pair of columns over the pair's complete rows.
-
-    Columns that are missing in exactly the same rows share their complete
-    rows, so within such a group each column is ranked once, the ranks are
-    joined back to the rows and every pair's rho comes from one covariance
-    aggregate.  Other pairs expand each row to one (pair, a, b) cell per
-    pair and rank within the pair (see ``_pairwise_spearman``).  Nothing is
-    ever sorted in a single task.
-    """
-    cols = list(cols)
-    pairs = list(combinations(range(len(cols)), 2))
-    got: dict[tuple[int, int], tuple] = {}
-    groups = _same_presence_groups(df, cols, pairs)
-    for g in groups:
-        if len(g) >= 2:
-            got.update(_grouped_spearman(df, cols, g, target_rows))
-    rest = [p for p in pairs if p not in got]
-    if rest:
-        got.update(_pairwise_spearman(df, cols, rest, target_rows))
-    out = [(cols[i], cols[j], *got[(i, j)]) for i, j in pairs]
+    """Spearman's rho for each pair of columns over the pair's complete rows."""
+    got = rank_correlations(df, cols, target_rows)
+    out = [(cols[i], cols[j], *found) for (i, j), found in got.items()]
     return df.sparkSession.createDataFrame(out, "col_a string, col_b string, n bigint, rho double")
 
 
-def _rho(sab: float | None, saa: float | None, sbb: float | None, n: int) -> float | None:
-    if n is None or n < 2 or not saa or not sbb or saa <= 0 or sbb <= 0:
-        return None
-    return max(-1.0, min(1.0, sab / math.sqrt(saa * sbb)))
-
-
-def _same_presence_groups(df: DataFrame, cols: list, pairs: list) -> list[list[int]]:
-    """Columns grouped by identical missing-value pattern (one aggregate)."""
-    if not pairs:
-        return [[i] for i in range(len(cols))]
-    pres = [is_present(df, c) for c in cols]
-    row = df.agg(*[F.count_if(pres[i] != pres[j]).alias(f"d{i}_{j}") for i, j in pairs]).first()
-    parent = list(range(len(cols)))
-
-    def find(i):
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    for i, j in pairs:
-        if row[f"d{i}_{j}"] == 0:
-            parent[find(i)] = find(j)
-    groups: dict[int, list[int]] = {}
-    for i in range(len(cols)):
-        groups.setdefault(find(i), []).append(i)
-    return list(groups.values())
-
-
-def _grouped_spearman(df: DataFrame, cols: list, group: list[int], target_rows: int) -> dict:
-    """Pairs within columns that are present in the same rows."""
-    names = [cols[i] for i in group]
-    rows = df.select(*[present_value(df, c).cast("double").alias(f"_v{k}") for k, c in enumerate(names)]) \
-        .where(F.col("_v0").isNotNull())
-    counts = ranks.value_counts(ranks.long_numeric(df, names), ["column"])
-    ranked = ranks.midranks(counts, ["column"], "value", "w", "rank", target_rows)
-    tables = [ranked.where(F.col("column") == c).select(F.col("value").alias(f"_v{k}"), F.col("rank").alias(f"_r{k}"))
-              for k, c in enumerate(names)]
-    for k, (t, plain) in enumerate(zip(bounded_broadcast(tables), tables)):
-        rows = fact_join(rows, t, f"_v{k}", "inner") if t is plain else rows.join(t, f"_v{k}", "inner")
-    inner = [(a, b) for a in range(len(names)) for b in range(a + 1, len(names))]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.var_pop(f"_r{k}").alias(f"v{k}") for k in range(len(names))]
-    aggs += [F.covar_pop(f"_r{a}", f"_r{b}").alias(f"c{a}_{b}") for a, b in inner]
-    r = rows.agg(*aggs).first()
-    n = r["n"]
-    return {(group[a], group[b]): (n, _rho(r[f"c{a}_{b}"], r[f"v{a}"], r[f"v{b}"], n)) for a, b in inner}
-
-
-def _pairwise_spearman(df: DataFrame, cols: list, pairs: list, target_rows: int) -> dict:
-    """Pairs ranked on their own complete rows.
-
-    Each row is expanded to one (pair, a, b) record per listed pair with both
-    values present, and identical records are counted together.  Mid-ranks
-    of a and b within each pair come from the distributed prefix sums over
-    distinct values; rho is the Pearson correlation of centred ranks, summed
-    over the distinct (a, b) cells.
-    """
-    present = df.select(*[present_value(df, c).cast("double").alias(f"_v{i}") for i, c in enumerate(cols)])
-    vals = [F.col(f"_v{i}") for i in range(len(cols))]
-    recs = F.array(*[
-        F.when(vals[i].isNotNull() & vals[j].isNotNull(),
-               F.struct(F.lit(p).alias("pair"), vals[i].alias("a"), vals[j].alias("b")))
-        for p, (i, j) in enumerate(pairs)
-    ])
-    cells = (present.select(F.inline(F.filter(recs, lambda r: r.isNotNull())))
-             .groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("c")))
-    cells = cells.persist()
-    try:
-        ra = ranks.midranks(cells.groupBy("pair", "a").agg(F.sum("c").alias("w")), ["pair"], "a", "w",
-                            "ra", target_rows).select("pair", "a", "ra")
-        rb = ranks.midranks(cells.groupBy("pair", "b").agg(F.sum("c").alias("w")), ["pair"], "b", "w",
-                            "rb", target_rows).select("pair", "b", "rb")
-        n = cells.groupBy("pair").agg(F.sum("c").alias("n"))
-        # Rank tables of low-cardinality columns are small and broadcast, which
-        # keeps a value shared by many rows from landing in one join task.
-        ra, rb = bounded_broadcast([ra, rb])
-        joined = cells.join(ra, ["pair", "a"]).join(rb, ["pair", "b"]).join(F.broadcast(n), "pair")
-        m = (F.col("n") + F.lit(1)) / F.lit(2.0)
-        da, db = F.col("ra") - m, F.col("rb") - m
-        sums = joined.groupBy("pair").agg(
-            F.first("n").alias("n"),
-            F.sum(F.col("c") * da * db).alias("sab"),
-            F.sum(F.col("c") * da * da).alias("saa"),
-            F.sum(F.col("c") * db * db).alias("sbb"),
-        ).collect()
-    finally:
-        cells.unpersist()
-    got = {r["pair"]: r for r in sums}
-    out = {}
-    for p, key in enumerate(pairs):
-        r = got.get(p)
-        out[key] = (0, None) if r is None else (r["n"], _rho(r["sab"], r["saa"], r["sbb"], r["n"]))
-    return out
-
-
 def column_roles(df: DataFrame, cols: Sequence[str], threshold: int = 10) -> dict[str, str]:
     """Role per column: text or fewer than ``threshold`` distinct values is categorical."""
     text = set(text_columns(df))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.operators import binning, clean, evaluate, explore, ranks, relational, scale, selection, split
+from tablewright.operators.rank_correlation import rank_correlations
 
 
 def test_quartiles_interpolate_linearly(spark):
@@ -293,6 +294,24 @@ def test_spearman_groups_by_missing_pattern(spark):
     assert explore.spearman_matrix(const, ["k", "v"]).first().rho is None
 
 
+@pytest.mark.parametrize("edges, target_rows", [(4, 60), (4, 100_000), (1000, 60)])
+def test_rank_correlations_of_values_between_edges(spark, edges, target_rows):
+    rng = np.random.default_rng(4)
+    n = 900
+    pdf = pd.DataFrame({"a": rng.integers(0, 5, n).astype(float), "b": rng.normal(size=n).round(2),
+                        "c": rng.integers(0, 300, n).astype(float), "d": rng.normal(size=n), "e": np.nan})
+    pdf["d"] += pdf["b"]
+    pdf.loc[::5, ["c", "d"]] = np.nan
+    pdf.loc[::7, "b"] = np.nan
+    df = spark.createDataFrame(pdf).repartition(3)
+    got = rank_correlations(df, list(pdf.columns), target_rows, edges)
+    want = pdf.corr(method="spearman").to_numpy()
+    assert len(got) == 10
+    for (i, j), (rows, rho) in got.items():
+        assert rows == int((pdf.iloc[:, i].notna() & pdf.iloc[:, j].notna()).sum())
+        assert rho == (None if j == 4 else pytest.approx(want[i, j], abs=1e-9))
+
+
 def test_one_hot_orders_numeric_levels_by_value(spark):
     df = spark.createDataFrame([(10,), (2,), (3,), (None,)], "c long")
     assert scale.one_hot(df, ["c"]).columns == ["c_3", "c_10"]
