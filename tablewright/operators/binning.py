@@ -1,8 +1,8 @@
 """Equal-width bins: histograms and binned counts for many columns at once.
 
-Bin edges come from one min/max pass.  Counts for every column and bin are
-then taken in a single aggregate of conditional counts, so the data is read
-twice in total and never shuffled, whatever the number of columns.
+Bin edges come from one min/max pass.  A second pass turns the columns into
+(column, value) rows and counts them by bin, so the data is read twice in total
+and only counts are shuffled, whatever the number of columns.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def equal_width_edges(lo: float, hi: float, bins: int, closed: str) -> list[floa
     return [lo + i * (hi - lo) / bins for i in range(bins + 1)]
 
 
-def bin_index(x: Column, edges: Sequence[float], closed: str) -> Column:
+def bin_index(x: Column, edges: Sequence[float | Column | None], closed: str) -> Column:
     """1-based bin of ``x``: left-closed bins (last closed on both sides), or
     right-closed bins (first closed on both sides)."""
     inner = edges[1:-1]
@@ -68,15 +68,15 @@ def histograms(
     cols = list(cols)
     ranges = dict(ranges or value_ranges(df, cols))
     edges = {c: equal_width_edges(*ranges[c], bins, closed) for c in cols if ranges[c][0] is not None}
-    aggs = []
-    for i, c in enumerate(cols):
-        if c not in edges:
-            continue
-        x = present_value(df, c).cast("double")
-        b = bin_index(x, edges[c], closed)
-        for k in range(1, bins + 1):
-            aggs.append(F.count_if(x.isNotNull() & (b == k)).alias(f"c{i}_{k}"))
-    row = df.agg(*aggs).first() if aggs else None
+    counts = {}
+    if edges:
+        inner = [f"e{k}" for k in range(1, bins)]
+        table = df.sparkSession.createDataFrame([(str(i), *edges[c][1:-1]) for i, c in enumerate(cols) if c in edges],
+                                                ", ".join(["i string", *[f"{e} double" for e in inner]]))
+        wide = df.select(*[present_value(df, c).cast("double").alias(str(i)) for i, c in enumerate(cols)])
+        long = wide.unpivot([], wide.columns, "i", "x").where(F.col("x").isNotNull()).join(F.broadcast(table), "i")
+        b = bin_index(F.col("x"), [None, *[F.col(e) for e in inner], None], closed)
+        counts = {(int(r["i"]), r["b"]): r["n"] for r in long.groupBy("i", b.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
     for i, c in enumerate(cols):
         if c not in edges:
@@ -86,7 +86,7 @@ def histograms(
             lower = e[k - 1]
             if lower_shift and k == 1 and ranges[c][0] < ranges[c][1]:
                 lower = e[0] - 0.001 * (e[-1] - e[0])
-            rows.append((c, k, lower, e[k], row[f"c{i}_{k}"]))
+            rows.append((c, k, lower, e[k], counts.get((i, k), 0)))
     return df.sparkSession.createDataFrame(
         rows, "column string, bin int, lower double, upper double, count bigint"
     )

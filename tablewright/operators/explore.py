@@ -156,27 +156,23 @@ def bivariate_profile(df: DataFrame, cols: Sequence[str], target: str, threshold
                               (F.col("mean") - half).alias("ci_low"), (F.col("mean") + half).alias("ci_high"),
                               null_d.alias("x_mean"), null_d.alias("y_mean")))
     if num:
-        xs = {c: present_value(df, c).cast("double") for c in num}
-        both = {c: xs[c].isNotNull() & y.isNotNull() for c in num}
-        aggs = []
-        for i, c in enumerate(num):
-            aggs += [F.min(F.when(both[c], xs[c])).alias(f"xl{i}"), F.max(F.when(both[c], xs[c])).alias(f"xh{i}"),
-                     F.min(F.when(both[c], y)).alias(f"yl{i}"), F.max(F.when(both[c], y)).alias(f"yh{i}"),
-                     F.avg(F.when(both[c], xs[c])).alias(f"xm{i}"), F.avg(F.when(both[c], y)).alias(f"ym{i}")]
-        st = df.agg(*aggs).first()
-        recs = []
-        for i, c in enumerate(num):
-            if st[f"xl{i}"] is None:
-                continue
-            ex = binning.equal_width_edges(st[f"xl{i}"], st[f"xh{i}"], bins, "left")
-            ey = binning.equal_width_edges(st[f"yl{i}"], st[f"yh{i}"], bins, "left")
-            recs.append(F.when(both[c], F.struct(
-                F.lit(c).alias("feature"), binning.bin_index(xs[c], ex, "left").cast("int").alias("x_bin"),
-                binning.bin_index(y, ey, "left").cast("int").alias("y_bin"),
-                F.lit(st[f"xm{i}"]).alias("x_mean"), F.lit(st[f"ym{i}"]).alias("y_mean"))))
-        if recs:
-            cells = df.select(F.inline(F.filter(F.array(*recs), lambda r: r.isNotNull()))) \
-                .groupBy("feature", "x_bin", "y_bin", "x_mean", "y_mean").agg(F.count(F.lit(1)).alias("count"))
+        names = [f"_x{i}" for i in range(len(num))]
+        long = df.select(y.alias("_y"), *[present_value(df, c).cast("double").alias(n) for c, n in zip(num, names)]) \
+            .where(F.col("_y").isNotNull()).unpivot(["_y"], names, "_name", "_x").where(F.col("_x").isNotNull())
+        stats = long.groupBy("_name").agg(F.min("_x").alias("xl"), F.max("_x").alias("xh"), F.min("_y").alias("yl"),
+                                          F.max("_y").alias("yh"), F.avg("_x").alias("xm"), F.avg("_y").alias("ym")).collect()
+        ex, ey = [f"ex{k}" for k in range(1, bins)], [f"ey{k}" for k in range(1, bins)]
+        edges = [(st["_name"], num[names.index(st["_name"])], st["xm"], st["ym"],
+                  *binning.equal_width_edges(st["xl"], st["xh"], bins, "left")[1:-1],
+                  *binning.equal_width_edges(st["yl"], st["yh"], bins, "left")[1:-1]) for st in stats]
+        if edges:
+            table = df.sparkSession.createDataFrame(edges, ", ".join(
+                ["_name string, feature string, x_mean double, y_mean double", *[f"{e} double" for e in ex + ey]]))
+            x_bin, y_bin = (binning.bin_index(F.col(v), [None, *[F.col(e) for e in inner], None], "left").cast("int")
+                            for v, inner in (("_x", ex), ("_y", ey)))
+            cells = long.join(F.broadcast(table), "_name") \
+                .groupBy("feature", x_bin.alias("x_bin"), y_bin.alias("y_bin"), "x_mean", "y_mean") \
+                .agg(F.count(F.lit(1)).alias("count"))
             parts.append(cells.select("feature", F.lit("numeric").alias("role"), null_s.alias("level"),
                                       "x_bin", "y_bin", "count", null_d.alias("mean"), null_d.alias("std"),
                                       null_d.alias("ci_low"), null_d.alias("ci_high"), "x_mean", "y_mean"))
